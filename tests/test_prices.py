@@ -86,3 +86,27 @@ def test_ticker_names_from_file_names(spark):
     paths = ["file:///d/F", "file:///d/ABC.csv", "file:///d/A%20B", "file:///d/A+B"]
     df = spark.createDataFrame([(p,) for p in paths], "p string")
     assert [r.t for r in df.select(ticker_from_path("p").alias("t")).collect()] == ["F", "ABC.csv", "A B", "A+B"]
+
+
+def test_outlier_review_covers_every_outlier(spark, sf_dir):
+    review = P.outlier_context_review(spark, sf_dir)
+    flagged = P.price_change_outliers(spark, sf_dir)
+    assert review.count() == flagged.count()
+    assert review.select("ticker", "date").exceptAll(flagged.select("ticker", "date")).count() == 0
+    labels = {r.context for r in review.select("context").distinct().collect()}
+    assert labels <= {"event", "correction", "sudden_growth", "sudden_drop"}
+
+
+def test_outlier_review_labels(spark):
+    from tickmeter.operators.review import outlier_context
+    # made-up series: flat, one jump up after a fall, and an earnings report inside one window
+    opens = [10.0] * 30 + [5.0] * 14 + [40.0] * 30
+    bars = B.clean_bars(_series(spark, opens))
+    earnings = spark.createDataFrame([], "symbol string, reportedDate string")
+    listing = spark.createDataFrame([], "symbol string, status string, delistingDate string")
+    rows = outlier_context(bars, earnings, listing, k=1.0).collect()
+    assert rows and all(r.context in ("correction", "sudden_growth", "sudden_drop") for r in rows)
+    first = min(rows, key=lambda r: r.date)
+    report = spark.createDataFrame([("S", first.date.isoformat())], "symbol string, reportedDate string")
+    again = {r.date: r for r in outlier_context(bars, report, listing, k=1.0).collect()}
+    assert again[first.date].context == "event"

@@ -8,6 +8,9 @@ need no join.
 
 from __future__ import annotations
 
+import math
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.ml.clustering import KMeans
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -133,19 +136,28 @@ def profile(assigned: DataFrame, features=KMEANS_FEATURES, cluster: str = "clust
 
 
 def elbow(spark: SparkSession, sample: DataFrame, ks=range(2, 20), seed: int = 1, max_iter: int = 20,
-          features=KMEANS_FEATURES) -> DataFrame:
-    """Cost of k-means for each k on one cached sample, which both fits and scores."""
-    cached = sample.persist()
+          features=KMEANS_FEATURES, parallelism: int = 6, rows_per_partition: int = 1_000_000) -> DataFrame:
+    """Cost of k-means for each k on one cached sample, which both fits and scores.
+
+    The sample is counted once, re-partitioned to about ``rows_per_partition``
+    rows per partition and cached; the independent fits are then submitted
+    concurrently (Spark schedules jobs from several threads side by side).
+    """
+    n = sample.count()
+    parts = max(1, min(sample.rdd.getNumPartitions(), math.ceil(n / rows_per_partition)))
+    cached = sample.coalesce(parts).persist()
     try:
-        n = cached.count()
-        rows = []
-        for k in ks:
+        cached.count()
+
+        def one(k: int):
             if n == 0:
-                rows.append((int(k), 0, 0.0))
-                continue
+                return (int(k), 0, 0.0)
             model = fit_kmeans(cached, int(k), seed=seed, max_iter=max_iter, features=features)
             c = cost(cached, centers_of(model), features).first()["cost"]
-            rows.append((int(k), int(n), float(c or 0.0)))
+            return (int(k), int(n), float(c or 0.0))
+
+        with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
+            rows = list(pool.map(one, list(ks)))
         return spark.createDataFrame(rows, "k int, n_sample bigint, cost double")
     finally:
         cached.unpersist()

@@ -246,3 +246,10 @@ SELECT ticker, date, open, close,
        (DATE '2021-03-05' - date)::INTEGER AS days_ago
 FROM t
 """
+
+
+def outlier_context_review(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each flagged fourteen-row change with its prior move, nearby earnings and delisting, and a label."""
+    from tickmeter.operators.review import outlier_context
+    return outlier_context(clean_bars(_raw(spark, data_dir)), load_table(spark, data_dir, "earnings"),
+                           load_table(spark, data_dir, "listing"))
