@@ -46,6 +46,7 @@ def test_price_file_names_become_tickers(spark, scratch):
         tickers = sorted(r.t for r in df.select(ticker_from_path("source_file").alias("t")).collect())
         assert tickers == sorted(names)
         assert dict(df.dtypes)["volume"] == "bigint" and dict(df.dtypes)["timestamp"] == "string"
+        assert {r.timestamp for r in df.collect()} == {"2021-03-04"}
 
 
 def test_listing_quoting_survives(spark, scratch):

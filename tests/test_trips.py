@@ -97,3 +97,16 @@ def test_pearson_null_handling(spark):
     assert pearson(df, "a", "b", nulls="zero").first().corr == pytest.approx(-0.2)
     const = spark.createDataFrame([(1.0, 2.0), (1.0, 4.0)], "a double, b double")
     assert pearson(const, "a", "b").first().corr is None
+
+
+def test_spearman_paths_agree(spark, sf_dir):
+    from tickmeter.operators import stats
+    from tickmeter.operators import trips as T
+    hours = T.with_pickup_hour(P._trips(spark, sf_dir))
+    fast = {(r.x, r.y): r for r in stats.spearman_matrix(spark, hours, P.CORRELATION_COLUMNS).collect()}
+    slow = {(r.x, r.y): r for r in stats.spearman_matrix(spark, hours, P.CORRELATION_COLUMNS,
+                                                         broadcast_limit=1).collect()}
+    assert fast.keys() == slow.keys()
+    for key in fast:
+        assert fast[key].n == slow[key].n
+        assert fast[key].corr == pytest.approx(slow[key].corr, rel=1e-9, abs=1e-12)

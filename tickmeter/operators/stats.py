@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from itertools import combinations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tickmeter.functions import finite
@@ -64,30 +64,51 @@ def _all_finite(cols: list[str]) -> Column:
     return cond
 
 
-def spearman_matrix(spark: SparkSession, df: DataFrame, cols: list[str]) -> DataFrame:
-    """All ordered pairs (x, y, n, corr) of Spearman rank correlation.
+def _average_ranks(kept: DataFrame, col: str) -> DataFrame:
+    """(value, rank) for each distinct value: ties share the average of their row ranks.
 
-    Ranks (ties share their average rank) come from Spark ML's distributed
-    Spearman implementation, which sorts each column across the cluster; only
-    the k x k matrix returns to the driver.  A constant column gives NULL.
+    Works on the distinct values only (one row per value with its count), so
+    the ordered window runs over a table bounded by the column's cardinality.
     """
+    counts = kept.groupBy(col).agg(F.count(F.lit(1)).alias("_cnt"))
+    upto = F.sum("_cnt").over(Window.orderBy(col).rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    return counts.select(col, (upto - F.col("_cnt") + (F.col("_cnt") + 1) / 2.0).alias(f"_r_{col}"))
+
+
+def spearman_matrix(spark: SparkSession, df: DataFrame, cols: list[str],
+                    broadcast_limit: int = 2_000_000) -> DataFrame:
+    """All ordered pairs (x, y, n, corr) of Spearman rank correlation (Pearson on average ranks).
+
+    One pass estimates each column's number of distinct values.  When every
+    column stays within ``broadcast_limit``, each column's value -> average
+    rank table is built from its distinct values and broadcast back to the
+    rows, and the rank correlations come from the one-pass Pearson matrix.
+    Otherwise Spark ML's distributed Spearman implementation (a cluster-wide
+    sort per column) is used.  A constant column gives NULL.
+    """
+    kept = df.select(*[F.col(c).cast("double").alias(c) for c in cols]).where(_all_finite(cols))
+    sizes = kept.agg(*[F.approx_count_distinct(c).alias(c) for c in cols]).first()
+    if max(sizes[c] or 0 for c in cols) * 1.1 > broadcast_limit:
+        return _spearman_ml(spark, kept, cols)
+    ranked = kept
+    for c in cols:
+        ranked = ranked.join(F.broadcast(_average_ranks(kept, c)), c, "inner")
+    ranks = ranked.select(*[F.col(f"_r_{c}").alias(c) for c in cols])
+    return pearson_matrix(ranks, cols)
+
+
+def _spearman_ml(spark: SparkSession, kept: DataFrame, cols: list[str]) -> DataFrame:
     from pyspark.ml.feature import VectorAssembler
     from pyspark.ml.stat import Correlation
 
-    kept = df.select(*[F.col(c).cast("double").alias(c) for c in cols]).where(_all_finite(cols))
     vec = VectorAssembler(inputCols=cols, outputCol="_features").transform(kept).select("_features")
     n = kept.count()
+    matrix = Correlation.corr(vec, "_features", "spearman").head()[0].toArray() if n >= 2 else None
     rows = []
-    if n >= 2:
-        matrix = Correlation.corr(vec, "_features", "spearman").head()[0].toArray()
-    else:
-        matrix = None
     for i, a in enumerate(cols):
         for j, b in enumerate(cols):
             v = None if matrix is None else float(matrix[i][j])
-            if v is not None and v != v:
-                v = None
-            rows.append((a, b, n, v))
+            rows.append((a, b, n, None if v is None or v != v else v))
     return spark.createDataFrame(rows, "x string, y string, n bigint, corr double")
 
 

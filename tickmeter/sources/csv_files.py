@@ -8,6 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import DateType, TimestampNTZType, TimestampType
 
 from tickmeter.schemas import (LEGACY_TRIP_SCHEMA, LISTING_SCHEMA, PRICE_FILE_SCHEMA, SUN_SCHEMA,
                                TRIP_SCHEMA)
@@ -44,10 +45,12 @@ def read_price_files(spark: SparkSession, paths, infer_schema: bool = False) ->
         reader = reader.schema(PRICE_FILE_SCHEMA)
     df = reader.load(paths)
     df = df.withColumn("source_file", F.col("_metadata.file_path"))
-    cols = ["source_file", "timestamp", "open", "high", "low", "close", "volume"]
-    typed = {"timestamp": "string", "open": "double", "high": "double", "low": "double",
-             "close": "double", "volume": "bigint"}
-    return df.select("source_file", *[F.col(c).try_cast(typed[c]).alias(c) for c in cols[1:]])
+    day = F.col("timestamp")
+    if isinstance(df.schema["timestamp"].dataType, (DateType, TimestampType, TimestampNTZType)):
+        day = F.date_format(day, "yyyy-MM-dd")
+    typed = {"open": "double", "high": "double", "low": "double", "close": "double", "volume": "bigint"}
+    return df.select("source_file", day.cast("string").alias("timestamp"),
+                     *[F.col(c).try_cast(t).alias(c) for c, t in typed.items()])
 
 
 def read_sun_times(spark: SparkSession, path, header: bool = False) -> DataFrame:
