@@ -45,3 +45,30 @@ def test_light_plus_dark_is_constant(spark, sf_dir):
             assert r.morning_dark >= 0 and r.morning_light >= 0
         if r.evening_dark is not None:
             assert r.evening_dark + r.evening_light == b.latest_sunset - b.earliest_sunset
+
+
+def test_statement_merge_is_idempotent_and_later_wins(spark, small_dir, scratch):
+    import datetime
+    from pyspark.sql import functions as F
+    from tickmeter.plans import jobs
+    from tickmeter.sources import load_table
+    fin = load_table(spark, small_dir, "financials")
+    fin.write.parquet(f"{scratch}/d1")
+    jobs.merge_statements(spark, f"{scratch}/d1", f"{scratch}/hist", f"{scratch}/cur1")
+    jobs.merge_statements(spark, f"{scratch}/d1", f"{scratch}/hist", f"{scratch}/cur2")
+    first = spark.read.parquet(f"{scratch}/cur1")
+    second = spark.read.parquet(f"{scratch}/cur2")
+    assert first.count() == second.count() and first.exceptAll(second).count() == 0
+    assert spark.read.parquet(f"{scratch}/hist").count() == fin.distinct().count()
+    # a made-up later download restating one value
+    row = fin.where(F.col("value") != "None").orderBy("symbol", "item", "fiscalDateEnding").limit(1)
+    later = row.withColumns({"value": F.lit("12345"),
+                             "retrieved_at": F.lit(datetime.datetime(2030, 1, 1)).cast("timestamp")})
+    later.write.parquet(f"{scratch}/d2")
+    jobs.merge_statements(spark, f"{scratch}/d2", f"{scratch}/hist", f"{scratch}/cur3")
+    key = row.first()
+    got = (spark.read.parquet(f"{scratch}/cur3")
+           .where((F.col("symbol") == key.symbol) & (F.col("item") == key.item)
+                  & (F.col("statement") == key.statement) & (F.col("period") == key.period)
+                  & (F.col("fiscal_date") == F.to_date(F.lit(key.fiscalDateEnding)))).first())
+    assert got.value == 12345.0

@@ -33,3 +33,12 @@ def latest_versions(df: DataFrame, keys: list[str], version: str, values: list[s
     if count_versions:
         out.append(count_versions)
     return merged.select(*out)
+
+
+def new_rows(history: DataFrame, download: DataFrame) -> DataFrame:
+    """Rows of ``download`` not yet in ``history`` (exact, NULL-safe comparison of all columns).
+
+    Appending only these keeps a history table free of repeats, so loading the
+    same download again adds nothing.
+    """
+    return download.distinct().exceptAll(history.select(*download.columns))

@@ -190,3 +190,30 @@ def main(argv=None) -> None:
 
 if __name__ == "__main__":
     main(sys.argv[1:])
+
+
+def _merge_downloads(spark: SparkSession, download: DataFrame, history: str) -> DataFrame:
+    """Append the unseen rows of a download to the history table at ``history``; return the history."""
+    from tickmeter.operators.versions import new_rows
+    try:
+        existing = spark.read.parquet(history)
+    except Exception:  # first load: no history yet
+        existing = spark.createDataFrame([], download.schema)
+    fresh = new_rows(existing, download).withColumn("_load", F.current_timestamp().cast("string"))
+    fresh.write.mode("append").partitionBy("_load").parquet(history)
+    return spark.read.parquet(history).drop("_load")
+
+
+def merge_statements(spark: SparkSession, download: str, history: str, output: str) -> None:
+    """Merge a statements download (Parquet) into the history and rewrite the current-value table."""
+    merged = _merge_downloads(spark, spark.read.parquet(download), history)
+    write_table(FU.latest_statements(merged), output)
+
+
+def merge_earnings(spark: SparkSession, download: str, history: str, output: str) -> None:
+    """Merge an earnings download (Parquet) into the history and rewrite the current-row table."""
+    merged = _merge_downloads(spark, spark.read.parquet(download), history)
+    write_table(FU.latest_earnings(merged), output)
+
+
+JOBS.update({f.__name__: f for f in [merge_statements, merge_earnings]})
