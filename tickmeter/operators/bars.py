@@ -163,8 +163,8 @@ def growth_flags(bars: DataFrame, col: str = "open", direction: str = "forward",
     """Day flag comparing each value with its neighbour row.
 
     forward:  1 when value[t] > value[t+1] — the next newer row is lower, so
-              the flagged day is followed by a fall.  This is the historical
-              "increase" flag of the price scripts, kept as is.
+              the flagged day is followed by a fall.  This is the established
+              definition of a "growth day" in these analyses and is kept as is.
     backward: 1 when value[t] > value[t-1], a real day-over-day rise.
     Both neighbours must exist and be non-zero; otherwise 0.
     """
