@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -111,7 +113,10 @@ def _cluster_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _fits(rows: DataFrame, ks=KMEANS_KS):
-    return {k: K.centers_of(K.fit_kmeans(rows, k, seed=1, max_iter=20)) for k in ks}
+    """Centres of one k-means fit per k; the independent fits run as concurrent Spark jobs."""
+    with ThreadPoolExecutor(max_workers=len(ks)) as pool:
+        centers = list(pool.map(lambda k: K.centers_of(K.fit_kmeans(rows, k, seed=1, max_iter=20)), ks))
+    return dict(zip(ks, centers))
 
 
 def trip_kmeans(spark: SparkSession, data_dir: str) -> DataFrame:
