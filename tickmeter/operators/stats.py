@@ -112,19 +112,25 @@ def _spearman_ml(spark: SparkSession, kept: DataFrame, cols: list[str]) -> DataF
     return spark.createDataFrame(rows, "x string, y string, n bigint, corr double")
 
 
-def column_summary(df: DataFrame, cols: list[str], accuracy: int = 10000) -> DataFrame:
-    """Per column: n, mean, sample stddev, min, approximate quartiles, max — one pass.
+def column_summary(df: DataFrame, cols: list[str], accuracy: int = 10000, exact: bool = False) -> DataFrame:
+    """Per column: n, mean, sample stddev, min, quartiles, max — one pass.
 
     Quartiles use ``percentile_approx`` (a mergeable sketch per task), whose
-    rank error is at most n / accuracy.
+    rank error is at most n / accuracy.  ``exact=True`` uses ``percentile_disc``
+    instead, which keeps a count per distinct value: only for low-cardinality
+    columns.
     """
     aggs = []
     for i, c in enumerate(cols):
         v = F.col(c).cast("double")
+        if exact:
+            q = F.array(*[F.expr(f"percentile_disc({p}) WITHIN GROUP (ORDER BY CAST(`{c}` AS DOUBLE))")
+                          for p in (0.25, 0.5, 0.75)])
+        else:
+            q = F.percentile_approx(v, [0.25, 0.5, 0.75], accuracy)
         aggs += [F.count(v).alias(f"n{i}"), F.avg(v).alias(f"mean{i}"),
                  F.stddev_samp(v).alias(f"sd{i}"), F.min(v).alias(f"min{i}"),
-                 F.percentile_approx(v, [0.25, 0.5, 0.75], accuracy).alias(f"q{i}"),
-                 F.max(v).alias(f"max{i}")]
+                 q.alias(f"q{i}"), F.max(v).alias(f"max{i}")]
     one = df.agg(*aggs)
     rows = [F.struct(F.lit(c).alias("column_name"), F.col(f"n{i}").alias("n"),
                      F.col(f"mean{i}").alias("mean"), F.col(f"sd{i}").alias("stddev"),
