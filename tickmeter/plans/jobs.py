@@ -188,9 +188,6 @@ def main(argv=None) -> None:
     JOBS[args.job](spark, output=args.output, **_pairs(args.input), **_pairs(args.param))
 
 
-if __name__ == "__main__":
-    main(sys.argv[1:])
-
 
 def _merge_downloads(spark: SparkSession, download: DataFrame, history: str) -> DataFrame:
     """Append the unseen rows of a download to the history table at ``history``; return the history."""
@@ -217,3 +214,7 @@ def merge_earnings(spark: SparkSession, download: str, history: str, output: str
 
 
 JOBS.update({f.__name__: f for f in [merge_statements, merge_earnings]})
+
+
+if __name__ == "__main__":
+    main(sys.argv[1:])
