@@ -21,6 +21,8 @@ _LOWER = np.arange(256, dtype=np.uint8)
 _LOWER[65:91] += 32
 _SPACE = np.zeros(256, dtype=bool)
 _SPACE[[9, 10, 11, 12, 13, 32]] = True
+#: Blanks, control characters and ASCII punctuation: what is left are letters and digits.
+PUNCTUATION = np.array([b < 128 and not chr(b).isalnum() for b in range(256)])
 
 
 class Words(NamedTuple):
@@ -66,8 +68,8 @@ def text_slices(column: pa.Array, max_bytes: int = 1 << 22) -> Iterator[tuple[in
         start = stop
 
 
-def find_words(column: pa.Array) -> Words:
-    """Locate the words of every text in a column slice."""
+def find_words(column: pa.Array, separators: np.ndarray = _SPACE) -> Words:
+    """Locate the words of every text in a column slice; ``separators`` says which bytes end a word."""
     column = column.cast(pa.large_string())
     if column.null_count:
         column = column.fill_null("")
@@ -81,7 +83,7 @@ def find_words(column: pa.Array) -> Words:
     bounds = bounds - bounds[0]
     data = _LOWER[data]
     inside = np.zeros(len(data) + 1, dtype=bool)
-    inside[:-1] = ~_SPACE[data]
+    inside[:-1] = ~separators[data]
     begins = inside.copy()
     begins[1:] &= ~inside[:-1]
     begins[bounds[:-1]] = inside[bounds[:-1]]
