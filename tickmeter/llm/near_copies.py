@@ -203,6 +203,16 @@ def _across_blocks(wide: DataFrame, found: DataFrame) -> DataFrame:
     return stored(_links(spread.select("deal", "block", "area", "doc_id", "group", "fresh", "text")), "links")
 
 
+def drop_near_copies(documents: DataFrame) -> DataFrame:
+    """``documents`` with one document of each component, the one with the smallest ``doc_id``.
+
+    Of rows that share a key one stays; rows with a NULL key all stay.
+    """
+    gone = near_copies(documents).where("not kept").select("doc_id").distinct()
+    kept = documents.where("doc_id is not null").join(gone, "doc_id", "left_anti").dropDuplicates(["doc_id"])
+    return kept.select(documents.columns).unionByName(documents.where("doc_id is null"))
+
+
 def document_near_copies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document: size of its shingle set, its component of near-copies, and whether it stays."""
     return near_copies(load_table(spark, data_dir, "documents").select("doc_id", "text"))
