@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickmeter.llm.batches import keep_rows
-from tickmeter.llm.words import PUNCTUATION, SHINGLE_WORDS, find_words, shingle_hashes, text_slices, word_hashes
+from tickmeter.llm.words import LETTERS_AND_DIGITS, SHINGLE_WORDS, find_words, shingle_hashes, text_slices, word_hashes
 from tickmeter.sources.tables import load_table
 
 COVERAGE = 0.75
@@ -42,7 +42,7 @@ class Items(NamedTuple):
 
 def _seeds(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Hashes of five-word runs, their offsets by text, and the number of words of each text."""
-    words = find_words(pc.utf8_lower(texts), PUNCTUATION)
+    words = find_words(pc.utf8_lower(texts), LETTERS_AND_DIGITS)
     seeds, offsets = shingle_hashes(words.offsets, word_hashes(words))
     return seeds, offsets, np.diff(words.offsets)
 

@@ -1,7 +1,7 @@
 """Words and five-word shingles of Arrow text columns, as NumPy arrays.
 
-A word is a run of characters other than the blank and U+0009 to U+000D, with
-A-Z lower-cased.  All functions work on the UTF-8 bytes of a whole batch at
+Unless a caller says otherwise, a word is a run of characters other than the
+blank and U+0009 to U+000D, with A-Z lower-cased.  All functions work on the UTF-8 bytes of a whole batch at
 once, so a worker never runs Python code per word.  NULL texts have no words.
 """
 
@@ -19,10 +19,10 @@ _BASE = 0x9E3779B97F4A7C15
 _BASE_INVERSE = pow(_BASE, -1, 1 << 64)
 _LOWER = np.arange(256, dtype=np.uint8)
 _LOWER[65:91] += 32
-_SPACE = np.zeros(256, dtype=bool)
-_SPACE[[9, 10, 11, 12, 13, 32]] = True
-#: Blanks, control characters and ASCII punctuation: what is left are letters and digits.
-PUNCTUATION = np.array([b < 128 and not chr(b).isalnum() for b in range(256)])
+#: Kinds of bytes: a word holds bytes of one kind, and kind 0 belongs to no word.
+SPACED = np.ones(256, dtype=np.uint8)
+SPACED[[9, 10, 11, 12, 13, 32]] = 0
+LETTERS_AND_DIGITS = np.array([b >= 128 or chr(b).isalnum() for b in range(256)], dtype=np.uint8)
 
 
 class Words(NamedTuple):
@@ -68,30 +68,24 @@ def text_slices(column: pa.Array, max_bytes: int = 1 << 22) -> Iterator[tuple[in
         start = stop
 
 
-def find_words(column: pa.Array, separators: np.ndarray = _SPACE) -> Words:
-    """Locate the words of every text in a column slice; ``separators`` says which bytes end a word."""
+def find_words(column: pa.Array, kinds: np.ndarray = SPACED) -> Words:
+    """Locate the words of every text in a column slice; ``kinds`` maps each byte to its kind."""
     column = column.cast(pa.large_string())
     if column.null_count:
         column = column.fill_null("")
     n = len(column)
-    if n == 0:
-        none = np.zeros(0, dtype=np.int64)
-        return Words(np.zeros(1, dtype=np.int64), none, none, np.zeros(0, dtype=np.uint8))
-    bounds = np.frombuffer(column.buffers()[1], dtype=np.int64)[column.offset:column.offset + n + 1]
+    bounds = np.frombuffer(column.buffers()[1], dtype=np.int64)[column.offset:column.offset + n + 1] if n else np.zeros(1, dtype=np.int64)
     raw = column.buffers()[2]
     data = np.frombuffer(raw, dtype=np.uint8)[bounds[0]:bounds[-1]] if raw else np.zeros(0, dtype=np.uint8)
     bounds = bounds - bounds[0]
     data = _LOWER[data]
-    inside = np.zeros(len(data) + 1, dtype=bool)
-    inside[:-1] = ~separators[data]
-    begins = inside.copy()
-    begins[1:] &= ~inside[:-1]
-    begins[bounds[:-1]] = inside[bounds[:-1]]
-    starts = np.flatnonzero(begins)
-    stops = ~inside
-    stops[bounds] = True
-    stops = np.flatnonzero(stops)
-    ends = stops[np.searchsorted(stops, starts, side="right")] if len(starts) else starts
+    kind = np.concatenate([kinds[data], np.zeros(1, dtype=np.uint8)])
+    changes = np.ones(len(kind), dtype=bool)
+    changes[1:] = kind[1:] != kind[:-1]
+    changes[bounds] = True
+    edges = np.flatnonzero(changes)
+    inner = np.flatnonzero(kind[edges])
+    starts, ends = edges[inner], edges[np.minimum(inner + 1, len(edges) - 1)]
     return Words(np.searchsorted(starts, bounds), starts, ends, data)
 
 
