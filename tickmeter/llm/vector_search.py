@@ -18,7 +18,9 @@ from tickmeter.sources.tables import load_table
 
 SCALE = 1024
 #: Sizes of the blocks that are compared; every block of queries meets every block of vectors.
-BLOCK_VECTORS, BLOCK_QUERIES = 16_384, 2_048
+BLOCK_VECTORS, BLOCK_QUERIES = 8_192, 2_048
+#: Queries bounded at once, and the shares of the lists after which bounds are compared.
+TOGETHER, DEPTHS = 128, (0.25, 0.5, 0.75, 0.9)
 
 
 def whole_vectors(vectors: DataFrame, key: str = "vec_id", vector: str = "embedding") -> DataFrame:
@@ -36,28 +38,28 @@ def _matrix(column: pa.ChunkedArray, width: int) -> np.ndarray:
     return out
 
 
-def best_of_block(query: np.ndarray, vectors: np.ndarray, order: np.ndarray, k: int) -> np.ndarray:
-    """Rows of ``vectors`` among which the ``k`` best for ``query`` are, ties included.
+def candidates(queries: np.ndarray, vectors: np.ndarray, k: int) -> np.ndarray:
+    """Which vectors (columns) can be among the ``k`` best of each query (rows), ties included.
 
-    ``order`` sorts each column upwards.
+    What has been read at a depth is the same for all queries with the same sign
+    in a dimension, so matrix products give the bounds of many queries at once.
     """
-    n, width = vectors.shape
-    columns = np.arange(width)
-    alive, depth = np.arange(n), 0
-    known, unread = np.zeros(n), np.ones((n, width))
-    worst = np.minimum(query * vectors[order[0], columns], query * vectors[order[-1], columns])
-    while depth < n and len(alive) > max(4 * k, n // 32):
-        stop = min(n, max(2 * depth, n // 16, 1))
-        steps = np.arange(depth, stop)[:, None]
-        rows = order[np.where(query >= 0, n - 1 - steps, steps), columns]
-        known += np.bincount(rows.ravel(), weights=(query * vectors[rows, columns]).ravel(), minlength=n)
-        unread[rows, np.broadcast_to(columns, rows.shape)] = 0
-        reached = query * vectors[rows[-1], columns]
-        lower = known[alive] + unread[alive] @ worst
-        if len(alive) > k:
-            bar = np.partition(lower, -k)[-k]
-            alive = alive[known[alive] + unread[alive] @ reached >= bar]
-        depth = stop
+    n = len(vectors)
+    lists = np.sort(vectors, axis=0)
+    up, down = np.maximum(queries, 0), np.minimum(queries, 0)
+    worst = np.hstack([up * lists[0], down * lists[-1]])
+    alive = np.ones((len(queries), n), dtype=bool)
+    for depth in DEPTHS:
+        if n <= k or alive.sum(axis=1).max() <= max(4 * k, n // 32):
+            break
+        read = max(1, int(n * depth))
+        high, low = lists[n - read], lists[read - 1]
+        seen = np.hstack([vectors >= high, vectors <= low])
+        known = np.hstack([up, down]) @ np.where(seen, np.hstack([vectors, vectors]), 0).T
+        unread = (~seen).T.astype(float)
+        lower = known + worst @ unread
+        upper = known + np.hstack([up * high, down * low]) @ unread
+        alive &= upper >= np.partition(lower, n - k, axis=1)[:, n - k, None]
     return alive
 
 
@@ -68,12 +70,14 @@ def _search_block(k: int):
             width = max(max(t.column("vector").combine_chunks().value_lengths().to_numpy(zero_copy_only=False).max() for t in (queries, vectors)), 1)
             asked, given = _matrix(queries.column("vector"), width), _matrix(vectors.column("vector"), width)
             given_ids = vectors.column("id").to_numpy()
-            order = np.argsort(given, axis=0, kind="stable")
             whole = given.astype(np.int64)
-            for key, query in zip(queries.column("id").to_numpy(), asked, strict=True):
-                rows = best_of_block(query, given, order, k + 1)
+            keys = queries.column("id").to_numpy()
+            for i in range(len(keys)):
+                if i % TOGETHER == 0:
+                    alive = candidates(asked[i:i + TOGETHER], given, k + 1)
+                key, rows = keys[i], np.flatnonzero(alive[i % TOGETHER])
                 rows = rows[given_ids[rows] != key]
-                exact = whole[rows] @ query.astype(np.int64)
+                exact = whole[rows] @ asked[i].astype(np.int64)
                 top = np.lexsort((given_ids[rows], -exact))[:k]
                 ids.append(np.full(len(top), key))
                 found.append(given_ids[rows][top])
