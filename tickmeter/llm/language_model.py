@@ -63,7 +63,7 @@ def _counted(documents: DataFrame, cells) -> DataFrame:
     """Sum up ``cells(tokens, offsets)``, integers, over all texts, as ``cell`` and ``n``."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for _, texts in text_slices(batch.column(0), 1 << 24):
+            for _, texts in text_slices(batch.column(0)):
                 cell, n = np.unique(cells(*tokens_of(texts)), return_counts=True)
                 yield pa.RecordBatch.from_arrays([pa.array(cell.astype(np.int64)), pa.array(n, pa.int64())], names=["cell", "n"])
 
