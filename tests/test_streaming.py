@@ -65,3 +65,20 @@ def test_running_counts_survive_restart(spark, small_dir, scratch):
     for r in want:
         assert got[r.date][0] == r.n
         assert abs(got[r.date][1] - r.rev) < 1e-6 * max(1.0, abs(r.rev))
+
+
+def test_old_files_and_second_streams_are_kept(spark, small_dir, scratch):
+    """A file dated long before the newest one still loads, and a new checkpoint replaces nothing."""
+    staged = f"{scratch}/staged"
+    files = _trip_files(spark, small_dir, staged)
+    out, expected = f"{scratch}/table", 0
+    for k in range(2):
+        source = f"{scratch}/incoming{k}"
+        os.makedirs(source)
+        for i, name in enumerate(files[2 * k:2 * k + 2]):
+            path = shutil.copy(os.path.join(staged, name), os.path.join(source, name))
+            if i:
+                os.utime(path, (1_600_000_000, 1_600_000_000))
+            ST.ingest_trips(spark, source, out, f"{scratch}/ckpt{k}")
+            expected += spark.read.option("header", "true").csv(path).count()
+    assert ST.read_valid_trips(spark, out).count() + ST.read_quarantine(spark, out).count() == expected

@@ -5,6 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql.types import StructType
+
+#: Files count as new however old they are; Spark's default ignores those a week behind the newest.
+MAX_FILE_AGE = "36500d"
 
 ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
@@ -24,16 +28,28 @@ def with_trigger(writer: DataStreamWriter, trigger: str | None) -> DataStreamWri
     return writer.trigger(processingTime=trigger)
 
 
-def write_batch(df: DataFrame, path: str, batch_id: int, partition_by: list[str] | None = None) -> None:
+def stream_identity(spark: SparkSession, checkpoint: str) -> str:
+    """The id that Spark gave the stream of a checkpoint folder; it survives restarts.
+
+    A new or lost checkpoint gets another id, so its batches, numbered from 0
+    again, can't replace those of an earlier stream.
+    """
+    return spark.read.json(f"{checkpoint}/metadata").first()["id"]
+
+
+def write_batch(df: DataFrame, path: str, batch_id: int, partition_by: list[str] | None = None,
+                stream: str | None = None) -> None:
     """Write one micro-batch under ``batch_id=<n>`` (plus any partition columns), replacing only
-    the partitions this batch writes, so a replayed batch is idempotent."""
-    cols = list(partition_by or []) + ["batch_id"]
+    the partitions this batch writes, so a replayed batch is idempotent.  ``stream`` keeps
+    the batches of several streams apart."""
+    cols = list(partition_by or []) + ["stream"] * bool(stream) + ["batch_id"]
+    df = df.withColumn("stream", F.lit(stream)) if stream else df
     (df.withColumn("batch_id", F.lit(int(batch_id)))
        .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
        .partitionBy(*cols).parquet(path))
 
 
-def read_batches(spark: SparkSession, path: str, schema: str | None = None) -> DataFrame:
+def read_batches(spark: SparkSession, path: str, schema: StructType | None = None) -> DataFrame:
     """All micro-batch outputs under ``path`` (with their batch_id column)."""
     reader = spark.read.option("basePath", path)
     if schema:
@@ -42,9 +58,10 @@ def read_batches(spark: SparkSession, path: str, schema: str | None = None) -> D
 
 
 def latest_per_key(df: DataFrame, keys: list[str], values: list[str]) -> DataFrame:
-    """Per key, the values written by its latest micro-batch."""
+    """Per key, the running totals of each stream's latest micro-batch, added up over the streams."""
     latest = F.max_by(F.struct(*values), F.col("batch_id"))
-    return df.groupBy(*keys).agg(latest.alias("_v")).select(*keys, *[F.col(f"_v.{v}").alias(v) for v in values])
+    per_stream = df.groupBy(*keys, "stream").agg(latest.alias("_v"))
+    return per_stream.groupBy(*keys).agg(*[F.sum(f"_v.{v}").alias(v) for v in values])
 
 
 def run(query: StreamingQuery, trigger: str | None) -> StreamingQuery:

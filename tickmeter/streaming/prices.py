@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from tickmeter.operators.bars import BAR_VALUES, RAW_BAR_COLUMNS, change_outliers, resolve_repeats, tag_bars
 from tickmeter.schemas import PRICE_FILE_SCHEMA
-from tickmeter.streaming.common import read_batches, run, with_trigger, write_batch
+from tickmeter.streaming.common import MAX_FILE_AGE, read_batches, run, with_trigger, write_batch
 
 BUCKETS = 64
 
@@ -24,7 +24,8 @@ BUCKETS = 64
 def price_source(spark: SparkSession, source: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """Headed daily-bar CSV files arriving in ``source``, tagged with their file URI."""
     reader = (spark.readStream.format("csv").schema(PRICE_FILE_SCHEMA)
-              .option("header", "true").option("mode", "PERMISSIVE"))
+              .option("header", "true").option("mode", "PERMISSIVE")
+              .option("maxFileAge", MAX_FILE_AGE))
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     df = reader.load(source)

@@ -4,11 +4,12 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from tickmeter.functions import parse_timestamp
 from tickmeter.schemas import TRIP_COLUMNS, TRIP_SCHEMA
-from tickmeter.streaming.common import (latest_per_key, read_batches, run, use_rocksdb_state,
-                                        with_trigger, write_batch)
+from tickmeter.streaming.common import (MAX_FILE_AGE, latest_per_key, read_batches, run, stream_identity,
+                                        use_rocksdb_state, with_trigger, write_batch)
 
 INGEST_COLUMNS = ["VendorID", "pickup_time", "dropoff_time", "passenger_count", "trip_distance",
                   "RateCodeID", "store_and_fwd_flag", "PULocationID", "DOLocationID", "payment_type",
@@ -16,10 +17,15 @@ INGEST_COLUMNS = ["VendorID", "pickup_time", "dropoff_time", "passenger_count",
                   "improvement_surcharge", "total_amount", "congestion_surcharge", "pickup_month"]
 
 
+_QUARANTINE = StructType([*TRIP_SCHEMA.fields, StructField("reason", StringType()), StructField("stream", StringType()),
+                          StructField("batch_id", LongType())])
+
+
 def trip_source(spark: SparkSession, source: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """Headed trip CSV files arriving in ``source``, bound by position to the 18-column schema."""
     reader = (spark.readStream.format("csv").schema(TRIP_SCHEMA)
-              .option("header", "true").option("mode", "PERMISSIVE").option("enforceSchema", "true"))
+              .option("header", "true").option("mode", "PERMISSIVE").option("enforceSchema", "true")
+              .option("maxFileAge", MAX_FILE_AGE))
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     return reader.load(source)
@@ -42,14 +48,15 @@ def validate_trips(trips: DataFrame, year: int = 2019) -> DataFrame:
     return out.withColumns({"pickup_month": F.month("pickup_time"), "reason": reason})
 
 
-def _ingest_batch(valid_path: str, quarantine_path: str, year: int):
+def _ingest_batch(valid_path: str, quarantine_path: str, year: int, checkpoint: str):
     def handle(batch: DataFrame, batch_id: int) -> None:
+        stream = stream_identity(batch.sparkSession, checkpoint)
         checked = validate_trips(batch, year).persist()
         try:
             write_batch(checked.where(F.col("reason").isNull()).select(*INGEST_COLUMNS),
-                        valid_path, batch_id, partition_by=["pickup_month"])
+                        valid_path, batch_id, partition_by=["pickup_month"], stream=stream)
             write_batch(checked.where(F.col("reason").isNotNull()).select(*TRIP_COLUMNS, "reason"),
-                        quarantine_path, batch_id)
+                        quarantine_path, batch_id, stream=stream)
         finally:
             checked.unpersist()
     return handle
@@ -61,7 +68,7 @@ def ingest_trips(spark: SparkSession, source: str, output: str, checkpoint: str,
     ``<output>/quarantine`` (with a reason).  Re-running with the same checkpoint reads only
     files it has not committed yet, so loading the same files again changes nothing."""
     stream = trip_source(spark, source, max_files_per_trigger)
-    writer = (stream.writeStream.foreachBatch(_ingest_batch(f"{output}/valid", f"{output}/quarantine", year))
+    writer = (stream.writeStream.foreachBatch(_ingest_batch(f"{output}/valid", f"{output}/quarantine", year, checkpoint))
               .option("checkpointLocation", checkpoint))
     return run(with_trigger(writer, trigger).start(), trigger)
 
@@ -73,21 +80,21 @@ def read_valid_trips(spark: SparkSession, output: str) -> DataFrame:
 
 
 def read_quarantine(spark: SparkSession, output: str) -> DataFrame:
-    return read_batches(spark, f"{output}/quarantine").drop("batch_id")
+    return read_batches(spark, f"{output}/quarantine", _QUARANTINE).drop("stream", "batch_id")
 
 
 # ---------------------------------------------------------------------------
 # Running aggregates (stateful, update mode; no watermark, so late rows still count)
 
-def _update_writer(path: str):
+def _update_writer(path: str, checkpoint: str):
     def handle(batch: DataFrame, batch_id: int) -> None:
-        write_batch(batch, path, batch_id)
+        write_batch(batch, path, batch_id, stream=stream_identity(batch.sparkSession, checkpoint))
     return handle
 
 
 def _start_update(spark: SparkSession, aggregated: DataFrame, output: str, checkpoint: str, trigger):
     use_rocksdb_state(spark)
-    writer = (aggregated.writeStream.outputMode("update").foreachBatch(_update_writer(output))
+    writer = (aggregated.writeStream.outputMode("update").foreachBatch(_update_writer(output, checkpoint))
               .option("checkpointLocation", checkpoint))
     return run(with_trigger(writer, trigger).start(), trigger)
 
