@@ -144,8 +144,8 @@ def elbow(spark: SparkSession, sample: DataFrame, ks=range(2, 20), seed: int = 1
     concurrently (Spark schedules jobs from several threads side by side).
     """
     n = sample.count()
-    parts = max(1, min(sample.rdd.getNumPartitions(), math.ceil(n / rows_per_partition)))
-    cached = sample.coalesce(parts).persist()
+    # A shuffle, unlike coalesce, leaves the scan below the sample parallel.
+    cached = sample.repartition(max(1, math.ceil(n / rows_per_partition))).persist()
     try:
         cached.count()
 

@@ -174,18 +174,11 @@ def growth_flags(bars: DataFrame, col: str = "open", direction: str = "forward",
     return bars.withColumn(out, increase_flag(other, F.col(col)))
 
 
-def growth_days(bars: DataFrame, col: str = "open", direction: str = "forward",
-                max_total: int | None = None) -> DataFrame:
-    """Per ticker: growth_days = sum of the day flag, n_rows = its bars.
-
-    ``max_total`` optionally keeps only totals strictly below a cap.
-    """
+def growth_days(bars: DataFrame, col: str = "open", direction: str = "forward") -> DataFrame:
+    """Per ticker: growth_days = sum of the day flag, n_rows = its bars."""
     flagged = growth_flags(bars, col=col, direction=direction)
-    totals = flagged.groupBy("ticker").agg(F.sum("flag").cast("bigint").alias("growth_days"),
-                                          F.count(F.lit(1)).alias("n_rows"))
-    if max_total is not None:
-        totals = totals.where(F.col("growth_days") < max_total)
-    return totals
+    return flagged.groupBy("ticker").agg(F.sum("flag").cast("bigint").alias("growth_days"),
+                                         F.count(F.lit(1)).alias("n_rows"))
 
 
 def upper_outliers(totals: DataFrame, value: str = "growth_days", k: float = 3.0) -> DataFrame:

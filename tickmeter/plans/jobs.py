@@ -35,14 +35,14 @@ from tickmeter.sources import (read_legacy_trips, read_listing, read_price_files
 def price_change_outliers(spark: SparkSession, prices: str, output: str, rows: int = 14, k: float = 3.0,
                           direction: str = "forward", infer_schema: bool = True) -> None:
     """Daily-bar files (one per security) -> outlier rows of the ``rows``-row change."""
-    raw = read_price_files(spark, prices, infer_schema=infer_schema)
+    raw = read_price_files(spark, prices, infer_schema=_bool(infer_schema))
     write_table(B.change_outliers(B.clean_bars(raw), rows=int(rows), k=float(k), direction=direction), output)
 
 
 def growth_day_outliers(spark: SparkSession, prices: str, output: str, k: float = 3.0,
                         direction: str = "forward", infer_schema: bool = True) -> None:
     """Daily-bar files -> securities with unusually many growth days."""
-    raw = read_price_files(spark, prices, infer_schema=infer_schema)
+    raw = read_price_files(spark, prices, infer_schema=_bool(infer_schema))
     totals = B.growth_days(B.clean_bars(raw), direction=direction)
     write_table(B.upper_outliers(totals, k=float(k)).select("ticker", "growth_days", "mean", "stddev", "upper"),
                 output)
@@ -51,7 +51,7 @@ def growth_day_outliers(spark: SparkSession, prices: str, output: str, k: float
 def price_ticker_summary(spark: SparkSession, prices: str, output: str, infer_schema: bool = True) -> None:
     """Daily-bar files -> per-security row count and open/close extremes."""
     from tickmeter.plans.prices import ticker_summary
-    write_table(ticker_summary(read_price_files(spark, prices, infer_schema=infer_schema)), output)
+    write_table(ticker_summary(read_price_files(spark, prices, infer_schema=_bool(infer_schema))), output)
 
 
 def darkness_correlation(spark: SparkSession, trips: str, sun: str, output: str,
