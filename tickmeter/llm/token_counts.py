@@ -36,12 +36,13 @@ class Matcher(NamedTuple):
 def build_matcher(vocabulary: list[tuple[int, ...]]) -> Matcher:
     """Compile pieces, given as symbols; a piece that may only end a word closes with ``END``.
 
-    A node's link is -1 where the vocabulary can't cover what was read.
+    A node's link is -1 where the vocabulary can't cover what was read.  An end
+    that the last piece leaves over adds no piece.
     """
     children: list[dict[int, int]] = [{}]
     complete = [False]
     parents = [(0, 0)]
-    for piece in vocabulary:
+    for piece in [*vocabulary, (END,)]:
         node = 0
         for symbol in piece:
             if symbol not in children[node]:
@@ -56,7 +57,7 @@ def build_matcher(vocabulary: list[tuple[int, ...]]) -> Matcher:
     while level:
         for node in level:
             if complete[node]:
-                links[node], pieces[node] = 0, 1
+                links[node], pieces[node] = 0, int(parents[node] != (0, END))
                 continue
             parent, symbol = parents[node]
             at, count = links[parent], pieces[parent]

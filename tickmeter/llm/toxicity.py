@@ -176,7 +176,7 @@ def _features(sample: DataFrame, insults: dict[str, float]) -> tuple[np.ndarray,
             yield pa.RecordBatch.from_arrays([pa.array(list(rows), pa.list_(pa.float64())), batch.column(1)], names=["x", "y"])
 
     rows = sample.select("text", "label").mapInArrow(run, "x array<double>, y int").toPandas()
-    return np.array(rows["x"].tolist()).reshape(len(rows), -1), rows["y"].to_numpy(dtype=float)
+    return np.array(rows["x"].tolist()).reshape(len(rows), len(READINGS) + 2), rows["y"].to_numpy(dtype=float)
 
 
 def learn_grammar(documents: DataFrame, labels: DataFrame, learn: F.Column) -> Grammar:
