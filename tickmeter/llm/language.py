@@ -83,7 +83,8 @@ def learn_languages(documents: DataFrame, learn: Column) -> list[Language]:
     """One automaton per value of ``lang``, from documents for which ``learn`` holds."""
     known = documents.where(learn & F.col("lang").isNotNull() & F.col("text").isNotNull()).select("doc_id", "lang", "text")
     shares = known.groupBy("lang").agg(F.least(F.lit(1.0), F.lit(float(LANGUAGE_DOCUMENTS)) / F.count("*")).alias("share"))
-    chosen = known.join(shares, "lang").where(F.pmod(F.xxhash64("doc_id"), F.lit(1 << 30)) <= F.col("share") * (1 << 30))
+    # One row per language; without the broadcast, whole texts would be dealt by language.
+    chosen = known.join(F.broadcast(shares), "lang").where(F.pmod(F.xxhash64("doc_id"), F.lit(1 << 30)) <= F.col("share") * (1 << 30))
     words = (chosen.select("lang", F.explode(F.array_distinct(F.split(F.lower("text"), r"[^\p{L}]+"))).alias("word"))
              .where(F.length("word").between(1, 40)).groupBy("lang", "word").count())
     order = Window.partitionBy("lang").orderBy(F.desc("count"), "word")
