@@ -53,3 +53,14 @@ def test_exact_summary_quartiles(spark):
     r = column_summary(df, ["v"], exact=True).first()
     assert (r.p25, r.p50, r.p75) == (2.0, 4.0, 6.0)
     assert r.n == 8 and r.min == 1.0 and r.max == 8.0
+
+
+def test_content_keys_follow_the_values_alone(spark):
+    """Made-up rows with many equal ones: each row gets its own key, whatever the partitions."""
+    from tickmeter.operators.rows import with_content_key
+    rows = [(1, "a", None)] * 25 + [(i, "b", float(i)) for i in range(40)] + [(None, None, None)] * 2
+    df = spark.createDataFrame(rows, "n int, t string, x double")
+    first = {r.row_id: r[1:] for r in with_content_key(df.repartition(5), chunk=4).collect()}
+    again = {r.row_id: r[1:] for r in with_content_key(df.orderBy("x").coalesce(1), chunk=10).collect()}
+    assert first == again and len(first) == len(rows)
+    assert sorted(map(str, first.values())) == sorted(map(str, rows))

@@ -89,6 +89,9 @@ def test_file_listing(spark, scratch):
     _write(f"{scratch}/root/z.txt", "333")
     rows = {r.name: r.size for r in list_files(spark, f"{scratch}/root", glob="*.csv").collect()}
     assert rows == {"x.csv": 1, "y.csv": 2}
+    for odd in ("50%", "C%20D", "a+b c"):
+        _write(f"{scratch}/odd/{odd}", "1")
+    assert {r.name for r in list_files(spark, f"{scratch}/odd").collect()} == {"50%", "C%20D", "a+b c"}
     everything = list_files(spark, f"{scratch}/root").collect()
     assert len(everything) == 3 and all(r.modified is not None for r in everything)
 

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from tickmeter.schemas import TRIP_COLUMNS
 from tickmeter.sources import load_table
+from tickmeter.streaming import prices as SP
 from tickmeter.streaming import trips as ST
 
 
@@ -82,3 +83,53 @@ def test_old_files_and_second_streams_are_kept(spark, small_dir, scratch):
             ST.ingest_trips(spark, source, out, f"{scratch}/ckpt{k}")
             expected += spark.read.option("header", "true").csv(path).count()
     assert ST.read_valid_trips(spark, out).count() + ST.read_quarantine(spark, out).count() == expected
+
+
+def test_lost_checkpoint_loads_no_trip_twice(spark, small_dir, scratch):
+    source = f"{scratch}/incoming"
+    _trip_files(spark, small_dir, source)
+    n = load_table(spark, small_dir, "trips").count()
+    for checkpoint in ("first", "second"):
+        ST.ingest_trips(spark, source, f"{scratch}/table", f"{scratch}/{checkpoint}", max_files_per_trigger=4)
+        assert ST.read_valid_trips(spark, f"{scratch}/table").count() + ST.read_quarantine(spark, f"{scratch}/table").count() == n
+
+
+def _price_file(folder, name, days):
+    """Write made-up bars: (day of March 2021, open)."""
+    os.makedirs(folder, exist_ok=True)
+    with open(f"{folder}/{name}", "w") as out:
+        out.write("timestamp,open,high,low,close,volume\n")
+        out.writelines(f"2021-03-{day:02d},{price},9,1,2,100\n" for day, price in days)
+
+
+def test_price_results_follow_new_files(spark, scratch):
+    """A restart takes in new files; rows that disagree leave the table and stay readable."""
+    source, out = f"{scratch}/incoming", f"{scratch}/out"
+    _price_file(f"{source}/a", "ABC", [(1, 1.0), (2, 2.0)])
+    _price_file(f"{source}/a", "XYZ", [(1, 5.0)])
+    for name, job in (("bars", SP.ingest_bars), ("newest", SP.latest_bar_stream), ("outliers", SP.outliers_stream)):
+        job(spark, f"{source}/*", f"{out}/{name}", f"{scratch}/{name}")
+    assert SP.read_quarantine(spark, f"{out}/bars").count() == 0
+    assert SP.read_outliers(spark, f"{out}/outliers").count() == 0
+    assert SP.read_bars(spark, f"{out}/bars").count() == 3
+    _price_file(f"{source}/b", "ABC", [(2, 7.0), (3, 3.0), (4, "")])
+    for checkpoint in ("bars", "another"):
+        SP.ingest_bars(spark, f"{source}/*", f"{out}/bars", f"{scratch}/{checkpoint}", max_files_per_trigger=1)
+        bars = {(r.ticker, r.date.day): r.open for r in SP.read_bars(spark, f"{out}/bars").collect()}
+        assert bars == {("ABC", 1): 1.0, ("ABC", 3): 3.0, ("XYZ", 1): 5.0}
+    rejected = SP.read_quarantine(spark, f"{out}/bars").distinct().collect()
+    assert {(r.reason, r.timestamp, r.open) for r in rejected} == {
+        ("unresolved", "2021-03-02", 2.0), ("unresolved", "2021-03-02", 7.0), ("missing_value", "2021-03-04", None)}
+    SP.latest_bar_stream(spark, f"{source}/*", f"{out}/newest", f"{scratch}/newest")
+    newest = {r.ticker: (r.date.day, r.n_days) for r in SP.read_latest_bars(spark, f"{out}/newest").collect()}
+    assert newest == {"ABC": (3, 2), "XYZ": (1, 1)}
+
+
+def test_a_result_without_its_version_is_not_read(spark, scratch):
+    """A run that stopped before it finished a new version leaves the earlier one in place."""
+    _price_file(f"{scratch}/in", "ABC", [(1, 1.0)])
+    SP.ingest_bars(spark, f"{scratch}/in", f"{scratch}/out", f"{scratch}/ckpt")
+    before = SP.read_bars(spark, f"{scratch}/out").collect()
+    bucket = os.path.basename(next(d for d, _, _ in os.walk(f"{scratch}/out/bars") if "bucket=" in os.path.basename(d)))
+    spark.createDataFrame(before).write.parquet(f"{scratch}/out/bars/{bucket}/version=2")
+    assert SP.read_bars(spark, f"{scratch}/out").collect() == before

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 
@@ -39,3 +39,23 @@ def attach_by_key(rows: DataFrame, labels: DataFrame, key: str | list[str], how:
     strategy from the sides' sizes (broadcasting a small ``labels`` side).
     """
     return rows.join(labels, key, how)
+
+
+def with_content_key(df: DataFrame, out: str = "row_id", chunk: int = 10_000) -> DataFrame:
+    """A 64-bit key per row that depends on the rows' values alone, not on files, order or partitions.
+
+    Equal rows are first merged into one with a count.  A hash spreads the merged rows over
+    65,536 groups, each numbered in the order of its values.  The copies are then written out
+    again in chunks of ``chunk``, so that no task repeats a very common row by itself.
+    """
+    columns = df.columns
+    merged = df.groupBy(*columns).agg(F.count(F.lit(1)).alias("_copies"))
+    group = F.shiftrightunsigned(F.xxhash64(*columns), 48)
+    order = Window.partitionBy("_group").orderBy(*columns)
+    numbered = (merged.withColumn("_group", group)
+                .withColumn("_first", F.shiftleft("_group", 46) + F.sum("_copies").over(order) - F.col("_copies")))
+    chunks = numbered.withColumn("_chunk", F.explode(F.expr(f"sequence(0L, (_copies - 1) div {chunk})")))
+    offsets = F.sequence(F.col("_chunk") * chunk, F.least((F.col("_chunk") + 1) * chunk, F.col("_copies")) - 1)
+    spread = chunks.repartition(F.xxhash64("_first", "_chunk"))
+    return (spread.withColumn("_offset", F.explode(offsets))
+            .select((F.col("_first") + F.col("_offset")).alias(out), *columns))

@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 import posixpath
+import tempfile
+import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 DEFAULT_CONF = {
     "spark.sql.adaptive.enabled": "true",
@@ -49,3 +51,21 @@ def checkpoint_root(spark: SparkSession) -> str:
 def shared_path(spark: SparkSession, *parts: str) -> str:
     """A path below the shared checkpoint folder."""
     return posixpath.join(checkpoint_root(spark), *parts)
+
+
+def run_folder(spark: SparkSession, name: str) -> str:
+    """A path below the shared folder that no other call gets.
+
+    A local session without ``spark.checkpoint.dir`` gets a temporary folder; a cluster must name one.
+    """
+    named = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    if not named and spark.sparkContext.master.startswith("local"):
+        spark.conf.set("spark.checkpoint.dir", tempfile.mkdtemp(prefix="run-"))
+    return shared_path(spark, f"{name}-{uuid.uuid4().hex}")
+
+
+def stored(df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` to shared storage and return it as read from there, which cuts its lineage."""
+    path = run_folder(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)

@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tickmeter.functions import ticker_from_path
+
 
 def list_files(spark: SparkSession, root: str, glob: str = "*", recursive: bool = True) -> DataFrame:
     """One row per regular file under ``root`` whose name matches ``glob``.
@@ -12,8 +14,8 @@ def list_files(spark: SparkSession, root: str, glob: str = "*", recursive: bool
     Columns: path (full URI), name (last segment, decoded), size (bytes) and
     modified (last modification time).  The listing runs on the cluster
     through the binary-file source; file contents are never selected, so
-    nothing is read beyond the file-system metadata.  Hidden and bookkeeping
-    files (names starting with '.' or '_') are included when they match.
+    nothing is read beyond the file-system metadata.  Spark's file listing
+    leaves out names that start with '.' or '_'.
     """
     reader = (spark.read.format("binaryFile")
               .option("pathGlobFilter", glob)
@@ -21,8 +23,8 @@ def list_files(spark: SparkSession, root: str, glob: str = "*", recursive: bool
               .option("ignoreMissingFiles", "true"))
     df = reader.load(root)
     return df.select(
-        F.col("path"),
-        F.try_url_decode(F.replace(F.substring_index("path", "/", -1), F.lit("+"), F.lit("%2B"))).alias("name"),
+        F.col("_metadata.file_path").alias("path"),
+        ticker_from_path("_metadata.file_path").alias("name"),
         F.col("length").alias("size"),
         F.col("modificationTime").alias("modified"),
     )

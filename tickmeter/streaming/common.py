@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
+from tickmeter.sources.tables import read_if_any
+
 #: Files count as new however old they are; Spark's default ignores those a week behind the newest.
 MAX_FILE_AGE = "36500d"
 
@@ -37,24 +39,19 @@ def stream_identity(spark: SparkSession, checkpoint: str) -> str:
     return spark.read.json(f"{checkpoint}/metadata").first()["id"]
 
 
-def write_batch(df: DataFrame, path: str, batch_id: int, partition_by: list[str] | None = None,
-                stream: str | None = None) -> None:
-    """Write one micro-batch under ``batch_id=<n>`` (plus any partition columns), replacing only
-    the partitions this batch writes, so a replayed batch is idempotent.  ``stream`` keeps
-    the batches of several streams apart."""
-    cols = list(partition_by or []) + ["stream"] * bool(stream) + ["batch_id"]
-    df = df.withColumn("stream", F.lit(stream)) if stream else df
-    (df.withColumn("batch_id", F.lit(int(batch_id)))
+def write_batch(df: DataFrame, path: str, stream: str, batch_id: int, partition_by: tuple[str, ...] = ()) -> None:
+    """Write one micro-batch under ``stream=<id>/batch_id=<n>`` (below any partition columns),
+    replacing only the partitions this batch writes, so a replayed batch is idempotent."""
+    cols = [*partition_by, "stream", "batch_id"]
+    (df.withColumns({"stream": F.lit(stream), "batch_id": F.lit(int(batch_id)).cast("bigint")})
        .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
        .partitionBy(*cols).parquet(path))
 
 
-def read_batches(spark: SparkSession, path: str, schema: StructType | None = None) -> DataFrame:
-    """All micro-batch outputs under ``path`` (with their batch_id column)."""
-    reader = spark.read.option("basePath", path)
-    if schema:
-        reader = reader.schema(schema)
-    return reader.parquet(path)
+def read_batches(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
+    """All micro-batch outputs under ``path``, with the columns ``stream`` and ``batch_id``."""
+    schema = StructType.fromDDL(schema) if isinstance(schema, str) else StructType(list(schema.fields))
+    return read_if_any(spark, path, schema.add("stream", "string").add("batch_id", "long"))
 
 
 def latest_per_key(df: DataFrame, keys: list[str], values: list[str]) -> DataFrame:

@@ -1,10 +1,10 @@
-"""Price-file streams: clean bar ingest with quarantine, newest bar per ticker, streaming outliers.
+"""Price-file streams: clean bar table with quarantine, newest bar per ticker, change outliers.
 
-Per-ticker results need a ticker's whole history (a late bar can change the
-fourteen-row changes around it), so each micro-batch stages its clean bars,
-then recomputes only the tickers it touched from the staged bars and writes
-a new version of their result.  Staged bars are partitioned by a hash bucket
-of the ticker, so a recompute reads only the buckets of touched tickers.
+A ticker's results need its whole history, as a late bar can change the fourteen-row changes
+around it.  Each micro-batch therefore only stages its usable bars, in buckets by a hash of the
+ticker.  Results are then brought up to date once per trigger, for buckets with new bars alone.
+A bucket's result gets a new version beside the old one, and readers move to it when it is
+complete, so a stopped run leaves the earlier result readable.
 """
 
 from __future__ import annotations
@@ -16,10 +16,22 @@ from pyspark.sql import functions as F
 
 from tickmeter.operators.bars import BAR_VALUES, RAW_BAR_COLUMNS, change_outliers, resolve_repeats, tag_bars
 from tickmeter.schemas import PRICE_FILE_SCHEMA
-from tickmeter.streaming.common import MAX_FILE_AGE, read_batches, run, with_trigger, write_batch
+from tickmeter.sources.tables import read_if_any
+from tickmeter.streaming.common import MAX_FILE_AGE, read_batches, run, stream_identity, with_trigger, write_batch
 
+#: Parts of the staged bars that are brought up to date on their own.
 BUCKETS = 64
 
+_VALUES = "open double, high double, low double, close double, volume bigint"
+_RAW = f"source_file string, timestamp string, {_VALUES}"
+_BAR = f"ticker string, date date, {_VALUES}"
+_SCHEMAS = {
+    "bars": _BAR,
+    "unresolved": f"ticker string, {_RAW}",
+    "newest": f"{_BAR}, n_days bigint",
+    "outliers": "ticker string, date date, open double, change double, mean double, stddev double, upper double, lower double",
+}
+
 
 def price_source(spark: SparkSession, source: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """Headed daily-bar CSV files arriving in ``source``, tagged with their file URI."""
@@ -47,105 +59,132 @@ def check_bars(raw: DataFrame) -> DataFrame:
               .when(F.col("ticker").isNull(), F.lit("ticker_undecodable"))
               .when(missing, F.lit("missing_value"))
               .when(nan, F.lit("nan_value")))
-    return tagged.withColumns({"reason": reason, "bucket": F.pmod(F.xxhash64("ticker"), F.lit(BUCKETS))})
+    return tagged.withColumns({"reason": reason, "bucket": _bucket()})
 
 
-def _stage_clean(batch: DataFrame, staging: str, batch_id: int) -> DataFrame:
-    """Write this batch's usable bars (exact repeats once) to staging; return the batch's rows."""
-    good = batch.where(F.col("reason").isNull()).select("bucket", "ticker", "date", *BAR_VALUES).distinct()
-    write_batch(good, staging, batch_id, partition_by=["bucket"])
-    return good
+def latest_bar(bars: DataFrame) -> DataFrame:
+    """Per ticker: its newest resolved bar and the number of usable dates."""
+    newest = F.max_by(F.struct("date", *BAR_VALUES), F.col("date"))
+    return bars.groupBy("ticker").agg(newest.alias("b"), F.count(F.lit(1)).alias("n_days")).select(
+        "ticker", "b.date", *[f"b.{v}" for v in BAR_VALUES], "n_days")
 
 
-def _touched_history(spark: SparkSession, staging: str, touched: DataFrame) -> DataFrame:
-    """All staged bars of the touched tickers; only their hash buckets are read."""
-    buckets = [r["bucket"] for r in touched.select("bucket").distinct().collect()]
-    staged = read_batches(spark, staging).where(F.col("bucket").isin(buckets))
-    return staged.join(touched.select("ticker").distinct(), "ticker", "left_semi")
+def _unresolved(staged: DataFrame) -> DataFrame:
+    """All rows of the (ticker, date) keys whose rows disagree."""
+    keys = resolve_repeats(staged, conflicts=True).select("ticker", "date")
+    return staged.join(keys, ["ticker", "date"], "left_semi").select("ticker", *RAW_BAR_COLUMNS)
 
 
-def ticker_result_stream(spark: SparkSession, source: str, output: str, checkpoint: str,
-                         compute: Callable[[DataFrame], DataFrame] | None,
-                         trigger: str | None = "available_now", max_files_per_trigger: int | None = None,
-                         quarantine: bool = False):
-    """Run a per-ticker computation incrementally as price files arrive.
+def _refresh(spark: SparkSession, output: str, name: str, compute: Callable[[DataFrame], DataFrame]) -> None:
+    """Recompute result ``name`` for the buckets that got bars since its last version.
 
-    Writes ``<output>/staging`` (clean bars), ``<output>/versions`` (tickers
-    recomputed per batch), ``<output>/result`` (their rows; both skipped when
-    ``compute`` is None) and, with
-    ``quarantine``, ``<output>/quarantine`` (bad rows with a reason).
+    A bucket's version is its number of staged batches, which only grows.
     """
-    staging, versions, result = f"{output}/staging", f"{output}/versions", f"{output}/result"
+    staged = read_batches(spark, f"{output}/staged", f"{_RAW}, ticker string, date date, bucket int")
+    batches = staged.select("bucket", "stream", "batch_id").distinct().groupBy("bucket").agg(F.count("*").alias("version"))
+    done = _versions(spark, output, name).withColumnRenamed("version", "done")
+    stale = batches.join(done, "bucket", "left").where(F.col("version") > F.coalesce("done", F.lit(0)))
+    versions = {r["bucket"]: r["version"] for r in stale.collect()}  # one entry per bucket
+    if not versions:
+        return
+    result = compute(staged.where(F.col("bucket").isin(list(versions))))
+    number = F.create_map(*[F.lit(x) for pair in versions.items() for x in pair])
+    (result.withColumn("bucket", _bucket()).withColumn("version", number[F.col("bucket")].cast("bigint"))
+     .hint("rebalance", "bucket").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy("bucket", "version").parquet(f"{output}/{name}"))
+    (spark.createDataFrame(list(versions.items()), "bucket int, version bigint").coalesce(1)
+     .write.mode("append").parquet(f"{output}/{name}_versions"))
+
+
+def _bucket():
+    return F.pmod(F.xxhash64("ticker"), F.lit(BUCKETS)).cast("int")
+
+
+def _versions(spark: SparkSession, output: str, name: str) -> DataFrame:
+    rows = read_if_any(spark, f"{output}/{name}_versions", "bucket int, version bigint")
+    return rows.groupBy("bucket").agg(F.max("version").alias("version"))
+
+
+def _read(spark: SparkSession, output: str, name: str) -> DataFrame:
+    rows = read_if_any(spark, f"{output}/{name}", f"{_SCHEMAS[name]}, bucket int, version bigint")
+    return rows.join(F.broadcast(_versions(spark, output, name)), ["bucket", "version"]).drop("bucket", "version")
+
+
+def _stream(spark: SparkSession, source: str, output: str, checkpoint: str,
+            results: dict[str, Callable[[DataFrame], DataFrame]], trigger: str | None,
+            max_files_per_trigger: int | None):
+    """Stage arriving bars, quarantine bad rows and keep ``results`` current."""
+    once = trigger in (None, "available_now")
+
+    def refresh(session: SparkSession) -> None:
+        for name, compute in results.items():
+            _refresh(session, output, name, compute)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
+        stream = stream_identity(batch.sparkSession, checkpoint)
         checked = check_bars(batch).persist()
         try:
-            if quarantine:
-                write_batch(checked.where(F.col("reason").isNotNull())
-                            .select(*RAW_BAR_COLUMNS, "reason"), f"{output}/quarantine", batch_id)
-            good = _stage_clean(checked, staging, batch_id)
-            if compute is None:
-                return
-            touched = good.select("bucket", "ticker").distinct().persist()
-            try:
-                if touched.isEmpty():
-                    return
-                write_batch(touched.select("ticker"), versions, batch_id)
-                history = _touched_history(spark, staging, touched)
-                bars = resolve_repeats(history.select("ticker", "date", *BAR_VALUES))
-                write_batch(compute(bars), result, batch_id)
-            finally:
-                touched.unpersist()
+            write_batch(checked.where(F.col("reason").isNotNull()).select(*RAW_BAR_COLUMNS, "reason"),
+                        f"{output}/quarantine", stream, batch_id)
+            good = checked.where(F.col("reason").isNull()).select("bucket", "ticker", "date", *RAW_BAR_COLUMNS)
+            write_batch(good.distinct().hint("rebalance", "bucket"), f"{output}/staged", stream, batch_id, ("bucket",))
         finally:
             checked.unpersist()
+        if not once:
+            refresh(batch.sparkSession)
 
-    stream = price_source(spark, source, max_files_per_trigger)
-    writer = stream.writeStream.foreachBatch(handle).option("checkpointLocation", checkpoint)
-    return run(with_trigger(writer, trigger).start(), trigger)
+    writer = (price_source(spark, source, max_files_per_trigger).writeStream.foreachBatch(handle)
+              .option("checkpointLocation", checkpoint))
+    query = run(with_trigger(writer, trigger).start(), trigger)
+    if once:
+        refresh(spark)
+    return query
 
 
-def read_ticker_result(spark: SparkSession, output: str) -> DataFrame:
-    """Current result rows: for every ticker, the rows of its latest recompute."""
-    versions = read_batches(spark, f"{output}/versions")
-    latest = versions.groupBy("ticker").agg(F.max("batch_id").alias("batch_id"))
-    result = read_batches(spark, f"{output}/result")
-    return result.join(latest, ["ticker", "batch_id"], "inner").drop("batch_id")
+def ingest_bars(spark: SparkSession, source: str, output: str, checkpoint: str,
+                trigger: str | None = "available_now", max_files_per_trigger: int | None = None):
+    """Load daily-bar files into one table keyed by ticker and date; see :func:`read_bars`.
 
+    Equal bars count once, so loading the same files again changes nothing, even with a new checkpoint.
+    """
+    results = {"bars": resolve_repeats, "unresolved": _unresolved}
+    return _stream(spark, source, output, checkpoint, results, trigger, max_files_per_trigger)
 
-def latest_bar(bars: DataFrame) -> DataFrame:
-    """Per ticker: its newest resolved bar and the number of usable dates."""
-    newest = F.max_by(F.struct("date", *BAR_VALUES), F.col("date"))
-    return bars.groupBy("ticker").agg(newest.alias("b"), F.count(F.lit(1)).alias("n_days")).select(
-        "ticker", "b.date", *[f"b.{v}" for v in BAR_VALUES], "n_days")
 
+def read_bars(spark: SparkSession, output: str) -> DataFrame:
+    """One row per ticker and date."""
+    return _read(spark, output, "bars")
 
-def latest_bar_stream(spark: SparkSession, source: str, output: str, checkpoint: str, **kw):
-    """Keep the newest clean bar of every ticker current as files arrive."""
-    return ticker_result_stream(spark, source, output, checkpoint, latest_bar, **kw)
 
+def read_quarantine(spark: SparkSession, output: str) -> DataFrame:
+    """Rows that stay out of the bar table, as read, each with its reason.
+
+    'unresolved' marks rows that disagree with another row of their ticker and date.
+    """
+    bad = read_batches(spark, f"{output}/quarantine", f"{_RAW}, reason string").drop("stream", "batch_id")
+    unresolved = _read(spark, output, "unresolved").drop("ticker").withColumn("reason", F.lit("unresolved"))
+    return bad.unionByName(unresolved)
 
-def outliers_stream(spark: SparkSession, source: str, output: str, checkpoint: str, rows: int = 14,
-                    k: float = 3.0, **kw):
-    """Keep the fourteen-row change outliers current as files arrive."""
-    return ticker_result_stream(spark, source, output, checkpoint,
-                                lambda bars: change_outliers(bars, rows=rows, k=k), **kw)
 
+def latest_bar_stream(spark: SparkSession, source: str, output: str, checkpoint: str,
+                      trigger: str | None = "available_now", max_files_per_trigger: int | None = None):
+    """Keep the newest clean bar of every ticker current as files arrive."""
+    results = {"newest": lambda staged: latest_bar(resolve_repeats(staged))}
+    return _stream(spark, source, output, checkpoint, results, trigger, max_files_per_trigger)
 
-def ingest_bars(spark: SparkSession, source: str, output: str, checkpoint: str, **kw):
-    """Load daily-bar files into staging and quarantine; publish the table with :func:`publish_bars`."""
-    return ticker_result_stream(spark, source, output, checkpoint, None, quarantine=True, **kw)
 
+def read_latest_bars(spark: SparkSession, output: str) -> DataFrame:
+    """Per ticker, its newest bar and number of usable days."""
+    return _read(spark, output, "newest")
 
-def publish_bars(spark: SparkSession, output: str) -> DataFrame:
-    """Write ``<output>/bars``: one row per (ticker, date) from all staged bars.
 
-    A (ticker, date) whose staged bars still disagree is unresolved: it stays
-    out of the table and is written to ``<output>/unresolved``.  Loading the
-    same files again stages the same distinct bars, so the table is unchanged.
-    """
-    staged = read_batches(spark, f"{output}/staging").select("ticker", "date", *BAR_VALUES)
-    table = resolve_repeats(staged)
-    table.write.mode("overwrite").partitionBy().parquet(f"{output}/bars")
-    unresolved = resolve_repeats(staged, conflicts=True).withColumn("reason", F.lit("unresolved"))
-    unresolved.write.mode("overwrite").parquet(f"{output}/unresolved")
-    return spark.read.parquet(f"{output}/bars")
+def outliers_stream(spark: SparkSession, source: str, output: str, checkpoint: str, rows: int = 14, k: float = 3.0,
+                    trigger: str | None = "available_now", max_files_per_trigger: int | None = None):
+    """Keep the fourteen-row change outliers current as files arrive."""
+    results = {"outliers": lambda staged: change_outliers(resolve_repeats(staged), rows=rows, k=k)}
+    return _stream(spark, source, output, checkpoint, results, trigger, max_files_per_trigger)
+
+
+def read_outliers(spark: SparkSession, output: str) -> DataFrame:
+    """The current outliers, with the statistics they were judged by."""
+    return _read(spark, output, "outliers")

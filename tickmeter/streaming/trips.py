@@ -17,10 +17,6 @@ INGEST_COLUMNS = ["VendorID", "pickup_time", "dropoff_time", "passenger_count",
                   "improvement_surcharge", "total_amount", "congestion_surcharge", "pickup_month"]
 
 
-_QUARANTINE = StructType([*TRIP_SCHEMA.fields, StructField("reason", StringType()), StructField("stream", StringType()),
-                          StructField("batch_id", LongType())])
-
-
 def trip_source(spark: SparkSession, source: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """Headed trip CSV files arriving in ``source``, bound by position to the 18-column schema."""
     reader = (spark.readStream.format("csv").schema(TRIP_SCHEMA)
@@ -28,7 +24,8 @@ def trip_source(spark: SparkSession, source: str, max_files_per_trigger: int | N
               .option("maxFileAge", MAX_FILE_AGE))
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    return reader.load(source)
+    return reader.load(source).select(*TRIP_COLUMNS, F.col("_metadata.file_path").alias("file"),
+                                      F.col("_metadata.file_modification_time").alias("modified"))
 
 
 def validate_trips(trips: DataFrame, year: int = 2019) -> DataFrame:
@@ -48,15 +45,22 @@ def validate_trips(trips: DataFrame, year: int = 2019) -> DataFrame:
     return out.withColumns({"pickup_month": F.month("pickup_time"), "reason": reason})
 
 
-def _ingest_batch(valid_path: str, quarantine_path: str, year: int, checkpoint: str):
+_FILES = "file string, modified timestamp"
+
+
+def _ingest_batch(output: str, year: int, checkpoint: str):
     def handle(batch: DataFrame, batch_id: int) -> None:
-        stream = stream_identity(batch.sparkSession, checkpoint)
-        checked = validate_trips(batch, year).persist()
+        spark = batch.sparkSession
+        stream = stream_identity(spark, checkpoint)
+        this_batch = (F.col("stream") == stream) & (F.col("batch_id") == batch_id)
+        loaded = read_batches(spark, f"{output}/files", _FILES).where(~this_batch).select("file", "modified")
+        checked = validate_trips(batch.join(loaded, ["file", "modified"], "left_anti"), year).persist()
         try:
             write_batch(checked.where(F.col("reason").isNull()).select(*INGEST_COLUMNS),
-                        valid_path, batch_id, partition_by=["pickup_month"], stream=stream)
+                        f"{output}/valid", stream, batch_id, ("pickup_month",))
             write_batch(checked.where(F.col("reason").isNotNull()).select(*TRIP_COLUMNS, "reason"),
-                        quarantine_path, batch_id, stream=stream)
+                        f"{output}/quarantine", stream, batch_id)
+            write_batch(checked.select("file", "modified").distinct(), f"{output}/files", stream, batch_id)
         finally:
             checked.unpersist()
     return handle
@@ -65,22 +69,32 @@ def _ingest_batch(valid_path: str, quarantine_path: str, year: int, checkpoint:
 def ingest_trips(spark: SparkSession, source: str, output: str, checkpoint: str, year: int = 2019,
                  trigger: str | None = "available_now", max_files_per_trigger: int | None = None):
     """Validate arriving trip files into ``<output>/valid`` (partitioned by pickup month) and
-    ``<output>/quarantine`` (with a reason).  Re-running with the same checkpoint reads only
-    files it has not committed yet, so loading the same files again changes nothing."""
+    ``<output>/quarantine`` (with a reason).
+
+    ``<output>/files`` names the files of each finished batch.  Readers take finished batches
+    only, and a named file isn't loaded again, even after the checkpoint was lost.
+    """
     stream = trip_source(spark, source, max_files_per_trigger)
-    writer = (stream.writeStream.foreachBatch(_ingest_batch(f"{output}/valid", f"{output}/quarantine", year, checkpoint))
+    writer = (stream.writeStream.foreachBatch(_ingest_batch(output, year, checkpoint))
               .option("checkpointLocation", checkpoint))
     return run(with_trigger(writer, trigger).start(), trigger)
 
 
+def _finished(spark: SparkSession, output: str, part: str, schema) -> DataFrame:
+    batches = read_batches(spark, f"{output}/files", _FILES).select("stream", "batch_id").distinct()
+    rows = read_batches(spark, f"{output}/{part}", schema)
+    return rows.join(batches, ["stream", "batch_id"], "left_semi").drop("stream", "batch_id")
+
+
 def read_valid_trips(spark: SparkSession, output: str) -> DataFrame:
     """The ingested valid trips (one row per accepted input row)."""
-    df = read_batches(spark, f"{output}/valid")
-    return df.withColumn("pickup_month", F.col("pickup_month").cast("int")).select(*INGEST_COLUMNS)
+    schema = validate_trips(spark.createDataFrame([], TRIP_SCHEMA)).select(*INGEST_COLUMNS).schema
+    return _finished(spark, output, "valid", schema).select(*INGEST_COLUMNS)
 
 
 def read_quarantine(spark: SparkSession, output: str) -> DataFrame:
-    return read_batches(spark, f"{output}/quarantine", _QUARANTINE).drop("stream", "batch_id")
+    """The rejected trips, as read, each with its reason."""
+    return _finished(spark, output, "quarantine", StructType([*TRIP_SCHEMA.fields, StructField("reason", StringType())]))
 
 
 # ---------------------------------------------------------------------------
@@ -88,7 +102,7 @@ def read_quarantine(spark: SparkSession, output: str) -> DataFrame:
 
 def _update_writer(path: str, checkpoint: str):
     def handle(batch: DataFrame, batch_id: int) -> None:
-        write_batch(batch, path, batch_id, stream=stream_identity(batch.sparkSession, checkpoint))
+        write_batch(batch, path, stream_identity(batch.sparkSession, checkpoint), batch_id)
     return handle
 
 
@@ -110,7 +124,7 @@ def daily_counts_stream(spark: SparkSession, source: str, output: str, checkpoin
 
 
 def read_daily_counts(spark: SparkSession, output: str) -> DataFrame:
-    return latest_per_key(read_batches(spark, output), ["date"], ["n_trips", "revenue"])
+    return latest_per_key(read_batches(spark, output, "date date, n_trips bigint, revenue double"), ["date"], ["n_trips", "revenue"])
 
 
 def zone_hour_revenue_stream(spark: SparkSession, source: str, output: str, checkpoint: str,
@@ -127,7 +141,8 @@ def zone_hour_revenue_stream(spark: SparkSession, source: str, output: str, chec
 
 
 def read_zone_hour_revenue(spark: SparkSession, output: str) -> DataFrame:
-    return latest_per_key(read_batches(spark, output), ["PULocationID", "window_start"], ["n_trips", "revenue"])
+    schema = "PULocationID int, window_start timestamp_ntz, n_trips bigint, revenue double"
+    return latest_per_key(read_batches(spark, output, schema), ["PULocationID", "window_start"], ["n_trips", "revenue"])
 
 
 def dedup_stream(spark: SparkSession, source: str, output: str, checkpoint: str,
@@ -147,4 +162,5 @@ def read_dedup(spark: SparkSession, output: str) -> DataFrame:
 
     Grouping treats NULLs as equal, matching how rows were grouped in the stream.
     """
-    return latest_per_key(read_batches(spark, output), TRIP_COLUMNS, ["n_copies"])
+    schema = StructType([*TRIP_SCHEMA.fields, StructField("n_copies", LongType())])
+    return latest_per_key(read_batches(spark, output, schema), TRIP_COLUMNS, ["n_copies"])
