@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+from collections import Counter
 
 import numpy as np
 import pytest
@@ -91,7 +92,7 @@ def test_feature_categories_put_zero_first(spark):
 
 
 def test_label_index_matches_string_indexer(spark, sf_dir):
-    _, model, _, _ = M._fitted_tree(spark, sf_dir)
+    model, _, _ = M._fitted_tree(spark, sf_dir)
     labels = model.stages[0].labelsArray[0]
     ours = {r["index"]: r.label for r in M.label_index(spark, sf_dir).collect()}
     assert [ours[i] for i in range(len(labels))] == list(labels)
@@ -100,7 +101,7 @@ def test_label_index_matches_string_indexer(spark, sf_dir):
 def test_classifier_beats_majority_and_is_repeatable(spark, sf_dir):
     report = M.rate_code_classifier(spark, sf_dir).first()
     assert report.n_train + report.n_test == report.n_rows
-    _, _, _, test = M._fitted_tree(spark, sf_dir)
+    _, _, test = M._fitted_tree(spark, sf_dir)
     idx = M.label_index(spark, sf_dir).where("index = 0").first().label
     share0 = test.where(F.col("RateCodeID").cast("string") == idx).count() / test.count()
     assert report.accuracy >= share0 - 0.005
@@ -219,3 +220,53 @@ def test_elbow_sample_size(spark, sf_dir):
     m = ns.pop()
     assert abs(m - n * 0.001) <= 4 * math.sqrt(n * 0.001) + 1
     assert all(r.cost >= 0 for r in rows)
+
+
+def test_new_trips_are_scored_by_saved_models(spark, sf_dir):
+    from tickmeter.functions import parse_timestamp
+    trips = M._trips(spark, sf_dir).withColumn("month", F.date_format(parse_timestamp("tpep_pickup_datetime"), "yyyy-MM"))
+    scored = M.new_trip_scores(spark, sf_dir).toPandas()
+    january = trips.where("month = '2019-01'")
+    assert len(scored) == trips.count() - january.count()
+    x, y = (january.transform(M.T.with_pickup_hour).transform(M.R.regression_rows)
+            .select("trip_distance", "pickup_hour", "passenger_count", "tip_amount", "label").toPandas().to_numpy(float)[:, c]
+            for c in (slice(0, 4), 4))
+    beta = _closed_form(x, y, 0.3)[0]
+    hour = scored.tpep_pickup_datetime.str[11:13].astype(float)
+    want = (scored.trip_distance * beta[0] + hour * beta[1] + scored.passenger_count * beta[2]
+            + scored.tip_amount * beta[3] + beta[4])
+    assert (scored.predicted_total.isna() == want.isna()).all()
+    assert np.allclose(scored.predicted_total.dropna(), want.dropna())
+    assert (scored.predicted_rate_code.isna() == scored.passenger_count.isna()).all()
+    codes = [r[0] for r in january.groupBy("RateCodeID").count().orderBy(F.desc("count")).collect()]
+    assert set(scored.predicted_rate_code.dropna()) <= set(codes)
+    known = scored.dropna(subset=["RateCodeID", "predicted_rate_code"])
+    right = (known.RateCodeID == known.predicted_rate_code).mean()
+    assert right >= (known.RateCodeID == codes[0]).mean() - 0.05
+
+
+def test_holdout_predictions_come_from_the_training_rows(spark, sf_dir):
+    held = M.fare_holdout_predictions(spark, sf_dir).toPandas()
+    columns = ["trip_distance", "pickup_hour", "passenger_count", "tip_amount", "label"]
+    x, y = _fare_matrix(spark, sf_dir)
+    assert abs(len(held) - 0.1 * len(y)) <= 4 * math.sqrt(0.09 * len(y))
+    left = Counter(map(tuple, np.c_[x, y])) - Counter(map(tuple, held[columns].to_numpy(float)))
+    assert left.total() == len(y) - len(held)
+    train = np.array(list(left.elements()))
+    reg, intercept = held.reg_param.iloc[0], held.fit_intercept.iloc[0]
+    assert reg in (0.1, 0.01) and held.reg_param.nunique() == held.fit_intercept.nunique() == 1
+    if intercept:
+        beta = _closed_form(train[:, :4], train[:, 4], reg)[0]
+        want = held[columns[:4]].to_numpy(float) @ beta[:4] + beta[4]
+        assert np.allclose(held.prediction, want, rtol=1e-6)
+
+
+def test_security_clusters_use_the_nearest_centre(spark, sf_dir):
+    from tickmeter.plans import prices
+    rows = M.security_clusters(spark, sf_dir).toPandas()
+    assert len(rows) == rows.ticker.nunique() == prices.ticker_change_stats(spark, sf_dir).count()
+    centres = rows[["cluster", "centre_mean", "centre_stddev"]].drop_duplicates()
+    assert centres.cluster.is_unique
+    points, middle = rows[["mean", "stddev"]].to_numpy(), centres[["centre_mean", "centre_stddev"]].to_numpy()
+    nearest = ((points[:, None] - middle[None]) ** 2).sum(-1).min(1)
+    assert np.allclose(rows.sq_distance, nearest)

@@ -29,7 +29,7 @@ def feature_categories(rows: DataFrame, features: list[str], max_categories: int
     """Values of each feature with at most ``max_categories`` distinct values, with their category index.
 
     0.0 takes index 0 when present; the other values follow in ascending
-    order.  Distinct values are found by a distributed aggregation, and only
+    order.  Distinct values are found and counted by pre-aggregated groupings; only
     features that qualify reach the per-feature window (at most
     ``max_categories`` rows each).
     """
@@ -37,24 +37,45 @@ def feature_categories(rows: DataFrame, features: list[str], max_categories: int
                                                     F.col(f).cast("double").alias("value"))
                                            for f in features])).alias("fv")).select("fv.*")
     distinct = long.groupBy("feature", "value").agg(F.count(F.lit(1)).alias("_n"))
-    per_feature = F.count(F.lit(1)).over(Window.partitionBy("feature"))
-    sized = distinct.withColumn("_k", per_feature).where(F.col("_k") <= max_categories)
+    few = distinct.groupBy("feature").count().where(F.col("count") <= max_categories).select("feature")
+    sized = distinct.join(F.broadcast(few), "feature")  # at most one row per feature
     order = Window.partitionBy("feature").orderBy((F.col("value") != 0.0).asc(), F.col("value").asc())
     return sized.select("feature", "value", (F.row_number().over(order) - 1).cast("int").alias("category"))
 
 
 def fit_indexers(rows: DataFrame, features=TREE_FEATURES, label=TREE_LABEL,
-                 max_categories: int = 4) -> PipelineModel:
-    """Label indexer, feature assembler and feature indexer fitted on all rows (before any split)."""
+                 max_categories: int = 4, unseen: str = "error") -> PipelineModel:
+    """Label indexer, feature assembler and feature indexer fitted on all rows (before any split).
+
+    ``unseen='keep'`` gives feature values that only later rows hold a category of their own.
+    """
     stages = [StringIndexer(inputCol=label, outputCol="indexedLabel", stringOrderType="frequencyDesc"),
               VectorAssembler(inputCols=list(features), outputCol="features"),
-              VectorIndexer(inputCol="features", outputCol="indexedFeatures", maxCategories=max_categories)]
+              VectorIndexer(inputCol="features", outputCol="indexedFeatures", maxCategories=max_categories,
+                            handleInvalid=unseen)]
     cast = rows.withColumns({f: F.col(f).cast("double") for f in features})
     return Pipeline(stages=stages).fit(cast)
 
 
+def tree_rows(rows: DataFrame, features=TREE_FEATURES, label=TREE_LABEL) -> DataFrame:
+    """Only the columns that the tree reads, so that they are cheap to cache."""
+    return rows.select(label, *features)
+
+
+def _tree(seed: int, max_depth: int = 5, max_bins: int = 32) -> DecisionTreeClassifier:
+    return DecisionTreeClassifier(labelCol="indexedLabel", featuresCol="indexedFeatures", impurity="gini",
+                                  maxDepth=max_depth, maxBins=max_bins, seed=seed)
+
+
+def fit_whole(rows: DataFrame, seed: int = 1) -> PipelineModel:
+    """Indexers and tree fitted on all rows, for scoring rows that come later."""
+    indexers = fit_indexers(rows, unseen="keep")
+    cast = rows.withColumns({f: F.col(f).cast("double") for f in TREE_FEATURES})
+    return PipelineModel(stages=[*indexers.stages, _tree(seed).fit(indexers.transform(cast))])
+
+
 def fit_tree(rows: DataFrame, seed: int = 1, features=TREE_FEATURES, label=TREE_LABEL,
-             train_share: float = 0.7, max_depth: int = 5, max_bins: int = 32):
+             train_share: float = 0.7):
     """Fit indexers on all rows, split with ``seed``, and train a Gini tree on the training part.
 
     Returns (model, train, test), where the model is a PipelineModel of the
@@ -65,25 +86,22 @@ def fit_tree(rows: DataFrame, seed: int = 1, features=TREE_FEATURES, label=TREE_
     labelled = split_label(cast, (train_share, 1 - train_share), seed=seed)
     train = labelled.where(F.col("split") == "train")
     test = labelled.where(F.col("split") == "test")
-    tree = DecisionTreeClassifier(labelCol="indexedLabel", featuresCol="indexedFeatures",
-                                  impurity="gini", maxDepth=max_depth, maxBins=max_bins, seed=seed)
-    fitted_tree = tree.fit(indexers.transform(train))
+    fitted_tree = _tree(seed).fit(indexers.transform(train))
     model = PipelineModel(stages=list(indexers.stages) + [fitted_tree])
     return model, train, test
 
 
-def classifier_report(spark: SparkSession, rows: DataFrame, model, train: DataFrame, test: DataFrame) -> DataFrame:
+def classifier_report(spark: SparkSession, model, train: DataFrame, test: DataFrame) -> DataFrame:
     """One row: complete rows, train and test sizes, hold-out accuracy, error and correlation."""
     scored = model.transform(test)
     hit = (F.col("prediction") == F.col("indexedLabel")).cast("double")
     m = scored.agg(F.count(F.lit(1)).alias("n_test"), F.avg(hit).alias("accuracy"),
                    F.try_divide(F.covar_samp("prediction", "indexedLabel"),
                                 F.stddev_samp("prediction") * F.stddev_samp("indexedLabel")).alias("corr")).first()
-    n_rows = rows.count()
     n_train = train.count()
     acc = m["accuracy"]
     return spark.createDataFrame(
-        [(n_rows, n_train, m["n_test"], acc, None if acc is None else 1.0 - acc, m["corr"])],
+        [(n_train + m["n_test"], n_train, m["n_test"], acc, None if acc is None else 1.0 - acc, m["corr"])],
         "n_rows bigint, n_train bigint, n_test bigint, accuracy double, test_error double, corr double")
 
 
@@ -94,14 +112,18 @@ def tree_shape(spark: SparkSession, model) -> DataFrame:
                                  "depth int, num_nodes int, num_classes int, num_features int")
 
 
+def predicted_label(model: PipelineModel):
+    """The label text of the column ``prediction``; the model has one label per class."""
+    labels = model.stages[0].labelsArray[0]
+    return F.array(*[F.lit(label) for label in labels])[F.col("prediction").cast("int")]
+
+
 def minority_predictions(model, test: DataFrame, features=TREE_FEATURES, label=TREE_LABEL) -> DataFrame:
     """Held-out rows predicted as any class other than index 0, with the predicted rate code."""
-    labels = model.stages[0].labelsArray[0]
-    mapping = F.create_map(*[x for i, l in enumerate(labels) for x in (F.lit(float(i)), F.lit(l))])
     scored = model.transform(test).where(F.col("prediction") != 0.0)
     return scored.select(F.col("trip_distance").cast("double").alias("trip_distance"),
                          F.col("pickup_hour").cast("int").alias("pickup_hour"),
                          F.col("passenger_count").cast("int").alias("passenger_count"),
                          F.col(label).cast("int").alias("true_rate_code"),
-                         mapping[F.col("prediction")].cast("int").alias("predicted_rate_code"),
+                         predicted_label(model).cast("int").alias("predicted_rate_code"),
                          F.col("prediction").cast("int").alias("predicted_index"))

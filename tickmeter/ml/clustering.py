@@ -12,7 +12,7 @@ import math
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.ml.clustering import KMeans
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tickmeter.ml.features import assemble
@@ -20,10 +20,18 @@ from tickmeter.ml.features import assemble
 KMEANS_FEATURES = ["pickup_hour", "pickup_month", "trip_distance", "congestion_surcharge"]
 
 
+def feature_rows(rows: DataFrame, features=KMEANS_FEATURES) -> DataFrame:
+    """The features alone, as columns and packed as the vector ``features``."""
+    return assemble(rows.select(*features), list(features))
+
+
 def fit_kmeans(rows: DataFrame, k: int, seed: int = 1, max_iter: int = 20,
                features=KMEANS_FEATURES):
-    """Euclidean k-means (k-means|| initialisation) on the unscaled features."""
-    vec = assemble(rows, list(features), out="features").select("features")
+    """Euclidean k-means (k-means|| initialisation) on the unscaled features.
+
+    Rows from :func:`feature_rows` are taken as they are, so one cached table serves several fits.
+    """
+    vec = rows if "features" in rows.columns else feature_rows(rows, features)
     return KMeans(k=k, seed=seed, maxIter=max_iter, featuresCol="features",
                   distanceMeasure="euclidean").fit(vec)
 
@@ -64,7 +72,13 @@ def cost(rows: DataFrame, centers: list[list[float]], features=KMEANS_FEATURES)
 
 
 def silhouette(assigned: DataFrame, features=KMEANS_FEATURES, cluster: str = "cluster") -> float | None:
-    """Mean silhouette with squared Euclidean distance, in two passes over the rows.
+    """Mean silhouette with squared Euclidean distance; see :func:`quality`."""
+    return quality(assigned, features, cluster)[2]
+
+
+def quality(assigned: DataFrame, features=KMEANS_FEATURES,
+            cluster: str = "cluster") -> tuple[int, float, float | None]:
+    """Rows, cost and mean silhouette with squared Euclidean distance, in two passes over the rows.
 
     The mean squared distance from x to the rows of cluster C is
     ‖x‖² + mean_C‖y‖² − 2·x·mean_C(y), so one aggregation per cluster (size,
@@ -78,11 +92,12 @@ def silhouette(assigned: DataFrame, features=KMEANS_FEATURES, cluster: str = "cl
         term = F.col(f).cast("double") ** 2
         norm = term if norm is None else norm + term
     stats = (assigned.groupBy(cluster)
-             .agg(F.count(F.lit(1)).alias("n"), F.avg(norm).alias("msq"),
+             .agg(F.count(F.lit(1)).alias("n"), F.avg(norm).alias("msq"), F.sum("sq_distance").alias("cost"),
                   *[F.avg(F.col(f).cast("double")).alias(f"m_{j}") for j, f in enumerate(feats)])
              .collect())
+    rows, cost_sum = sum(r["n"] for r in stats), float(sum(r["cost"] for r in stats))
     if len(stats) < 2:
-        return None
+        return rows, cost_sum, None
     x_norm = norm
     dists = {}
     for r in stats:
@@ -102,7 +117,7 @@ def silhouette(assigned: DataFrame, features=KMEANS_FEATURES, cluster: str = "cl
     s = F.when(own_n <= 1, F.lit(0.0)).when((a == 0) & (b == 0), F.lit(0.0)).otherwise(
         (b - a) / F.greatest(a, b))
     value = assigned.select(F.avg(s).alias("s")).first()["s"]
-    return None if value is None else float(value)
+    return rows, cost_sum, None if value is None else float(value)
 
 
 def centre_table(spark: SparkSession, k: int, centers: list[list[float]], sizes: dict[int, int],
@@ -120,19 +135,28 @@ def cluster_sizes(assigned: DataFrame, cluster: str = "cluster") -> dict[int, in
 def profile(assigned: DataFrame, features=KMEANS_FEATURES, cluster: str = "cluster") -> DataFrame:
     """Per cluster and feature: size, mean, sample sd and gap from the feature's overall mean.
 
-    Features are unpivoted to long form and aggregated once per (cluster,
-    feature); the overall means are a one-row aggregate broadcast back.
+    One aggregation gives a row per cluster; the overall means follow from sizes and means.
     """
-    long = assigned.select(cluster, F.explode(F.array(*[
-        F.struct(F.lit(f).alias("feature"), F.col(f).cast("double").alias("value")) for f in features
-    ])).alias("fv")).select(cluster, "fv.feature", "fv.value")
-    per = long.groupBy(cluster, "feature").agg(F.count(F.lit(1)).alias("size"),
-                                               F.avg("value").alias("mean"),
-                                               F.stddev_samp("value").alias("stddev"))
-    overall = long.groupBy("feature").agg(F.avg("value").alias("_overall"))
-    return (per.join(F.broadcast(overall), "feature")
-            .select(cluster, "feature", "size", "mean", "stddev",
-                    (F.col("mean") - F.col("_overall")).alias("gap")))
+    value = {f: F.col(f).cast("double") for f in features}
+    per = assigned.groupBy(cluster).agg(F.count(F.lit(1)).alias("size"), *[
+        F.struct(F.avg(v).alias("mean"), F.stddev_samp(v).alias("stddev")).alias(f"_{f}") for f, v in value.items()])
+    long = per.select(cluster, "size", F.explode(F.array(*[
+        F.struct(F.lit(f).alias("feature"), F.col(f"_{f}.mean"), F.col(f"_{f}.stddev")) for f in features])).alias("f"))
+    every = Window.partitionBy("f.feature")  # one row per cluster
+    overall = F.sum(F.col("f.mean") * F.col("size")).over(every) / F.sum("size").over(every)
+    return long.select(cluster, "f.feature", "size", "f.mean", "f.stddev", (F.col("f.mean") - overall).alias("gap"))
+
+
+def cluster_securities(stats: DataFrame, k: int = 10, seed: int = 1, max_iter: int = 20) -> DataFrame:
+    """Securities grouped by the mean and deviation of their price change, with the group's centre."""
+    features = ["mean", "stddev"]
+    if stats.isEmpty():
+        centers = [[0.0, 0.0]]
+    else:
+        centers = centers_of(fit_kmeans(stats, k, seed=seed, max_iter=max_iter, features=features))
+    chosen = F.array(*[F.array(*[F.lit(x) for x in c]) for c in centers])[F.col("cluster")]
+    return assign(stats, centers, features).select(
+        "ticker", *features, "cluster", chosen[0].alias("centre_mean"), chosen[1].alias("centre_stddev"), "sq_distance")
 
 
 def elbow(spark: SparkSession, sample: DataFrame, ks=range(2, 20), seed: int = 1, max_iter: int = 20,

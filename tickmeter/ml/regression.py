@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from tickmeter.ml.features import assemble, finite_rows
 from tickmeter.operators.sampling import split_label
+from tickmeter.sources.tables import write_table
 
 FARE_FEATURES = ["trip_distance", "pickup_hour", "passenger_count", "tip_amount"]
 FARE_LABEL = "total_amount"
@@ -17,8 +18,8 @@ FARE_LABEL = "total_amount"
 
 def regression_rows(df: DataFrame, features=FARE_FEATURES, label=FARE_LABEL) -> DataFrame:
     """Rows with every feature and the label finite, packed as (features, label)."""
-    rows = finite_rows(df, list(features) + [label])
-    return assemble(rows, list(features)).withColumn("label", F.col(label).cast("double"))
+    rows = finite_rows(df, list(features) + [label]).select(*features, F.col(label).cast("double").alias("label"))
+    return assemble(rows, list(features))
 
 
 def _glr(reg: float, intercept: bool) -> GeneralizedLinearRegression:
@@ -66,8 +67,23 @@ def residuals(model, rows: DataFrame, features=FARE_FEATURES) -> DataFrame:
                          (F.col("label") - F.col("prediction")).alias("residual"))
 
 
-def tune(spark: SparkSession, rows: DataFrame, regs=(0.1, 0.01), intercepts=(False, True),
-         split_seed: int = 12345, tvs_seed: int = 12345, train_ratio: float = 0.8) -> DataFrame:
+def fit_tuned(labelled: DataFrame, regs=(0.1, 0.01), intercepts=(False, True), seed: int = 12345,
+              train_ratio: float = 0.8):
+    """Grid search on the rows whose ``split`` is 'train'; the winner is refitted on all of them.
+
+    Returns the fitted validation model and the grid as (penalty, intercept) pairs.
+    """
+    glr = _glr(0.0, True)
+    grid = (ParamGridBuilder().addGrid(glr.regParam, list(regs))
+            .addGrid(glr.fitIntercept, list(intercepts)).build())
+    evaluator = RegressionEvaluator(metricName="rmse", labelCol="label", predictionCol="prediction")
+    tvs = TrainValidationSplit(estimator=glr, estimatorParamMaps=grid, evaluator=evaluator,
+                               trainRatio=train_ratio, seed=seed)
+    fitted = tvs.fit(labelled.where(F.col("split") == "train"))
+    return fitted, [(float(point[glr.regParam]), bool(point[glr.fitIntercept])) for point in grid]
+
+
+def tune(spark: SparkSession, rows: DataFrame, split_seed: int = 12345) -> DataFrame:
     """Grid search on a seeded 90/10 split, refit of the winner on all training rows, hold-out score.
 
     One row per grid point: validation RMSE, whether it was chosen, and on
@@ -75,33 +91,34 @@ def tune(spark: SparkSession, rows: DataFrame, regs=(0.1, 0.01), intercepts=(Fal
     """
     labelled = split_label(rows, (0.9, 0.1), seed=split_seed).persist()
     try:
-        train = labelled.where(F.col("split") == "train")
-        test = labelled.where(F.col("split") == "test")
-        glr = _glr(0.0, True)
-        grid = (ParamGridBuilder().addGrid(glr.regParam, list(regs))
-                .addGrid(glr.fitIntercept, list(intercepts)).build())
-        evaluator = RegressionEvaluator(metricName="rmse", labelCol="label", predictionCol="prediction")
-        tvs = TrainValidationSplit(estimator=glr, estimatorParamMaps=grid, evaluator=evaluator,
-                                   trainRatio=train_ratio, seed=tvs_seed)
-        fitted = tvs.fit(train)
-        metrics = list(fitted.validationMetrics)
-        best = min(range(len(metrics)), key=lambda i: metrics[i])
-        scored = fitted.bestModel.transform(test)
+        fitted, grid = fit_tuned(labelled)
+        metrics = [float(m) for m in fitted.validationMetrics]
+        best = metrics.index(min(metrics))
         err = F.col("label") - F.col("prediction")
-        score = scored.agg(F.sqrt(F.avg(err * err)).alias("rmse"),
-                           F.try_divide(F.covar_samp("label", "prediction"),
-                                        F.stddev_samp("label") * F.stddev_samp("prediction")).alias("corr"),
-                           F.count(F.lit(1)).alias("n")).first()
-        rows_out = []
-        for i, pm in enumerate(grid):
-            reg = float(pm[glr.regParam])
-            icpt = bool(pm[glr.fitIntercept])
-            chosen = i == best
-            rows_out.append((reg, icpt, float(metrics[i]), chosen,
-                             float(score["rmse"]) if chosen and score["rmse"] is not None else None,
-                             float(score["corr"]) if chosen and score["corr"] is not None else None,
-                             int(score["n"])))
-        return spark.createDataFrame(rows_out, "reg_param double, fit_intercept boolean, validation_rmse double, "
-                                               "chosen boolean, test_rmse double, test_corr double, n_test bigint")
+        corr = F.try_divide(F.covar_samp("label", "prediction"), F.stddev_samp("label") * F.stddev_samp("prediction"))
+        score = (fitted.bestModel.transform(labelled.where(F.col("split") == "test"))
+                 .agg(F.sqrt(F.avg(err * err)).alias("rmse"), corr.alias("corr"), F.count(F.lit(1)).alias("n")).first())
+        report = [(reg, intercept, metrics[i], i == best, score["rmse"] if i == best else None,
+                   score["corr"] if i == best else None, score["n"]) for i, (reg, intercept) in enumerate(grid)]
+        return spark.createDataFrame(report, "reg_param double, fit_intercept boolean, validation_rmse double, "
+                                             "chosen boolean, test_rmse double, test_corr double, n_test bigint")
+    finally:
+        labelled.unpersist()
+
+
+def save_holdout_predictions(rows: DataFrame, output: str, split_seed: int = 12345) -> None:
+    """Tune as :func:`tune` does; save the winner to ``<output>/model`` and score the held-out rows.
+
+    ``<output>/predictions`` holds each held-out row's features, label and prediction, and the
+    winner's penalty and intercept setting.
+    """
+    labelled = split_label(rows, (0.9, 0.1), seed=split_seed).persist()
+    try:
+        model = fit_tuned(labelled)[0].bestModel
+        model.write().overwrite().save(f"{output}/model")
+        scored = model.transform(labelled.where(F.col("split") == "test"))
+        write_table(scored.select("trip_distance", F.col("pickup_hour").cast("int"), F.col("passenger_count").cast("int"),
+                                  "tip_amount", "label", "prediction", F.lit(model.getRegParam()).alias("reg_param"),
+                                  F.lit(model.getFitIntercept()).alias("fit_intercept")), f"{output}/predictions")
     finally:
         labelled.unpersist()

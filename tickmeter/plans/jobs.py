@@ -14,6 +14,7 @@ from __future__ import annotations
 
 import argparse
 import sys
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,14 +22,17 @@ from pyspark.sql import functions as F
 from tickmeter.ml import classification as C
 from tickmeter.ml import clustering as K
 from tickmeter.ml import regression as R
+from tickmeter.ml import scoring as S
 from tickmeter.operators import bars as B
 from tickmeter.operators import daylight as D
 from tickmeter.operators import fundamentals as FU
 from tickmeter.operators import listing as L
 from tickmeter.operators import stats
 from tickmeter.operators import trips as T
+from tickmeter.operators.rows import with_content_key
+from tickmeter.operators.versions import new_rows
 from tickmeter.plans.trips import CORRELATION_COLUMNS
-from tickmeter.sources import (read_legacy_trips, read_listing, read_price_files, read_sun_times,
+from tickmeter.sources import (read_if_any, read_legacy_trips, read_listing, read_price_files, read_sun_times,
                                read_trips, write_headerless_csv, write_table)
 
 
@@ -92,42 +96,61 @@ def trip_correlation_matrix(spark: SparkSession, trips: str, output: str) -> Non
 def fare_regression(spark: SparkSession, trips: str, output: str, reg: float = 0.3,
                     intercept: bool = True) -> None:
     """Trip files -> coefficients of the penalised fare regression (model saved beside them)."""
-    rows = R.regression_rows(T.with_pickup_hour(read_trips(spark, trips))).persist()
-    try:
-        model = R.fit_regression(rows, reg=float(reg), intercept=_bool(intercept))
-        model.write().overwrite().save(f"{output}/model")
-        write_table(R.coefficients(spark, model), f"{output}/coefficients")
-    finally:
-        rows.unpersist()
+    rows = R.regression_rows(T.with_pickup_hour(read_trips(spark, trips)))
+    model = R.fit_regression(rows, reg=float(reg), intercept=_bool(intercept))
+    model.write().overwrite().save(f"{output}/model")
+    write_table(R.coefficients(spark, model), f"{output}/coefficients")
+
+
+def fare_holdout_predictions(spark: SparkSession, trips: str, output: str) -> None:
+    """Trip files -> the tuned fare regression (saved) and its predictions for held-out trips."""
+    R.save_holdout_predictions(R.regression_rows(T.with_pickup_hour(read_trips(spark, trips))), output)
+
+
+def save_trip_models(spark: SparkSession, trips: str, output: str) -> None:
+    """Trip files -> fare regression and rate-code tree, saved for ``score_trips``."""
+    S.save_trip_models(read_trips(spark, trips), output)
+
+
+def score_trips(spark: SparkSession, trips: str, models: str, output: str) -> None:
+    """New trip files and the models of ``save_trip_models`` -> trips with predicted total and rate code."""
+    write_table(S.score_trips(read_trips(spark, trips), models), output)
 
 
 def rate_code_classifier(spark: SparkSession, trips: str, output: str, seed: int = 1) -> None:
     """Trip files -> rate-code tree (saved) and its hold-out report."""
-    rows = T.complete_timed_trips(read_trips(spark, trips))
-    model, train, test = C.fit_tree(rows, seed=int(seed))
-    model.write().overwrite().save(f"{output}/model")
-    write_table(C.classifier_report(spark, rows, model, train, test), f"{output}/report")
+    rows = C.tree_rows(T.complete_timed_trips(read_trips(spark, trips))).persist()
+    try:
+        model, train, test = C.fit_tree(rows, seed=int(seed))
+        model.write().overwrite().save(f"{output}/model")
+        write_table(C.classifier_report(spark, model, train, test), f"{output}/report")
+    finally:
+        rows.unpersist()
 
 
 def trip_kmeans(spark: SparkSession, trips: str, output: str, ks: str = "2,10", seed: int = 1) -> None:
-    """Trip files -> k-means centres and sizes for each k, and the k = last labelled rows."""
-    rows = T.complete_timed_trips(read_trips(spark, trips)).persist()
+    """Trip files -> k-means centres and sizes for each k, and the rows labelled by the last k.
+
+    Each labelled row carries a ``row_id`` that further reads of the same files give again.
+    """
+    complete = T.complete_timed_trips(read_trips(spark, trips))
+    rows = K.feature_rows(complete).persist()
     try:
         tables = []
-        centers = None
         for k in [int(x) for x in str(ks).split(",")]:
             centers = K.centers_of(K.fit_kmeans(rows, k, seed=int(seed)))
-            sizes = K.cluster_sizes(K.assign(rows, centers, distance=None))
-            tables.append(K.centre_table(spark, k, centers, sizes))
-        out = tables[0]
-        for t in tables[1:]:
-            out = out.unionByName(t)
-        write_table(out, f"{output}/centres")
-        write_table(K.assign(rows, centers, distance=None), f"{output}/assignments")
+            tables.append(K.centre_table(spark, k, centers, K.cluster_sizes(K.assign(rows, centers, distance=None))))
+        write_table(reduce(DataFrame.unionByName, tables), f"{output}/centres")
+        write_table(K.assign(with_content_key(complete), centers, distance=None), f"{output}/assignments")
     finally:
         rows.unpersist()
 
 
+def trip_history(spark: SparkSession, trips: str, legacy: str, output: str) -> None:
+    """Trip files of both layouts -> one trip table."""
+    write_table(T.trip_history(read_trips(spark, trips), read_legacy_trips(spark, legacy)), output)
+
+
 def fundamentals_features(spark: SparkSession, prices: str, financials: str, earnings: str, output: str,
                           as_of: str = "2021-03-05") -> None:
     """Price files and statement/earnings tables (Parquet) -> one feature row per security."""
@@ -160,7 +183,7 @@ JOBS = {f.__name__: f for f in [
     price_change_outliers, growth_day_outliers, price_ticker_summary, darkness_correlation,
     legacy_trip_features, trip_year_summary, trip_correlation_matrix, fare_regression,
     rate_code_classifier, trip_kmeans, fundamentals_features, price_drivers, export_delisted_symbols,
-    trips_ingest,
+    trips_ingest, fare_holdout_predictions, save_trip_models, score_trips, trip_history,
 ]}
 
 
@@ -191,12 +214,7 @@ def main(argv=None) -> None:
 
 def _merge_downloads(spark: SparkSession, download: DataFrame, history: str) -> DataFrame:
     """Append the unseen rows of a download to the history table at ``history``; return the history."""
-    from tickmeter.operators.versions import new_rows
-    try:
-        existing = spark.read.parquet(history)
-    except Exception:  # first load: no history yet
-        existing = spark.createDataFrame([], download.schema)
-    fresh = new_rows(existing, download).withColumn("_load", F.current_timestamp().cast("string"))
+    fresh = new_rows(read_if_any(spark, history, download.schema), download).withColumn("_load", F.current_timestamp().cast("string"))
     fresh.write.mode("append").partitionBy("_load").parquet(history)
     return spark.read.parquet(history).drop("_load")
 

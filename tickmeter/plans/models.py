@@ -3,16 +3,22 @@
 from __future__ import annotations
 
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tickmeter.functions import parse_timestamp
 from tickmeter.ml import classification as C
 from tickmeter.ml import clustering as K
 from tickmeter.ml import regression as R
+from tickmeter.ml import scoring as S
 from tickmeter.operators import trips as T
+from tickmeter.operators.bars import change_stats, clean_bars
 from tickmeter.operators.sampling import sample_rows
-from tickmeter.sources import load_table
+from tickmeter.session import run_folder, stored
+from tickmeter.sources import load_table, write_table
 
 FIXED_CENTERS = [[7.0, 3.0, 1.2, 2.5], [18.0, 9.0, 2.5, 2.5], [13.0, 6.0, 12.0, 0.0]]
 KMEANS_KS = (2, 10)
@@ -31,20 +37,12 @@ def _fare_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def fare_regression(spark: SparkSession, data_dir: str) -> DataFrame:
     """Coefficients and intercept of the ridge-penalised Gaussian fare regression (reg 0.3)."""
-    rows = _fare_rows(spark, data_dir).persist()
-    try:
-        return R.coefficients(spark, R.fit_regression(rows, reg=0.3, intercept=True))
-    finally:
-        rows.unpersist()
+    return R.coefficients(spark, R.fit_regression(_fare_rows(spark, data_dir), reg=0.3, intercept=True))
 
 
 def fare_regression_inference(spark: SparkSession, data_dir: str) -> DataFrame:
     """Standard errors, t and p values per term, and the fit statistics."""
-    rows = _fare_rows(spark, data_dir).persist()
-    try:
-        return R.inference(spark, R.fit_regression(rows, reg=0.3, intercept=True))
-    finally:
-        rows.unpersist()
+    return R.inference(spark, R.fit_regression(_fare_rows(spark, data_dir), reg=0.3, intercept=True))
 
 
 def fare_regression_residuals(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -59,6 +57,25 @@ def fare_regression_tuning(spark: SparkSession, data_dir: str) -> DataFrame:
     return R.tune(spark, _fare_rows(spark, data_dir))
 
 
+def fare_holdout_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Held-out trips with the tuned regression's prediction beside the true total."""
+    output = run_folder(spark, "fare_holdout")
+    R.save_holdout_predictions(_fare_rows(spark, data_dir), output)
+    return spark.read.parquet(f"{output}/predictions")
+
+
+def new_trip_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Trips outside January 2019 scored by models that were fitted on that month and saved."""
+    trips = _trips(spark, data_dir)
+    month = F.coalesce(F.date_format(parse_timestamp(T.PICKUP), "yyyy-MM"), F.lit(""))
+    output = run_folder(spark, "new_trip_scores")
+    S.save_trip_models(trips.where(month == "2019-01"), f"{output}/models")
+    scored = S.score_trips(trips.where(month != "2019-01"), f"{output}/models")
+    write_table(scored.select("tpep_pickup_datetime", "trip_distance", "passenger_count", "tip_amount", "total_amount",
+                              "RateCodeID", "predicted_total", "predicted_rate_code"), f"{output}/scores")
+    return spark.read.parquet(f"{output}/scores")
+
+
 # ---------------------------------------------------------------------------
 # Rate-code tree
 
@@ -69,6 +86,16 @@ def _tree_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     return T.complete_timed_trips(_trips(spark, data_dir))
 
 
+@contextmanager
+def _cached(rows: DataFrame):
+    """Keep rows in memory while models are fitted."""
+    rows.persist()
+    try:
+        yield rows
+    finally:
+        rows.unpersist()
+
+
 def label_index(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rate codes with their class index, most frequent first."""
     rows = T.complete_rows(_trips(spark, data_dir))
@@ -82,26 +109,25 @@ def feature_category_index(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _fitted_tree(spark: SparkSession, data_dir: str):
-    rows = _tree_rows(spark, data_dir)
-    model, train, test = C.fit_tree(rows, seed=TREE_SEED)
-    return rows, model, train, test
+    with _cached(C.tree_rows(_tree_rows(spark, data_dir))) as rows:
+        return C.fit_tree(rows, seed=TREE_SEED)
 
 
 def rate_code_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
     """Depth-five tree on 70% of complete trips; hold-out accuracy, error and correlation."""
-    rows, model, train, test = _fitted_tree(spark, data_dir)
-    return C.classifier_report(spark, rows, model, train, test)
+    with _cached(C.tree_rows(_tree_rows(spark, data_dir))) as rows:
+        return C.classifier_report(spark, *C.fit_tree(rows, seed=TREE_SEED))
 
 
 def rate_code_tree_shape(spark: SparkSession, data_dir: str) -> DataFrame:
     """Depth, node count, class count and feature count of the rate-code tree."""
-    _, model, _, _ = _fitted_tree(spark, data_dir)
+    model, _, _ = _fitted_tree(spark, data_dir)
     return C.tree_shape(spark, model)
 
 
 def rate_code_minority_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Held-out trips predicted as any rate code other than the commonest."""
-    _, model, _, test = _fitted_tree(spark, data_dir)
+    model, _, test = _fitted_tree(spark, data_dir)
     return C.minority_predictions(model, test)
 
 
@@ -121,16 +147,10 @@ def _fits(rows: DataFrame, ks=KMEANS_KS):
 
 def trip_kmeans(spark: SparkSession, data_dir: str) -> DataFrame:
     """Centres and sizes of k-means with k = 2 and k = 10 on complete trips."""
-    rows = _cluster_rows(spark, data_dir).persist()
-    try:
-        out = None
-        for k, centers in _fits(rows).items():
-            sizes = K.cluster_sizes(K.assign(rows, centers, distance=None))
-            table = K.centre_table(spark, k, centers, sizes)
-            out = table if out is None else out.unionByName(table)
-        return out
-    finally:
-        rows.unpersist()
+    with _cached(K.feature_rows(_cluster_rows(spark, data_dir))) as rows:
+        return reduce(DataFrame.unionByName, [
+            K.centre_table(spark, k, centers, K.cluster_sizes(K.assign(rows, centers, distance=None)))
+            for k, centers in _fits(rows).items()])
 
 
 def trip_cluster_assignments(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -144,16 +164,9 @@ def trip_cluster_assignments(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def trip_cluster_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Silhouette and cost of the k = 2 and k = 10 clusterings."""
-    rows = _cluster_rows(spark, data_dir).persist()
-    try:
-        out = []
-        for k, centers in _fits(rows).items():
-            assigned = K.assign(rows, centers)
-            c = assigned.agg(F.count(F.lit(1)).alias("n"), F.sum("sq_distance").alias("cost")).first()
-            out.append((k, int(c["n"]), float(c["cost"] or 0.0), K.silhouette(assigned)))
-        return spark.createDataFrame(out, "k int, n bigint, cost double, silhouette double")
-    finally:
-        rows.unpersist()
+    with _cached(K.feature_rows(_cluster_rows(spark, data_dir))) as rows:
+        quality = [(k, *K.quality(K.assign(rows, centers))) for k, centers in _fits(rows).items()]
+    return spark.createDataFrame(quality, "k int, n bigint, cost double, silhouette double")
 
 
 def trip_cluster_profile(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -163,6 +176,12 @@ def trip_cluster_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     return K.profile(K.assign(rows, centers, distance=None))
 
 
+def security_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Securities in ten groups by the mean and deviation of their fourteen-row price change."""
+    stats = stored(change_stats(clean_bars(load_table(spark, data_dir, "price_bars"))), "change_stats")
+    return stored(K.cluster_securities(stats), "security_clusters")
+
+
 def kmeans_elbow(spark: SparkSession, data_dir: str) -> DataFrame:
     """K-means cost for k = 2..19 on the nested Bernoulli sample of complete trips."""
     rows = _cluster_rows(spark, data_dir)
@@ -185,8 +204,8 @@ def cost_at_centres(spark: SparkSession, data_dir: str) -> DataFrame:
 def silhouette_of_assignment(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean silhouette (squared Euclidean) of the fixed-centre assignment."""
     assigned = K.assign(_cluster_rows(spark, data_dir), FIXED_CENTERS)
-    n = assigned.count()
-    return spark.createDataFrame([(n, K.silhouette(assigned))], "n bigint, silhouette double")
+    n, _, silhouette = K.quality(assigned)
+    return spark.createDataFrame([(n, silhouette)], "n bigint, silhouette double")
 
 
 # ---------------------------------------------------------------------------
