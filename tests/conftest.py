@@ -13,7 +13,8 @@ import duckdb
 import pytest
 from pyspark.sql import SparkSession
 
-TABLES = ["trips", "legacy_trips", "price_bars", "listing", "financials", "earnings", "sun_times"]
+TABLES = ["trips", "legacy_trips", "price_bars", "listing", "financials", "earnings", "sun_times", "zone_lookup",
+          "exchange_calendar"]
 
 
 def data_root() -> str:

@@ -8,6 +8,7 @@ from tests.compare import assert_same_rows
 from tickmeter.plans import daylight as DL
 from tickmeter.plans import fundamentals as FU
 from tickmeter.plans import listing as LI
+from tickmeter.plans import prices as PR
 
 CASES = [
     (DL.sun_times_load, DL.SUN_TIMES_LOAD_SQL),
@@ -23,6 +24,9 @@ CASES = [
     (FU.earnings_latest, FU.EARNINGS_LATEST_SQL),
     (FU.average_growth, FU.AVERAGE_GROWTH_SQL),
     (FU.fundamentals_features, FU.FUNDAMENTALS_FEATURES_SQL),
+    (FU.financial_restatements, FU.FINANCIAL_RESTATEMENTS_SQL),
+    (FU.earnings_price_reaction, FU.EARNINGS_PRICE_REACTION_SQL),
+    (PR.price_gap_days, PR.PRICE_GAP_DAYS_SQL),
 ]
 
 
@@ -72,3 +76,65 @@ def test_statement_merge_is_idempotent_and_later_wins(spark, small_dir, scratch)
                   & (F.col("statement") == key.statement) & (F.col("period") == key.period)
                   & (F.col("fiscal_date") == F.to_date(F.lit(key.fiscalDateEnding)))).first())
     assert got.value == 12345.0
+
+
+def test_price_drivers_match_least_squares(spark):
+    """Made-up features: coefficients by NumPy; too few rows or collinear features give nothing."""
+    import numpy as np
+    from tickmeter.operators.fundamentals import price_drivers
+    rng = np.random.default_rng(5)
+    x = rng.normal(size=(40, 3)) * [1.0, 20.0, 0.1]
+    y = x @ [3.0, -0.5, 7.0] + 2 + rng.normal(size=40)
+    rows = spark.createDataFrame([(*map(float, r), float(v)) for r, v in zip(x, y)] + [(None, 1.0, 1.0, 1.0)],
+                                 "a double, b double, c double, last_close double")
+    want = np.linalg.lstsq(np.c_[x, np.ones(40)], y, rcond=None)[0]
+    got = {r.feature: r for r in price_drivers(spark, rows, feature_cols=["a", "b", "c"]).collect()}
+    impact = {f: want[i] * x[:, i].std() / y.std() for i, f in enumerate("abc")}
+    for i, f in enumerate("abc"):
+        assert got[f].coefficient == pytest.approx(want[i]) and got[f].std_coefficient == pytest.approx(impact[f])
+        assert got[f].n_rows == 40
+    assert sorted(got, key=lambda f: got[f]["rank"]) == sorted(impact, key=lambda f: -abs(impact[f]))
+    assert price_drivers(spark, rows.limit(11), feature_cols=["a", "b", "c"]).count() == 0
+    twin = rows.withColumn("c", rows.a * 2)
+    assert price_drivers(spark, twin, feature_cols=["a", "b", "c"]).count() == 0
+
+
+def test_one_feature_row_per_symbol(spark):
+    """Made-up files ABC and ABC.csv are one security; a value in two statements counts."""
+    import datetime
+    from tickmeter.operators.fundamentals import fundamentals_features
+    bars = spark.createDataFrame([(f"file:/d/{name}", f"2021-01-0{day}", 1.0, 1.0, 1.0, close, 5)
+                                  for name, day, close in (("ABC", 4, 2.0), ("ABC.csv", 4, 2.0), ("ABC.csv", 5, 3.0))],
+                                 "source_file string, timestamp string, open double, high double, low double, "
+                                 "close double, volume bigint")
+    at = datetime.datetime(2021, 1, 1)
+    money = spark.createDataFrame([("ABC", s, "quarterly", "2020-12-31", "USD", "netIncome", "70", at)
+                                   for s in ("income_statement", "cash_flow")],
+                                  "symbol string, statement string, period string, fiscalDateEnding string, "
+                                  "reportedCurrency string, item string, value string, retrieved_at timestamp")
+    earnings = spark.createDataFrame([], "symbol string, period string, fiscalDateEnding string, reportedEPS double, "
+                                         "retrieved_at timestamp")
+    row, = fundamentals_features(bars, money, earnings, "2021-03-05").collect()
+    assert (row.symbol, row.last_close, row.net_income, row.growth_daily) == ("ABC", 3.0, 70.0, 0.5)
+
+
+def test_a_later_issuer_of_a_symbol_can_be_delisted(spark):
+    """Made-up bars: the price jumps as the second issuer of a symbol leaves the exchange."""
+    import datetime
+    from tickmeter.operators.review import outlier_context
+    start = datetime.date(2020, 1, 1)
+    bars = spark.createDataFrame([("Q", start + datetime.timedelta(i), 100.0 if i == 30 else 1.0 + i % 2 / 10)
+                                  for i in range(31)], "ticker string, date date, open double")
+    gone = spark.createDataFrame([("Q", "Delisted", "2005-01-01"), ("Q", "Delisted", "2020-01-30")],
+                                 "symbol string, status string, delistingDate string")
+    reports = spark.createDataFrame([], "symbol string, reportedDate string")
+    found = outlier_context(bars, reports, gone, rows=1).collect()
+    assert [(r.context, r.delisting_date) for r in found] == [("event", datetime.date(2020, 1, 30))]
+
+
+def test_earnings_merge_is_idempotent(spark, small_dir, scratch):
+    from tickmeter.plans import jobs
+    for run in ("one", "two"):
+        jobs.merge_earnings(spark, f"{small_dir}/earnings.parquet", f"{scratch}/history", f"{scratch}/{run}")
+        got, want = spark.read.parquet(f"{scratch}/{run}"), FU.earnings_latest(spark, small_dir)
+        assert got.count() == want.count() and got.exceptAll(want).count() == 0

@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+import datetime
 import math
 
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
@@ -25,6 +27,9 @@ CASES = [
     (P.trip_pair_correlation, P.TRIP_PAIR_CORRELATION_SQL),
     (P.trip_correlation_matrix, P.TRIP_CORRELATION_MATRIX_SQL),
     (P.trip_spearman_matrix, P.TRIP_SPEARMAN_MATRIX_SQL),
+    (P.trip_zone_pair_flows, P.TRIP_ZONE_PAIR_FLOWS_SQL),
+    (P.trip_history, P.TRIP_HISTORY_SQL),
+    (P.legacy_shift_gaps, P.LEGACY_SHIFT_GAPS_SQL),
 ]
 
 
@@ -99,14 +104,41 @@ def test_pearson_null_handling(spark):
     assert pearson(const, "a", "b").first().corr is None
 
 
-def test_spearman_paths_agree(spark, sf_dir):
-    from tickmeter.operators import stats
+def test_spearman_with_ties_and_a_constant(spark):
+    from tickmeter.operators.stats import spearman_matrix
+    a, b = [5.0, 1.0, 1.0, 2.0, 9.0, 2.0, 2.0, -3.0], [1.0, 1.0, 4.0, 4.0, 8.0, 0.5, 7.0, 2.0]
+    df = spark.createDataFrame([(x, y, 1.0) for x, y in zip(a, b)] + [(None, 1.0, 1.0)], "a double, b double, c double")
+    ranks = pd.DataFrame({"a": a, "b": b}).rank().corr()
+    for buckets in (2, 3, 100):
+        got = {(r.x, r.y): r.corr for r in spearman_matrix(df, ["a", "b", "c"], buckets).collect()}
+        assert got["a", "b"] == pytest.approx(ranks.loc["a", "b"])
+        assert got["a", "a"] == 1.0 and got["c", "c"] is None and got["a", "c"] is None
+
+
+def test_times_do_not_depend_on_the_session_zone(spark):
     from tickmeter.operators import trips as T
-    hours = T.with_pickup_hour(P._trips(spark, sf_dir))
-    fast = {(r.x, r.y): r for r in stats.spearman_matrix(spark, hours, P.CORRELATION_COLUMNS).collect()}
-    slow = {(r.x, r.y): r for r in stats.spearman_matrix(spark, hours, P.CORRELATION_COLUMNS,
-                                                         broadcast_limit=1).collect()}
-    assert fast.keys() == slow.keys()
-    for key in fast:
-        assert fast[key].n == slow[key].n
-        assert fast[key].corr == pytest.approx(slow[key].corr, rel=1e-9, abs=1e-12)
+    # made-up rides around the hour that New York skips
+    rides = [("2019-03-10 01:50:00", "2019-03-10 03:10:00"), ("2019-03-10 02:30:00", "2019-03-10 02:45:00"),
+             ("2019-02-30 02:30:00", "2019-03-10 02:45:00"), ("2019-3-1 2:30:00", None)]
+    df = spark.createDataFrame([(1, 2, 3.0, 1, *r) for r in rides], "PULocationID int, DOLocationID int, total_amount double, "
+                               f"passenger_count int, {T.PICKUP} string, {T.DROPOFF} string")
+
+    def results():
+        return [sorted(map(str, t.collect())) for t in (T.with_pickup_parts(df), T.zone_hour_demand(df), T.zone_pair_flows(df))]
+
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    plain = results()
+    try:
+        spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+        assert results() == plain
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)
+    flows = {r.month: r.mean_minutes for r in T.zone_pair_flows(df).collect()}
+    assert flows == {None: None, datetime.date(2019, 3, 1): 47.5}
+
+
+def test_earliest_sorts_only_the_hours_it_needs(spark, sf_dir):
+    from tickmeter.operators import trips as T
+    trips = P._trips(spark, sf_dir)
+    whole = [r.rn for r in T.earliest(trips.limit(50), n=100).collect()]
+    assert sorted(whole) == list(range(1, 51))

@@ -8,7 +8,6 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-TRIP_TIME_FORMAT = "yyyy-MM-dd HH:mm:ss"
 DATE_FORMAT = "yyyy-MM-dd"
 
 
@@ -16,9 +15,29 @@ def _col(c) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
-def parse_timestamp(text, fmt: str = TRIP_TIME_FORMAT) -> Column:
-    """Wall-clock text to a zone-less timestamp; NULL when it does not parse."""
-    return F.try_to_timestamp(_col(text), F.lit(fmt)).cast("timestamp_ntz")
+_TIME_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}\z"
+
+
+def parse_timestamp(text) -> Column:
+    """Wall-clock text (yyyy-MM-dd HH:mm:ss) to a zone-less timestamp; NULL when it does not parse.
+
+    The session's time zone plays no part, so an hour that a zone skips in spring stays as written.
+    """
+    t = _col(text)
+    return F.when(t.rlike(_TIME_PATTERN), t.try_cast("timestamp_ntz"))
+
+
+def wall_seconds(time) -> Column:
+    """Seconds on the clock since 1970-01-01 00:00:00 of a zone-less timestamp."""
+    t = _col(time)
+    return (F.unix_date(t.cast("date")).cast("bigint") * 86400 + F.hour(t) * 3600 + F.minute(t) * 60
+            + F.second(t))
+
+
+def hour_start(time) -> Column:
+    """The full hour that a zone-less timestamp falls in."""
+    t = _col(time)
+    return t - F.make_dt_interval(F.lit(0), F.lit(0), F.minute(t), F.second(t).cast("decimal(18,6)"))
 
 
 def parse_date(text, fmt: str = DATE_FORMAT) -> Column:

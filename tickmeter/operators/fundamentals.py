@@ -42,14 +42,17 @@ def latest_earnings(earnings: DataFrame) -> DataFrame:
 HORIZONS = ["daily", "weekly", "monthly", "3_month", "6_month"]
 
 
-def closing_bars(raw: DataFrame, as_of: str) -> DataFrame:
+def closing_bars(raw: DataFrame, as_of: str, by_symbol: bool = False) -> DataFrame:
     """(ticker, date, close) for days up to ``as_of`` with a finite close.
 
     Exact repeats count once; a day whose rows differ in any value is dropped.
+    With ``by_symbol``, ``ABC`` and ``ABC.csv`` form one history, named ``ABC``.
     """
     tagged = tag_bars(raw).where(F.col("date").isNotNull()
                                  & (F.col("date") <= F.lit(as_of).cast("date"))
                                  & finite("close"))
+    if by_symbol:
+        tagged = tagged.withColumn("ticker", symbol_from_ticker("ticker"))
     kept = resolve_repeats(tagged, values=("open", "high", "low", "close", "volume"))
     return kept.where(F.col("ticker").isNotNull()).select("ticker", "date", "close")
 
@@ -120,7 +123,7 @@ def statement_features(financials: DataFrame, as_of: str) -> DataFrame:
     rows = rows.withColumn("fiscal_date", parse_date(F.col("fiscalDateEnding")))
     rows = rows.where(F.col("fiscal_date") <= F.lit(as_of).cast("date"))
     latest = _latest_by(rows, ["symbol", "item"], ["fiscal_date", "retrieved_at"], "value",
-                        ["value", "reportedCurrency", "statement"])
+                        ["value"])
     latest = latest.withColumn("num", parse_decimal_text(F.col("value")))
     return (latest.groupBy("symbol").pivot("item", list(STATEMENT_ITEMS)).agg(F.first("num"))
             .withColumnsRenamed(STATEMENT_ITEMS))
@@ -144,12 +147,12 @@ def fundamentals_features(raw_bars: DataFrame, financials: DataFrame, earnings:
     horizon), so the joins are between tables that grow with the number of
     securities, not with rows.
     """
-    closes = closing_bars(raw_bars, as_of)
+    closes = closing_bars(raw_bars, as_of, by_symbol=True)
     last = closes.groupBy("ticker").agg(F.max_by("close", "date").alias("last_close"))
     growth = (average_growth(closes).groupBy("ticker").pivot("horizon", HORIZONS)
               .agg(F.first("avg_growth"))
               .withColumnsRenamed({h: f"growth_{h}" for h in HORIZONS}))
-    base = last.join(growth, "ticker", "left").withColumn("symbol", symbol_from_ticker(F.col("ticker")))
+    base = last.join(growth, "ticker", "left").withColumnRenamed("ticker", "symbol")
     out = (base.join(statement_features(financials, as_of), "symbol", "left")
            .join(eps_feature(earnings, as_of), "symbol", "left"))
     return out.select("symbol", "last_close", *FEATURES)

@@ -18,7 +18,8 @@ def outlier_context(bars: DataFrame, earnings: DataFrame, listing: DataFrame, ro
     * ``prior_change`` – open[t] − open[t − rows], the move that came before;
     * ``earnings_date`` – the first earnings report dated from ``lead_days``
       before t up to the end of the change window (``n_reports`` counts them);
-    * ``delisting_date`` – a delisting of the symbol inside that window.
+    * ``delisting_date`` – the first delisting of the symbol inside that window; a symbol can
+      have several, as issuers reuse symbols.
 
     ``context`` is 'event' when a report or delisting falls in the window,
     'correction' when the change reverses a prior move at least half its size,
@@ -48,11 +49,9 @@ def outlier_context(bars: DataFrame, earnings: DataFrame, listing: DataFrame, ro
     delistings = (listing.where(F.lower(F.trim(F.col("status"))) == "delisted")
                   .select("symbol", parse_date(F.col("delistingDate")).alias("delisting_date"))
                   .where(F.col("delisting_date").isNotNull())
-                  .groupBy("symbol").agg(F.min("delisting_date").alias("delisting_date")))
-    out = agg.join(delistings, "symbol", "left").withColumn(
-        "delisting_date", F.when(F.col("delisting_date").between(starts, F.coalesce(F.col("window_end"),
-                                                                                    F.col("delisting_date"))),
-                                 F.col("delisting_date")))
+                  .groupBy("symbol").agg(F.collect_set("delisting_date").alias("delistings")))
+    inside = F.filter("delistings", lambda day: day.between(starts, F.coalesce(F.col("window_end"), day)))
+    out = agg.join(delistings, "symbol", "left").withColumn("delisting_date", F.array_min(inside))
     reverses = (F.col("prior_change").isNotNull() & (F.signum("prior_change") == -F.signum("change"))
                 & (F.abs("prior_change") >= F.abs("change") / 2))
     context = (F.when(F.col("earnings_date").isNotNull() | F.col("delisting_date").isNotNull(), F.lit("event"))

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from itertools import combinations
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickmeter.functions import finite
@@ -64,52 +64,36 @@ def _all_finite(cols: list[str]) -> Column:
     return cond
 
 
-def _average_ranks(kept: DataFrame, col: str) -> DataFrame:
+def _average_ranks(kept: DataFrame, col: str, cuts: list[float]) -> DataFrame:
     """(value, rank) for each distinct value: ties share the average of their row ranks.
 
-    Works on the distinct values only (one row per value with its count), so
-    the ordered window runs over a table bounded by the column's cardinality.
+    ``cuts``, quantiles of the column, part its values into ranges.  Each range is numbered on its own and
+    shifted by the rows in the ranges below, so no task sees all distinct values.
     """
     counts = kept.groupBy(col).agg(F.count(F.lit(1)).alias("_cnt"))
-    upto = F.sum("_cnt").over(Window.orderBy(col).rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    return counts.select(col, (upto - F.col("_cnt") + (F.col("_cnt") + 1) / 2.0).alias(f"_r_{col}"))
+    splits = F.array(*[F.lit(c) for c in sorted(set(cuts))]).cast("array<double>")
+    counts = counts.withColumn("_range", F.size(F.filter(splits, lambda c: c < F.col(col))))
+    ranges = counts.groupBy("_range").agg(F.sum("_cnt").alias("_rows"))
+    below = F.sum("_rows").over(Window.orderBy("_range")) - F.col("_rows")
+    upto = F.sum("_cnt").over(Window.partitionBy("_range").orderBy(col))
+    offsets = ranges.select("_range", below.alias("_below"))
+    return (counts.withColumn("_upto", upto).join(F.broadcast(offsets), "_range")
+            .select(col, (F.col("_below") + F.col("_upto") - (F.col("_cnt") - 1) / 2.0).alias(f"_r_{col}")))
 
 
-def spearman_matrix(spark: SparkSession, df: DataFrame, cols: list[str],
-                    broadcast_limit: int = 2_000_000) -> DataFrame:
+def spearman_matrix(df: DataFrame, cols: list[str], buckets: int = 100) -> DataFrame:
     """All ordered pairs (x, y, n, corr) of Spearman rank correlation (Pearson on average ranks).
 
-    One pass estimates each column's number of distinct values.  When every
-    column stays within ``broadcast_limit``, each column's value -> average
-    rank table is built from its distinct values and broadcast back to the
-    rows, and the rank correlations come from the one-pass Pearson matrix.
-    Otherwise Spark ML's distributed Spearman implementation (a cluster-wide
-    sort per column) is used.  A constant column gives NULL.
+    Each column's table of distinct values and ranks joins back to the rows; Spark picks the join
+    by the table's size.  A constant column gives NULL.  ``buckets`` sets how many ranges share
+    the ranking of a column.
     """
     kept = df.select(*[F.col(c).cast("double").alias(c) for c in cols]).where(_all_finite(cols))
-    sizes = kept.agg(*[F.approx_count_distinct(c).alias(c) for c in cols]).first()
-    if max(sizes[c] or 0 for c in cols) * 1.1 > broadcast_limit:
-        return _spearman_ml(spark, kept, cols)
     ranked = kept
-    for c in cols:
-        ranked = ranked.join(F.broadcast(_average_ranks(kept, c)), c, "inner")
-    ranks = ranked.select(*[F.col(f"_r_{c}").alias(c) for c in cols])
-    return pearson_matrix(ranks, cols)
-
-
-def _spearman_ml(spark: SparkSession, kept: DataFrame, cols: list[str]) -> DataFrame:
-    from pyspark.ml.feature import VectorAssembler
-    from pyspark.ml.stat import Correlation
-
-    vec = VectorAssembler(inputCols=cols, outputCol="_features").transform(kept).select("_features")
-    n = kept.count()
-    matrix = Correlation.corr(vec, "_features", "spearman").head()[0].toArray() if n >= 2 else None
-    rows = []
-    for i, a in enumerate(cols):
-        for j, b in enumerate(cols):
-            v = None if matrix is None else float(matrix[i][j])
-            rows.append((a, b, n, None if v is None or v != v else v))
-    return spark.createDataFrame(rows, "x string, y string, n bigint, corr double")
+    cuts = kept.approxQuantile(cols, [i / buckets for i in range(1, buckets)], 0.5 / buckets)
+    for c, own in zip(cols, cuts):
+        ranked = ranked.join(_average_ranks(kept, c, own), c)
+    return pearson_matrix(ranked.select(*[F.col(f"_r_{c}").alias(c) for c in cols]), cols)
 
 
 def column_summary(df: DataFrame, cols: list[str], accuracy: int = 10000, exact: bool = False) -> DataFrame:

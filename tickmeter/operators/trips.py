@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, FloatType
 
-from tickmeter.functions import (day_night, parse_money, parse_timestamp, weekend_flag)
+from tickmeter.functions import day_night, hour_start, parse_money, parse_timestamp, wall_seconds, weekend_flag
 from tickmeter.schemas import TRIP_COLUMNS
 
 PICKUP = "tpep_pickup_datetime"
@@ -104,7 +104,7 @@ def quality_report(trips: DataFrame, year: int = 2019) -> DataFrame:
     grouped = trips.groupBy(*trips.columns).agg(F.count(F.lit(1)).alias("_copies"))
     pu = parse_timestamp(F.col(PICKUP))
     do = parse_timestamp(F.col(DROPOFF))
-    seconds = F.unix_timestamp(do.cast("timestamp")) - F.unix_timestamp(pu.cast("timestamp"))
+    seconds = wall_seconds(do) - wall_seconds(pu)
     checks = {
         "pickup_unparseable": pu.isNull(),
         "pickup_outside_year": pu.isNotNull() & (F.year(pu) != year),
@@ -153,8 +153,7 @@ def hourly_profile(trips: DataFrame) -> DataFrame:
 
 def zone_hour_demand(trips: DataFrame, zone: str = "PULocationID") -> DataFrame:
     """Per pickup zone and clock hour: rides, revenue and passengers (0 when all NULL)."""
-    hour_start = F.date_trunc("hour", parse_timestamp(F.col(PICKUP))).cast("timestamp_ntz")
-    return (trips.withColumn("hour_start", hour_start).where(F.col("hour_start").isNotNull())
+    return (trips.withColumn("hour_start", hour_start(parse_timestamp(F.col(PICKUP)))).where(F.col("hour_start").isNotNull())
             .groupBy(zone, "hour_start").agg(
                 F.count(F.lit(1)).alias("n_trips"), F.sum("total_amount").alias("revenue"),
                 F.coalesce(F.sum("passenger_count"), F.lit(0)).cast("bigint").alias("passengers")))
@@ -174,12 +173,43 @@ def rate_code_mix(trips: DataFrame, zone: str = "PULocationID", code: str = "Rat
 def earliest(trips: DataFrame, n: int = 10000, columns=None) -> DataFrame:
     """The first ``n`` trips by parsed pickup time (unparseable last), then every column.
 
-    ``orderBy(...).limit(n)`` runs as a per-partition top-n and a merge of
-    those, never a full sort; ``rn`` numbers the kept rows from 1.
+    Rides are first counted per pickup hour, a table as long as the calendar.  Only rides up to
+    the hour that completes the first ``n`` are sorted; ``rn`` numbers the kept rows from 1.
     """
-    keys = [parse_timestamp(F.col(PICKUP)).asc_nulls_last()]
-    keys += [F.col(c).asc_nulls_last() for c in trips.columns]
-    top = trips.orderBy(*keys).limit(n)
-    rn = F.row_number().over(Window.orderBy(*keys))
-    cols = columns or trips.columns
-    return top.select(rn.alias("rn"), *cols)
+    timed = trips.withColumn("_pickup", parse_timestamp(F.col(PICKUP)))
+    hours = timed.groupBy(hour_start("_pickup").alias("hour")).agg(F.count(F.lit(1)).alias("rides"))
+    upto = F.sum("rides").over(Window.orderBy("hour").rowsBetween(Window.unboundedPreceding, 0))
+    last = (hours.where(F.col("hour").isNotNull()).withColumn("upto", upto)
+            .where(F.col("upto") >= n).agg(F.min("hour").alias("hour")).first()["hour"])
+    if last is not None:
+        timed = timed.where(hour_start("_pickup") <= F.lit(last).cast("timestamp_ntz"))
+    keys = [F.col(c).asc_nulls_last() for c in ["_pickup", *trips.columns]]
+    top = timed.orderBy(*keys).limit(n)
+    return top.select(F.row_number().over(Window.orderBy(*keys)).alias("rn"), *(columns or trips.columns))
+
+
+def zone_pair_flows(trips: DataFrame) -> DataFrame:
+    """Per pickup zone, drop-off zone and pickup month: rides, revenue and mean minutes.
+
+    Unparseable pickups form groups without a month.  The mean leaves out rides
+    whose drop-off is missing or precedes the pickup.
+    """
+    pickup, dropoff = parse_timestamp(F.col(PICKUP)), parse_timestamp(F.col(DROPOFF))
+    minutes = F.when(dropoff >= pickup, (wall_seconds(dropoff) - wall_seconds(pickup)) / 60)
+    return (trips.groupBy("PULocationID", "DOLocationID", F.trunc(pickup.cast("date"), "month").alias("month"))
+            .agg(F.count(F.lit(1)).alias("n_trips"), F.sum("total_amount").alias("revenue"),
+                 F.avg(minutes).alias("mean_minutes")))
+
+
+def trip_history(trips: DataFrame, legacy: DataFrame) -> DataFrame:
+    """Both file layouts as one table; every input row gives one row."""
+    def shared(df, layout, pickup, dropoff, pickup_zone, dropoff_zone, money):
+        return df.select(F.lit(layout).alias("layout"), parse_timestamp(F.col(pickup)).alias("pickup_time"),
+                         parse_timestamp(F.col(dropoff)).alias("dropoff_time"),
+                         F.col(pickup_zone).alias("pickup_zone"), F.col(dropoff_zone).alias("dropoff_zone"),
+                         "passenger_count", "trip_distance",
+                         *[money(F.col(c)).alias(c) for c in ("fare_amount", "tip_amount", "total_amount")])
+
+    current = shared(trips, "current", PICKUP, DROPOFF, "PULocationID", "DOLocationID", lambda amount: amount)
+    older = shared(legacy, "legacy", "pickup_datetime", "dropoff_datetime", "pu_loc_id", "do_loc_id", parse_money)
+    return current.unionByName(older)

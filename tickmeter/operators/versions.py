@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tickmeter.functions import parse_decimal_text
 from tickmeter.operators.bars import resolve_repeats
 
 
@@ -42,3 +43,27 @@ def new_rows(history: DataFrame, download: DataFrame) -> DataFrame:
     same download again adds nothing.
     """
     return download.distinct().exceptAll(history.select(*download.columns))
+
+
+def restatements(financials: DataFrame) -> DataFrame:
+    """Per security and line item, how often a later download changed a value, and by how much.
+
+    A download without a number, or with several for one fact, is passed over.
+    """
+    fact = ["symbol", "statement", "period", "fiscalDateEnding", "reportedCurrency", "item"]
+    number = parse_decimal_text("value")
+    versions = financials.groupBy(*fact, "retrieved_at").agg(F.min(number).alias("low"), F.max(number).alias("high"))
+    versions = versions.withColumn("new", F.when(F.col("low") == F.col("high"), F.col("low")))
+    earlier = Window.partitionBy(*fact).orderBy("retrieved_at").rowsBetween(Window.unboundedPreceding, -1)
+    versions = versions.withColumn("old", F.last("new", ignorenulls=True).over(earlier))
+    change = F.when(F.col("new") != F.col("old"), F.abs(F.col("new") - F.col("old")))
+    relative = F.when(F.col("old") != 0, change / F.abs("old"))
+    facts = versions.groupBy(*fact).agg(F.count("new").alias("versions"), F.count(change).alias("changes"),
+                                        F.sum(change).alias("total"), F.max(change).alias("most"),
+                                        F.sum(relative).alias("relative"), F.count(relative).alias("n_relative"))
+    changes = F.sum("changes")
+    return facts.groupBy("symbol", "statement", "item").agg(
+        F.count_if(F.col("versions") > 0).alias("n_facts"), F.count_if(F.col("changes") > 0).alias("n_restated"),
+        changes.alias("n_changes"), F.try_divide(F.sum("total"), changes).alias("mean_abs_change"),
+        F.max("most").alias("max_abs_change"),
+        F.try_divide(F.sum("relative"), F.sum("n_relative")).alias("mean_rel_change"))

@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tickmeter.operators import fundamentals as FU
+from tickmeter.operators.trading_days import earnings_reactions
+from tickmeter.operators.versions import restatements
 from tickmeter.sources import load_table
 
 AS_OF = "2021-03-05"
@@ -37,6 +39,18 @@ def price_drivers(spark: SparkSession, data_dir: str) -> DataFrame:
     return FU.price_drivers(spark, fundamentals_features(spark, data_dir))
 
 
+def financial_restatements(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per security and line item, how often and by how much later downloads changed a value."""
+    return restatements(load_table(spark, data_dir, "financials"))
+
+
+def earnings_price_reaction(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per quarterly earnings report, the growth of the close from before to after it."""
+    reports = earnings_latest(spark, data_dir).where("period = 'quarterly' AND reported_date IS NOT NULL")
+    closes = FU.closing_bars(load_table(spark, data_dir, "price_bars"), AS_OF, by_symbol=True)
+    return earnings_reactions(reports, closes.withColumnRenamed("ticker", "symbol"))
+
+
 # ---------------------------------------------------------------------------
 # DuckDB statements.
 
@@ -123,10 +137,15 @@ growth AS (
 
 AVERAGE_GROWTH_SQL = "WITH " + _CLOSES + "\nSELECT * FROM growth\n"
 
-FUNDAMENTALS_FEATURES_SQL = "WITH " + _CLOSES + r""",
+# The same histories with the files of one symbol taken together.
+_SYMBOL_CLOSES = _CLOSES.replace(
+    "url_decode(regexp_extract(source_file, '[^/]*$')) AS ticker",
+    "regexp_replace(url_decode(regexp_extract(source_file, '[^/]*$')), '\\.csv$', '', 'i') AS ticker")
+
+FUNDAMENTALS_FEATURES_SQL = "WITH " + _SYMBOL_CLOSES + r""",
 last AS (SELECT ticker, arg_max(close, date) AS last_close FROM closes GROUP BY ticker),
 fin AS (
-  SELECT DISTINCT symbol, item, value, reportedCurrency, statement, retrieved_at,
+  SELECT DISTINCT symbol, item, value, retrieved_at,
          CAST(try_strptime(fiscalDateEnding, '%Y-%m-%d') AS DATE) AS fd
   FROM financials
   WHERE period = 'quarterly' AND item IN ('totalRevenue', 'netIncome', 'totalAssets', 'operatingCashflow')
@@ -177,7 +196,7 @@ gw AS (
   FROM growth GROUP BY ticker
 ),
 base AS (
-  SELECT regexp_replace(last.ticker, '\.[cC][sS][vV]$', '') AS symbol, last_close,
+  SELECT last.ticker AS symbol, last_close,
          growth_daily, growth_weekly, growth_monthly, growth_3_month, growth_6_month
   FROM last LEFT JOIN gw ON last.ticker = gw.ticker
 )
@@ -185,3 +204,53 @@ SELECT base.symbol, last_close, total_revenue, net_income, total_assets, operati
        growth_daily, growth_weekly, growth_monthly, growth_3_month, growth_6_month
 FROM base LEFT JOIN fin_wide ON base.symbol = fin_wide.symbol LEFT JOIN eps ON base.symbol = eps.symbol
 """
+
+FINANCIAL_RESTATEMENTS_SQL = r"""
+WITH n AS (
+  SELECT *, CASE WHEN regexp_matches(trim(value), '^[+-]?[0-9]+(\.[0-9]*)?$') THEN TRY_CAST(trim(value) AS DOUBLE) END AS num
+  FROM financials
+),
+v AS (
+  SELECT symbol, statement, period, fiscalDateEnding, reportedCurrency, item, retrieved_at, any_value(num) AS num
+  FROM n WHERE num IS NOT NULL GROUP BY ALL HAVING count(DISTINCT num) = 1
+),
+s AS (
+  SELECT *, lag(num) OVER (PARTITION BY symbol, statement, period, fiscalDateEnding, reportedCurrency, item
+                           ORDER BY retrieved_at) AS old FROM v
+),
+f AS (
+  SELECT symbol, statement, item, period, fiscalDateEnding, reportedCurrency,
+         count(*) FILTER (WHERE num <> old) AS changes
+  FROM s GROUP BY ALL
+),
+per_fact AS (
+  SELECT symbol, statement, item, count(*) AS n_facts, count(*) FILTER (WHERE changes > 0) AS n_restated
+  FROM f GROUP BY ALL
+),
+per_change AS (
+  SELECT symbol, statement, item, count(*) AS n_changes, avg(abs(num - old)) AS mean_abs_change,
+         max(abs(num - old)) AS max_abs_change,
+         avg(abs(num - old) / abs(old)) FILTER (WHERE old <> 0) AS mean_rel_change
+  FROM s WHERE num <> old GROUP BY ALL
+),
+keys AS (SELECT DISTINCT symbol, statement, item FROM financials)
+SELECT symbol, statement, item, coalesce(n_facts, 0)::BIGINT AS n_facts, coalesce(n_restated, 0)::BIGINT AS n_restated,
+       coalesce(n_changes, 0)::BIGINT AS n_changes, mean_abs_change, max_abs_change, mean_rel_change
+FROM keys LEFT JOIN per_fact USING (symbol, statement, item) LEFT JOIN per_change USING (symbol, statement, item)
+"""
+
+EARNINGS_PRICE_REACTION_SQL = "WITH " + _SYMBOL_CLOSES + ",\nreports AS (" + EARNINGS_LATEST_SQL + r"""),
+r AS (SELECT * FROM reports WHERE period = 'quarterly' AND reported_date IS NOT NULL),
+b AS (
+  SELECT r.symbol, fiscal_date, max(date) AS date_before, arg_max(close, date) AS close_before
+  FROM r JOIN closes ON ticker = r.symbol AND date < reported_date GROUP BY ALL
+),
+a AS (
+  SELECT r.symbol, fiscal_date, min(date) AS date_after, arg_min(close, date) AS close_after
+  FROM r JOIN closes ON ticker = r.symbol AND date > reported_date GROUP BY ALL
+)
+SELECT r.symbol, r.fiscal_date, reported_date, surprise_pct, date_before, close_before, date_after, close_after,
+       CASE WHEN close_before <> 0 THEN close_after / close_before - 1 END AS reaction
+FROM r LEFT JOIN b ON b.symbol = r.symbol AND b.fiscal_date IS NOT DISTINCT FROM r.fiscal_date
+       LEFT JOIN a ON a.symbol = r.symbol AND a.fiscal_date IS NOT DISTINCT FROM r.fiscal_date
+"""

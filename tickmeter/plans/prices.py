@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 from tickmeter.functions import days_ago, symbol_from_ticker, ticker_from_path
 from tickmeter.operators.bars import (change_outliers, change_stats, clean_bars, growth_days,
                                       price_change, tag_bars, top_by, upper_outliers)
+from tickmeter.operators.trading_days import price_gap_days as gap_days
+from tickmeter.operators.trading_days import symbol_bars
 from tickmeter.sources import load_table
 
 AS_OF = "2021-03-05"
@@ -109,6 +111,12 @@ def price_date_parts(spark: SparkSession, data_dir: str) -> DataFrame:
     return date_parts(_raw(spark, data_dir), AS_OF)
 
 
+def price_gap_days(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per security, trading days without a usable bar, apart from the days after its delisting."""
+    return gap_days(symbol_bars(_raw(spark, data_dir)), load_table(spark, data_dir, "listing"),
+                    load_table(spark, data_dir, "exchange_calendar"), AS_OF)
+
+
 # ---------------------------------------------------------------------------
 # DuckDB statements of the same results, over a view named price_bars.
 
@@ -253,3 +261,27 @@ def outlier_context_review(spark: SparkSession, data_dir: str) -> DataFrame:
     from tickmeter.operators.review import outlier_context
     return outlier_context(clean_bars(_raw(spark, data_dir)), load_table(spark, data_dir, "earnings"),
                            load_table(spark, data_dir, "listing"))
+
+PRICE_GAP_DAYS_SQL = "WITH " + CLEAN_BARS_SQL.replace(
+    "url_decode(regexp_extract(source_file, '[^/]*$')) AS ticker",
+    "regexp_replace(url_decode(regexp_extract(source_file, '[^/]*$')), '\\.csv$', '', 'i') AS ticker") + r""",
+d AS (SELECT ticker AS symbol, date FROM bars WHERE date <= DATE '2021-03-05'),
+spans AS (SELECT symbol, min(date) AS first_date, max(date) AS last_date FROM d GROUP BY symbol),
+gone AS (
+  SELECT symbol, CASE WHEN regexp_matches(delistingDate, '^\d{4}-\d{2}-\d{2}$')
+                      THEN CAST(try_strptime(delistingDate, '%Y-%m-%d') AS DATE) END AS day
+  FROM listing WHERE lower(trim(status)) = 'delisted'
+),
+s AS (
+  SELECT spans.*, (SELECT min(day) FROM gone WHERE gone.symbol = spans.symbol AND day >= last_date
+                   AND day <= DATE '2021-03-05') AS delisted_on
+  FROM spans
+),
+c AS (SELECT calendar_date::DATE AS day FROM exchange_calendar
+      WHERE session IN ('full', 'half') AND calendar_date <= '2021-03-05')
+SELECT s.symbol, first_date, last_date, delisted_on,
+       count(c.day) FILTER (WHERE c.day <= coalesce(delisted_on, DATE '2021-03-05') AND d.date IS NULL)::BIGINT AS missing_days,
+       count(c.day) FILTER (WHERE c.day > delisted_on)::BIGINT AS delisted_days
+FROM s LEFT JOIN c ON c.day > first_date LEFT JOIN d ON d.symbol = s.symbol AND d.date = c.day
+GROUP BY ALL
+"""

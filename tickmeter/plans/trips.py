@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tickmeter.operators import sampling, stats
 from tickmeter.operators import trips as T
+from tickmeter.operators.shifts import shift_gaps
 from tickmeter.schemas import TRIP_COLUMNS, TRIP_NUMERIC_COLUMNS
 from tickmeter.sources import load_table
 
@@ -111,8 +112,22 @@ def trip_correlation_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def trip_spearman_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """All-pairs Spearman rank correlation of distance, total, hour, passengers and tip."""
-    return stats.spearman_matrix(spark, T.with_pickup_hour(_trips(spark, data_dir)),
-                                 CORRELATION_COLUMNS)
+    return stats.spearman_matrix(T.with_pickup_hour(_trips(spark, data_dir)), CORRELATION_COLUMNS)
+
+
+def trip_zone_pair_flows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rides, revenue and mean minutes per pickup zone, drop-off zone and month."""
+    return T.zone_pair_flows(_trips(spark, data_dir))
+
+
+def trip_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The trips of the older and the current layout in one table."""
+    return T.trip_history(_trips(spark, data_dir), load_table(spark, data_dir, "legacy_trips"))
+
+
+def legacy_shift_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per driver shift of the older layout, the idle time and distance between its rides."""
+    return shift_gaps(load_table(spark, data_dir, "legacy_trips"), load_table(spark, data_dir, "zone_lookup"))
 
 
 SAMPLE_COLUMNS = ["tpep_pickup_datetime", "trip_distance", "PULocationID", "DOLocationID",
@@ -330,3 +345,49 @@ SELECT a.name AS x, b.name AS y, n, corr
 FROM cells JOIN {_NAMES.replace('names(i, name)', 'a(i, name)')} ON a.i = cells.i
            JOIN {_NAMES.replace('names(i, name)', 'b(i, name)')} ON b.i = cells.j
 """
+
+TRIP_ZONE_PAIR_FLOWS_SQL = f"""
+WITH t AS (SELECT *, {_PU} AS pu, {_DO} AS dro FROM trips)
+SELECT PULocationID, DOLocationID, date_trunc('month', pu)::DATE AS month, count(*)::BIGINT AS n_trips,
+       sum(total_amount) AS revenue, avg(epoch(dro - pu) / 60) FILTER (WHERE dro >= pu) AS mean_minutes
+FROM t GROUP BY ALL
+"""
+
+_MONEY = """CASE WHEN regexp_matches(trim(regexp_replace({0}, '[$,]', '', 'g')), '^-?([0-9]+([.][0-9]*)?|[.][0-9]+)$')
+       THEN TRY_CAST(trim(regexp_replace({0}, '[$,]', '', 'g')) AS DOUBLE) END AS {0}"""
+
+TRIP_HISTORY_SQL = f"""
+SELECT 'current' AS layout, {_PU} AS pickup_time, {_DO} AS dropoff_time, PULocationID AS pickup_zone,
+       DOLocationID AS dropoff_zone, passenger_count, trip_distance, fare_amount, tip_amount, total_amount
+FROM trips
+UNION ALL
+SELECT 'legacy', try_strptime(pickup_datetime, '%Y-%m-%d %H:%M:%S'), try_strptime(dropoff_datetime, '%Y-%m-%d %H:%M:%S'),
+       pu_loc_id, do_loc_id, passenger_count, trip_distance,
+       {_MONEY.format("fare_amount")}, {_MONEY.format("tip_amount")}, {_MONEY.format("total_amount")}
+FROM legacy_trips
+"""
+
+LEGACY_SHIFT_GAPS_SQL = """
+WITH RECURSIVE r AS (
+  SELECT row_number() OVER () AS id, * FROM (
+    SELECT DISTINCT try_strptime(pickup_datetime, '%Y-%m-%d %H:%M:%S') AS pu, pu_loc_id AS pz,
+           try_strptime(dropoff_datetime, '%Y-%m-%d %H:%M:%S') AS dro, do_loc_id AS dz,
+           try_strptime(last_dropoff_datetime, '%Y-%m-%d %H:%M:%S') AS la, last_do_loc_id AS lz
+    FROM legacy_trips) WHERE pu IS NOT NULL AND dro IS NOT NULL
+),
+pairs AS (
+  SELECT a.id AS a, b.id AS b, count(*) OVER (PARTITION BY a.id) AS na, count(*) OVER (PARTITION BY b.id) AS nb
+  FROM r a JOIN r b ON b.la = a.dro AND b.lz = a.dz AND b.pu >= a.dro AND b.dro > a.dro
+),
+links AS MATERIALIZED (SELECT a, b FROM pairs WHERE na = 1 AND nb = 1),
+chain AS (
+  SELECT id AS head, id FROM r WHERE id NOT IN (SELECT b FROM links)
+  UNION ALL SELECT head, b FROM chain JOIN links ON links.a = chain.id
+)
+SELECT arg_min(pu, dro) AS start_time, arg_min(pz, dro) AS start_zone, max(dro) AS end_time, arg_max(dz, dro) AS end_zone,
+       count(*)::BIGINT AS n_rides, count(*) FILTER (WHERE la <= pu)::BIGINT AS n_gaps,
+       coalesce(sum(epoch(pu - la)) FILTER (WHERE la <= pu), 0)::BIGINT AS idle_seconds,
+       sum(sqrt((p.x_miles - l.x_miles) ** 2 + (p.y_miles - l.y_miles) ** 2)) FILTER (WHERE la <= pu) AS gap_miles
+FROM chain JOIN r USING (id) LEFT JOIN zone_lookup p ON p.zone_id = pz LEFT JOIN zone_lookup l ON l.zone_id = lz
+GROUP BY head
+"""
