@@ -102,8 +102,8 @@ def quality_report(trips: DataFrame, year: int = 2019) -> DataFrame:
     over those groups, and copies beyond the first give ``repeated_rows``.
     """
     grouped = trips.groupBy(*trips.columns).agg(F.count(F.lit(1)).alias("_copies"))
-    pu = parse_timestamp(F.col(PICKUP))
-    do = parse_timestamp(F.col(DROPOFF))
+    grouped = grouped.withColumns({"_pickup": parse_timestamp(PICKUP), "_dropoff": parse_timestamp(DROPOFF)})
+    pu, do = F.col("_pickup"), F.col("_dropoff")
     seconds = wall_seconds(do) - wall_seconds(pu)
     checks = {
         "pickup_unparseable": pu.isNull(),
@@ -153,7 +153,8 @@ def hourly_profile(trips: DataFrame) -> DataFrame:
 
 def zone_hour_demand(trips: DataFrame, zone: str = "PULocationID") -> DataFrame:
     """Per pickup zone and clock hour: rides, revenue and passengers (0 when all NULL)."""
-    return (trips.withColumn("hour_start", hour_start(parse_timestamp(F.col(PICKUP)))).where(F.col("hour_start").isNotNull())
+    timed = trips.withColumn("_pickup", parse_timestamp(PICKUP)).where(F.col("_pickup").isNotNull())
+    return (timed.withColumn("hour_start", hour_start("_pickup"))
             .groupBy(zone, "hour_start").agg(
                 F.count(F.lit(1)).alias("n_trips"), F.sum("total_amount").alias("revenue"),
                 F.coalesce(F.sum("passenger_count"), F.lit(0)).cast("bigint").alias("passengers")))
@@ -194,7 +195,8 @@ def zone_pair_flows(trips: DataFrame) -> DataFrame:
     Unparseable pickups form groups without a month.  The mean leaves out rides
     whose drop-off is missing or precedes the pickup.
     """
-    pickup, dropoff = parse_timestamp(F.col(PICKUP)), parse_timestamp(F.col(DROPOFF))
+    trips = trips.withColumns({"_pickup": parse_timestamp(PICKUP), "_dropoff": parse_timestamp(DROPOFF)})
+    pickup, dropoff = F.col("_pickup"), F.col("_dropoff")
     minutes = F.when(dropoff >= pickup, (wall_seconds(dropoff) - wall_seconds(pickup)) / 60)
     return (trips.groupBy("PULocationID", "DOLocationID", F.trunc(pickup.cast("date"), "month").alias("month"))
             .agg(F.count(F.lit(1)).alias("n_trips"), F.sum("total_amount").alias("revenue"),
