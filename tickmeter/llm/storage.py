@@ -1,38 +1,13 @@
-"""Tables kept for the length of one run in storage that all executors share."""
+"""Storage shared by all executors, and a split of rows that any engine can repeat."""
 
 from __future__ import annotations
 
-import posixpath
-import tempfile
-import uuid
-
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from tickmeter.session import run_folder, stored
 
-def run_folder(spark: SparkSession, name: str) -> str:
-    """A path below ``spark.checkpoint.dir`` that no other call gets.
-
-    A local session without that setting gets a temporary folder; a cluster must name one.
-    """
-    root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
-    if not root:
-        if not spark.sparkContext.master.startswith("local"):
-            raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
-        root = tempfile.mkdtemp(prefix="run-")
-        spark.conf.set("spark.checkpoint.dir", root)
-    return posixpath.join(root, f"{name}-{uuid.uuid4().hex}")
-
-
-def stored(df: DataFrame, name: str) -> DataFrame:
-    """Write ``df`` to shared storage and return the table read from there.
-
-    This computes ``df`` once and cuts its lineage, so a lost executor costs a re-read.
-    """
-    spark = df.sparkSession
-    path = run_folder(spark, name)
-    df.write.parquet(path)
-    return spark.read.schema(df.schema).parquet(path)
+__all__ = ["remainder", "run_folder", "stored"]
 
 
 def remainder(column: str, divisor: int) -> Column:
