@@ -54,25 +54,43 @@ def test_secrets_match_regular_expressions(spark):
     assert clean[0] == "[SECRET]' é token:abc" and clean[3] is None and "a1a1" not in clean[6]
 
 
-def test_near_copies_match_brute_force(docs, monkeypatch):
-    monkeypatch.setattr(near_copies, "BLOCK_SHINGLES", 2_000)
-    got = near_copies.near_copies(docs).collect()
-    sets = {}
-    for r in docs.where("doc_id is not null").collect():
-        w = re.findall(r"[^\x20\x09-\x0D]+", (r.text or "").lower())
-        sets[r.doc_id] = {tuple(w[k:k + 5]) for k in range(max(1, len(w) - 4))} if w else set()
+def _groups(texts):
+    """The smallest key that each text reaches over pairs of similar texts."""
+    words = {i: re.findall(r"[^\x20\x09-\x0D]+", (t or "").lower()) for i, t in texts.items()}
+    sets = {i: {tuple(w[k:k + 5]) for k in range(max(1, len(w) - 4))} if w else set() for i, w in words.items()}
     label = {i: i for i in sets}
     for a in sets:
         for b in sets:
             if a < b and sets[a] and 100 * len(sets[a] & sets[b]) >= 75 * len(sets[a] | sets[b]):
                 low, high = sorted((label[a], label[b]))
                 label = {i: low if v == high else v for i, v in label.items()}
+    return label
+
+
+def test_near_copies_match_brute_force(docs, monkeypatch):
+    monkeypatch.setattr(near_copies, "BLOCK_SHINGLES", 2_000)
+    got = near_copies.near_copies(docs).collect()
+    label = _groups({r.doc_id: r.text for r in docs.where("doc_id is not null").collect()})
     assert len(got) == docs.count()
     for r in got:
         assert r.component_id == (None if r.doc_id is None else label[r.doc_id])
         assert r.kept == (r.doc_id is None or r.doc_id == r.component_id)
 
 
+def test_near_copies_in_a_chain_of_half_alike_texts(spark, monkeypatch):
+    """Windows over one long text share bands with their neighbours, but only some windows are similar."""
+    monkeypatch.setattr(near_copies, "BLOCK_SHINGLES", 3_000)
+    rng = random.Random(4)
+    words, at, texts = _sentence(rng, 4_000).split(), 0, {}
+    for i in rng.sample(range(1_000), 90):
+        texts[i] = " ".join(words[at:at + 100])
+        at += rng.choice((8, 30, 35, 40))
+    label = _groups(texts)
+    assert 20 < len(set(label.values())) < 80
+    got = near_copies.near_copies(spark.createDataFrame(list(texts.items()), "doc_id long, text string")).collect()
+    assert {r.doc_id: r.component_id for r in got} == label
+
+
 def test_reordered_passages_are_found(spark):
     rng = random.Random(2)
     first, second, other = (_sentence(rng, 12) for _ in range(3))

@@ -11,7 +11,8 @@ similarity of at least 0.75.  The steps, each a Spark job of its own:
    survives is tested on the full sets.  Pairs that are connected already are
    skipped, so a block returns at most one link per document.
 4. A neighbourhood of many blocks shares its first block with all others, which
-   joins what belongs together.  The rest is then compared with every block.
+   joins most of what belongs together.  Documents that share a band but are
+   still apart are then compared band by band.
 """
 
 from __future__ import annotations
@@ -21,7 +22,7 @@ from functools import cache
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickmeter.llm.components import connected_components
@@ -147,6 +148,19 @@ def _links(texts: DataFrame) -> DataFrame:
     return texts.groupBy("deal", "block").applyInArrow(_link_block, "a long, b long")
 
 
+def _deal(members: DataFrame) -> DataFrame:
+    """Deal the documents of each ``area`` out in ``blocks`` of bounded ``weight``; small areas share a deal."""
+    areas = members.groupBy("area").agg(F.ceil(F.sum("weight") / BLOCK_SHINGLES).cast("int").alias("blocks"), F.sum("weight").alias("all"))
+    deals = F.lit(max(1, round((areas.where("blocks = 1").agg(F.sum("all")).first()[0] or 0) / BLOCK_SHINGLES)) * 4)
+    return (members.join(areas.drop("all"), "area")
+            .withColumn("deal", F.when(F.col("blocks") > 1, F.col("area")).otherwise(-1 - F.pmod(F.xxhash64("area"), deals)))
+            .withColumn("own", F.when(F.col("blocks") > 1, F.pmod(F.xxhash64("doc_id"), "blocks")).otherwise(0)))
+
+
+def _every_block() -> Column:
+    return F.sequence(F.lit(0).cast("long"), F.col("blocks").cast("long") - 1)
+
+
 def near_copies(documents: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
     """One row per row of ``documents``: key, ``n_shingles``, ``component_id`` and ``kept``.
 
@@ -168,22 +182,16 @@ def near_copies(documents: DataFrame, key: str = "doc_id", text: str = "text") -
     near = connected_components(banded.join(shared, "band").select(F.col("rep").alias("a"), F.col("low").alias("b")))
     near = near.unionByName(near.select(F.col("component").alias("node"), "component").distinct())
 
-    weight = F.col("n_shingles") + DOCUMENT_SHINGLES
-    members = near.join(classes.select("rep", "n_shingles"), near.node == F.col("rep")).withColumn("weight", weight)
-    areas = members.groupBy("component").agg(F.ceil(F.sum("weight") / BLOCK_SHINGLES).cast("int").alias("blocks"), F.sum("weight").alias("all"))
-    deals = F.lit(max(1, round((areas.where("blocks = 1").agg(F.sum("all")).first()[0] or 0) / BLOCK_SHINGLES)) * 4)
-    dealt = (members.join(areas, "component")
-             .select(F.col("node").alias("doc_id"), F.col("component").alias("area"), "blocks",
-                     F.when(F.col("blocks") > 1, F.col("component")).otherwise(-1 - F.pmod(F.xxhash64("component"), deals)).alias("deal"),
-                     F.when(F.col("blocks") > 1, F.pmod(F.xxhash64("node"), "blocks")).otherwise(0).alias("own")))
-    texts = stored(source.join(dealt, "doc_id").dropDuplicates(["doc_id"]), "candidates")
-    everywhere = F.sequence(F.lit(0).cast("long"), F.col("blocks").cast("long") - 1)
-    first = (texts.withColumn("block", F.explode(F.when(F.col("own") == 0, everywhere).otherwise(F.array("own"))))
+    members = (near.join(classes, near.node == F.col("rep"))
+               .select(F.col("rep").alias("doc_id"), F.col("component").alias("area"), (F.col("n_shingles") + DOCUMENT_SHINGLES).alias("weight")))
+    texts = stored(source.join(_deal(members), "doc_id").dropDuplicates(["doc_id"]), "candidates")
+    first = (texts.withColumn("block", F.explode(F.when(F.col("own") == 0, _every_block()).otherwise(F.array("own"))))
              .select("deal", "block", "area", "doc_id", F.col("doc_id").alias("group"), F.lit(True).alias("fresh"), "text"))
     links = stored(_links(first), "links")
-    wide = texts.where("blocks > 1")
+    wide = texts.where("blocks > 1").select("doc_id", "weight", "text")
     if not wide.isEmpty():
-        links = links.unionByName(_across_blocks(wide, connected_components(links)))
+        shared_bands = banded.join(shared, "band").select(F.col("rep").alias("doc_id"), F.col("band").alias("area"))
+        links = links.unionByName(_across_blocks(wide, shared_bands, connected_components(links)))
     found = connected_components(links.unionByName(copies))
     out = prints.select("doc_id", "n_shingles").join(found, F.col("doc_id") == F.col("node"), "left")
     component = F.coalesce("component", "doc_id")
@@ -191,16 +199,26 @@ def near_copies(documents: DataFrame, key: str = "doc_id", text: str = "text") -
                       F.coalesce(F.col("doc_id") == component, F.lit(True)).alias("kept"))
 
 
-def _across_blocks(wide: DataFrame, found: DataFrame) -> DataFrame:
-    """Links from documents outside their neighbourhood's main group to any of its blocks."""
-    grouped = (wide.join(found, wide.doc_id == found.node, "left")
-               .withColumn("group", F.coalesce("component", "doc_id")).drop("node", "component"))
-    main = (grouped.groupBy("area", "group").agg(F.count("*").alias("n"))
+def _across_blocks(wide: DataFrame, bands: DataFrame, found: DataFrame) -> DataFrame:
+    """Links between documents of wide neighbourhoods that share a band but no group yet.
+
+    Bands whose documents are all connected need no more work, and of bands with
+    the same documents one is enough.  A band's main group is dealt out once;
+    the documents outside it meet all of its blocks.
+    """
+    grouped = (wide.drop("text").join(found, wide.doc_id == found.node, "left")
+               .select("doc_id", "weight", F.coalesce("component", "doc_id").alias("group")))
+    members = stored(bands.join(grouped, "doc_id"), "members")
+    split = (members.groupBy("area").agg(F.count("*").alias("n"), F.sum(F.xxhash64("doc_id").cast("decimal(38,0)")).alias("who"),
+                                         F.min("group").alias("low"), F.max("group").alias("high"))
+             .where("low < high").groupBy("n", "who").agg(F.min("area").alias("area")).select("area"))
+    members = stored(members.join(split, "area"), "members")
+    main = (members.groupBy("area", "group").agg(F.count("*").alias("n"))
             .groupBy("area").agg(F.max_by("group", F.struct("n", "group")).alias("main")))
-    marked = stored(grouped.join(main, "area").withColumn("fresh", F.col("group") != F.col("main")), "grouped")
-    everywhere = F.sequence(F.lit(0).cast("long"), F.col("blocks").cast("long") - 1)
-    spread = marked.withColumn("block", F.explode(F.when(F.col("fresh"), everywhere).otherwise(F.array("own"))))
-    return stored(_links(spread.select("deal", "block", "area", "doc_id", "group", "fresh", "text")), "links")
+    spread = (_deal(members).join(main, "area").withColumn("fresh", F.col("group") != F.col("main"))
+              .withColumn("block", F.explode(F.when(F.col("fresh"), _every_block()).otherwise(F.array("own")))))
+    return stored(_links(spread.join(wide.select("doc_id", "text"), "doc_id")
+                         .select("deal", "block", "area", "doc_id", "group", "fresh", "text")), "links")
 
 
 def drop_near_copies(documents: DataFrame) -> DataFrame:
