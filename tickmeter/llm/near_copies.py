@@ -167,15 +167,14 @@ def near_copies(documents: DataFrame, key: str = "doc_id", text: str = "text") -
     ``component_id`` is the smallest key that a document reaches over links.
     ``kept`` marks one document of each component.  NULL and empty texts have
     no shingles and no links.  Rows with a NULL key are never linked: they have
-    no component and are kept.  Rows that share a key share its component.
+    no component and are kept.  Of rows that share a key, each has the component
+    of its own text.
     """
     source = documents.select(F.col(key).cast("long").alias("doc_id"), F.col(text).alias("text"))
     prints = stored(source.mapInArrow(_fingerprints, _FINGERPRINT), "fingerprints")
     classes = (prints.where("n_shingles > 0 and doc_id is not null").groupBy("n_shingles", "low", "high")
                .agg(F.min("doc_id").alias("rep"), F.any_value("bands").alias("bands")))
     classes = stored(classes, "classes")
-    copies = (prints.where("doc_id is not null").join(classes.drop("bands"), ["n_shingles", "low", "high"])
-              .select(F.col("doc_id").alias("a"), F.col("rep").alias("b")))
 
     banded = classes.select("rep", F.posexplode("bands").alias("at", "value")).select("rep", F.xxhash64("at", "value").alias("band"))
     shared = stored(banded.groupBy("band").agg(F.min("rep").alias("low"), F.count("*").alias("n")).where("n > 1").drop("n"), "bands")
@@ -188,15 +187,18 @@ def near_copies(documents: DataFrame, key: str = "doc_id", text: str = "text") -
     first = (texts.withColumn("block", F.explode(F.when(F.col("own") == 0, _every_block()).otherwise(F.array("own"))))
              .select("deal", "block", "area", "doc_id", F.col("doc_id").alias("group"), F.lit(True).alias("fresh"), "text"))
     links = stored(_links(first), "links")
+    found = connected_components(links)
     wide = texts.where("blocks > 1").select("doc_id", "weight", "text")
     if not wide.isEmpty():
         shared_bands = banded.join(shared, "band").select(F.col("rep").alias("doc_id"), F.col("band").alias("area"))
-        links = links.unionByName(_across_blocks(wide, shared_bands, connected_components(links)))
-    found = connected_components(links.unionByName(copies))
-    out = prints.select("doc_id", "n_shingles").join(found, F.col("doc_id") == F.col("node"), "left")
-    component = F.coalesce("component", "doc_id")
-    return out.select("doc_id", "n_shingles", component.alias("component_id"),
-                      F.coalesce(F.col("doc_id") == component, F.lit(True)).alias("kept"))
+        more = _across_blocks(wide, shared_bands, found)
+        if not more.isEmpty():
+            found = connected_components(links.unionByName(more))
+    same_set = ["n_shingles", "low", "high"]
+    placed = classes.join(found, F.col("rep") == F.col("node"), "left").select(*same_set, F.coalesce("component", "rep").alias("component"))
+    component = F.when(F.col("doc_id").isNotNull(), F.coalesce("component", "doc_id"))
+    return prints.select("doc_id", *same_set).join(placed, same_set, "left").select(
+        "doc_id", "n_shingles", component.alias("component_id"), F.coalesce(F.col("doc_id") == component, F.lit(True)).alias("kept"))
 
 
 def _across_blocks(wide: DataFrame, bands: DataFrame, found: DataFrame) -> DataFrame:
