@@ -91,6 +91,32 @@ def test_near_copies_in_a_chain_of_half_alike_texts(spark, monkeypatch):
     assert {r.doc_id: r.component_id for r in got} == label
 
 
+def test_texts_around_one_passage_meet_once_in_bounded_blocks(spark, monkeypatch):
+    """Texts that share a long passage share bands too, though few of them are similar."""
+    monkeypatch.setattr(near_copies, "BLOCK_SHINGLES", 5_000)
+    dealt, run = [], near_copies._links
+    monkeypatch.setattr(near_copies, "_links", lambda texts: dealt.append(texts.drop("text").toPandas()) or run(texts))
+    rng = random.Random(6)
+    passage = _sentence(rng, 100)
+    texts = {i: f"{passage} {_sentence(rng, 45)}" for i in range(200)}
+    texts |= {200 + i: f"{texts[i]} more" for i in range(0, 40, 2)}
+    got = near_copies.near_copies(spark.createDataFrame(list(texts.items()), "doc_id long, text string")).collect()
+    assert {r.doc_id: r.component_id for r in got} == _groups(texts)
+    across = dealt[-1]
+    widest = across.groupby("area").doc_id.nunique().max()
+    assert widest > 40 and across[across.deal == across.area].groupby(["deal", "block"]).size().max() < widest / 2
+    for _, area in across.groupby("area"):
+        met = []
+        for _, task in area.groupby("block"):
+            rows = list(task.itertuples())
+            met += [(a.doc_id, b.doc_id) for a in rows for b in rows
+                    if a.doc_id < b.doc_id and (a.asks and b.answers or b.asks and a.answers)]
+        groups = dict(zip(area.doc_id, area.group, strict=True))
+        main = max(groups.values(), key=lambda g: (list(groups.values()).count(g), g))
+        want = {(a, b) for a in groups for b in groups if a < b and {groups[a], groups[b]} != {main}}
+        assert len(met) == len(set(met)) and set(met) == want
+
+
 def test_reordered_passages_are_found(spark):
     rng = random.Random(2)
     first, second, other = (_sentence(rng, 12) for _ in range(3))

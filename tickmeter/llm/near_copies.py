@@ -12,7 +12,7 @@ similarity of at least 0.75.  The steps, each a Spark job of its own:
    skipped, so a block returns at most one link per document.
 4. A neighbourhood of many blocks shares its first block with all others, which
    joins most of what belongs together.  Documents that share a band but are
-   still apart are then compared band by band.
+   still apart are then compared band by band, two blocks at a time.
 """
 
 from __future__ import annotations
@@ -96,16 +96,17 @@ def similar(a: np.ndarray, b: np.ndarray) -> bool:
     return 100 * both >= PERCENT * (len(a) + len(b) - both)
 
 
-def link(sets: list[np.ndarray], signature: np.ndarray, label: np.ndarray, fresh: np.ndarray) -> list[tuple[int, int]]:
+def link(sets: list[np.ndarray], signature: np.ndarray, label: np.ndarray, asks: np.ndarray, answers: np.ndarray) -> list[tuple[int, int]]:
     """Links that join the groups in ``label``, one for each two groups joined.
 
-    Only pairs with a row in ``fresh`` are compared.  ``label`` is changed in place.
+    Each row in ``asks`` is compared with each row in ``answers``, and no pair twice.  ``label`` is changed in place.
     """
     sizes = np.array([len(s) for s in sets])
     out = []
-    for i in np.flatnonzero(fresh):
-        others = label != label[i]
-        others[:i] &= ~fresh[:i]
+    for i in np.flatnonzero(asks):
+        others = answers & (label != label[i])
+        if answers[i]:
+            others[:i] &= ~asks[:i]
         others &= (100 * np.minimum(sizes, sizes[i]) >= PERCENT * np.maximum(sizes, sizes[i]))
         left = np.flatnonzero(others)
         equal = np.zeros(len(left), dtype=np.int64)
@@ -126,7 +127,8 @@ def _link_block(block: pa.Table) -> pa.Table:
     """Links within one block's neighbourhoods."""
     block = block.combine_chunks().sort_by("area")
     area, ids = block.column("area").to_numpy(), block.column("doc_id").to_numpy()
-    group, fresh = block.column("group").to_numpy(), block.column("fresh").to_numpy(zero_copy_only=False)
+    group = block.column("group").to_numpy()
+    asks, answers = (block.column(c).to_numpy(zero_copy_only=False) for c in ("asks", "answers"))
     sets: list[np.ndarray] = []
     signed = []
     for chunk in block.column("text").chunks:
@@ -139,7 +141,7 @@ def _link_block(block: pa.Table) -> pa.Table:
     edges = []
     cuts = np.flatnonzero(np.diff(area)) + 1
     for start, stop in zip([0, *cuts], [*cuts, len(area)], strict=True):
-        links = link(sets[start:stop], signature[start:stop], group[start:stop].copy(), fresh[start:stop])
+        links = link(sets[start:stop], signature[start:stop], group[start:stop].copy(), asks[start:stop], answers[start:stop])
         edges += [(ids[start + i], ids[start + j]) for i, j in links]
     return pa.table({"a": pa.array([e[0] for e in edges], pa.int64()), "b": pa.array([e[1] for e in edges], pa.int64())})
 
@@ -185,7 +187,7 @@ def near_copies(documents: DataFrame, key: str = "doc_id", text: str = "text") -
                .select(F.col("rep").alias("doc_id"), F.col("component").alias("area"), (F.col("n_shingles") + DOCUMENT_SHINGLES).alias("weight")))
     texts = stored(source.join(_deal(members), "doc_id").dropDuplicates(["doc_id"]), "candidates")
     first = (texts.withColumn("block", F.explode(F.when(F.col("own") == 0, _every_block()).otherwise(F.array("own"))))
-             .select("deal", "block", "area", "doc_id", F.col("doc_id").alias("group"), F.lit(True).alias("fresh"), "text"))
+             .select("deal", "block", "area", "doc_id", F.col("doc_id").alias("group"), F.lit(True).alias("asks"), F.lit(True).alias("answers"), "text"))
     links = stored(_links(first), "links")
     found = connected_components(links)
     wide = texts.where("blocks > 1").select("doc_id", "weight", "text")
@@ -205,8 +207,7 @@ def _across_blocks(wide: DataFrame, bands: DataFrame, found: DataFrame) -> DataF
     """Links between documents of wide neighbourhoods that share a band but no group yet.
 
     Bands whose documents are all connected need no more work, and of bands with
-    the same documents one is enough.  A band's main group is dealt out once;
-    the documents outside it meet all of its blocks.
+    the same documents one is enough.
     """
     grouped = (wide.drop("text").join(found, wide.doc_id == found.node, "left")
                .select("doc_id", "weight", F.coalesce("component", "doc_id").alias("group")))
@@ -215,12 +216,34 @@ def _across_blocks(wide: DataFrame, bands: DataFrame, found: DataFrame) -> DataF
                                          F.min("group").alias("low"), F.max("group").alias("high"))
              .where("low < high").groupBy("n", "who").agg(F.min("area").alias("area")).select("area"))
     members = stored(members.join(split, "area"), "members")
-    main = (members.groupBy("area", "group").agg(F.count("*").alias("n"))
-            .groupBy("area").agg(F.max_by("group", F.struct("n", "group")).alias("main")))
-    spread = (_deal(members).join(main, "area").withColumn("fresh", F.col("group") != F.col("main"))
-              .withColumn("block", F.explode(F.when(F.col("fresh"), _every_block()).otherwise(F.array("own")))))
-    return stored(_links(spread.join(wide.select("doc_id", "text"), "doc_id")
-                         .select("deal", "block", "area", "doc_id", "group", "fresh", "text")), "links")
+    return stored(_links(_block_pairs(members).join(wide.select("doc_id", "text"), "doc_id")), "links")
+
+
+def _block_pairs(members: DataFrame) -> DataFrame:
+    """Deal each ``area`` out so that any two of its documents meet once, unless both are in its largest group.
+
+    The largest group and the documents outside it have blocks of their own.
+    A task holds two blocks at most, however many documents share the area:
+    those of the first ask, those of the second answer.
+    """
+    order = F.struct("n", "group")
+    sides = (members.groupBy("area", "group").agg(F.count("*").alias("n"), F.sum("weight").alias("all"))
+             .groupBy("area").agg(F.max_by("group", order).alias("main"), F.max_by("all", order).alias("inner"), F.sum("all").alias("all"))
+             .select("area", "main", F.ceil((F.col("all") - F.col("inner")) / BLOCK_SHINGLES).alias("outside"),
+                     F.ceil(F.col("inner") / BLOCK_SHINGLES).alias("inside")))
+    outside, inside, own = F.col("outside"), F.col("inside"), F.col("own")
+    spot, apart = F.xxhash64("doc_id"), F.col("group") != F.col("main")
+    last = F.when(apart, outside + inside).otherwise(outside) - 1
+    pairs = F.transform(F.sequence(F.lit(0).cast("long"), last),
+                        lambda k: F.struct(F.least(own, k).alias("low"), F.greatest(own, k).alias("high")))
+    alone = F.array(F.struct(F.lit(0).cast("long").alias("low"), F.lit(0).cast("long").alias("high")))
+    many = F.col("blocks") > 1
+    return (_deal(members).join(sides, "area")
+            .withColumn("own", F.when(apart, F.pmod(spot, outside)).otherwise(outside + F.pmod(spot, inside)))
+            .withColumn("pair", F.explode(F.when(many, pairs).otherwise(alone)))
+            .select("deal", (F.col("pair.low") * (outside + inside) + F.col("pair.high")).alias("block"), "area", "doc_id", "group",
+                    F.when(many, own == F.col("pair.low")).otherwise(apart).alias("asks"),
+                    (~many | (own == F.col("pair.high"))).alias("answers")))
 
 
 def drop_near_copies(documents: DataFrame) -> DataFrame:
