@@ -54,6 +54,32 @@ def test_secrets_match_regular_expressions(spark):
     assert clean[0] == "[SECRET]' é token:abc" and clean[3] is None and "a1a1" not in clean[6]
 
 
+def test_private_keys_are_redacted_whole(spark):
+    # These keys are random letters made up for the test.
+    rng = random.Random(8)
+    lines = ["".join(rng.choice("ABCDEFGHIJKLMNOPQRSTUVWXYZabcxyz+/") for _ in range(64)) for _ in range(2_000)]
+    body, last = "\n".join(lines[:20]), "QUJD+zYx=="
+    begin, end = "-----BEGIN RSA PRIVATE KEY-----", "-----END RSA PRIVATE KEY-----"
+    head = "Proc-Type: 4,ENCRYPTED\nDEK-Info: AES-128-CBC,0123ABCD\n"
+    cases = {
+        f"a {begin}\n{body}\n{last}\n{end} b": "a [SECRET] b",
+        f"a {begin}\n{head}\n{body}\n{last}\n{end}\nb {begin}\n{body}\n{end}": "a [SECRET]\nb [SECRET]",
+        f"a {begin}\n{head}\n{body}\n{last}\nthe rest is lost": "a [SECRET]\nthe rest is lost",
+        f"a {begin}\n{body}\n\nmore text\n{begin}\n{last}\n{end} b": "a [SECRET]\n\nmore text\n[SECRET] b",
+        'k = "' + f"{begin}\n{body}\n{last}\n".replace("\n", "\\n") + '"': 'k = "[SECRET]\\n"',
+        f"{begin} {' '.join(lines[:9])} and on": "[SECRET] and on",
+        f"{begin} opens a key": "[SECRET] opens a key",
+        begin + "\r\n" + "\r\n".join(lines) + "\r\n" + end: "[SECRET]",
+        begin + "\n" + "\n".join(lines): "[SECRET]",
+    }
+    frame = spark.createDataFrame(list(enumerate(cases)), "doc_id long, text string")
+    path = storage.run_folder(spark, "ledger")
+    # An earlier version of the rule has seen these texts.
+    secrets.update_ledger(frame, path, rules=(secrets.Rule("private_key", 1, "-----BEGIN [A-Z ]+-----"),))
+    clean = secrets.redact_secrets(frame, secrets.update_ledger(frame, path)).orderBy("doc_id").collect()
+    assert [r.text for r in clean] == list(cases.values())
+
+
 def _groups(texts):
     """The smallest key that each text reaches over pairs of similar texts."""
     words = {i: re.findall(r"[^\x20\x09-\x0D]+", (t or "").lower()) for i, t in texts.items()}

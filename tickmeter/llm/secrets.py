@@ -31,12 +31,23 @@ class Rule(NamedTuple):
         return f"{self.kind}@{self.version}"
 
 
+#: A private key from its BEGIN line to its END line.  Where END is missing, the key goes on over
+#: its header lines, long runs of base64 and whole lines of base64.  Line breaks can be escaped.
+#: All repeats are possessive, so a long key needs neither backtracking nor a deep stack.
+_BREAK = r"(?:\r?\n|\\r\\n|\\n)[\x20\t]*+"
+_PRIVATE_KEY = (
+    r"-----BEGIN [A-Z ]{0,40}PRIVATE KEY-----"
+    r"(?:[^-]*+(?:-{1,4}+[^-]++)*+-----END [A-Z ]{0,40}PRIVATE KEY-----"
+    rf"|(?:{_BREAK}(?:Proc-Type|DEK-Info):[^\r\n\\]*+)*+"
+    rf"(?:(?:\s|\\[rn])++[A-Za-z0-9+/]{{40,}}+=*+|{_BREAK}[A-Za-z0-9+/]++=*+(?=[\x20\t]*+(?:[\r\n\\\"']|\z)))*+)"
+)
+
 #: Spans that start together are listed in this order.
 RULES = (
     Rule("assign", 1, r"""(?i)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", 2, 6),
     Rule("access", 1, r"AKIA[A-Z0-9]{16,}"),
     Rule("hex", 1, r"[0-9a-f]{24,}"),
-    Rule("private_key", 1, r"-----BEGIN [A-Z ]{0,40}PRIVATE KEY-----"),
+    Rule("private_key", 2, _PRIVATE_KEY),
 )
 
 LEDGER_SCHEMA = "blob_id string, rules array<string>, spans array<struct<start:int,rank:int,kind:string,end:int>>"
