@@ -36,26 +36,33 @@ _COUNTS = "lang string, source string, term string, n long, docs long"
 _FOUND = "lang string, source string, part string, item string, value long"
 
 
-def count_terms(texts: pa.Array) -> pa.Table:
-    """Columns ``doc`` (position in ``texts``), ``term`` and ``n``, its occurrences there."""
+def count_terms(texts: pa.Array, owners: pa.Array) -> tuple[pa.Table, pa.Array]:
+    """Per owner and term, its occurrences ``n`` and documents ``docs``; ``term`` points into the array returned with it.
+
+    ``owners`` has a number for each text.
+    """
     split = pc.split_pattern_regex(pc.ascii_lower(texts), _BETWEEN_TERMS)
     coded = pc.list_flatten(split).dictionary_encode()
     found = (pa.table({"doc": pc.list_parent_indices(split), "term": coded.indices})
              .group_by(["doc", "term"]).aggregate([([], "count_all")]))
-    found = pa.table({"doc": found["doc"], "term": pc.take(coded.dictionary, found["term"]), "n": found["count_all"]})
-    return found.filter(pc.not_equal(found["term"], ""))
+    found = (pa.table({"owner": pc.take(owners, found["doc"]), "term": found["term"], "n": found["count_all"]})
+             .group_by(["owner", "term"]).aggregate([("n", "sum"), ("n", "count")]).rename_columns(["owner", "term", "n", "docs"]))
+    empty = pc.index_in(pa.scalar("", coded.dictionary.type), value_set=coded.dictionary)
+    return found.filter(pc.not_equal(found["term"], pc.fill_null(empty, -1))), coded.dictionary
 
 
 def _partial_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        for first, texts in text_slices(batch.column("text")):
-            found = count_terms(texts)
-            rows = pc.add(found["doc"], first)
-            table = pa.table({c: pc.take(batch.column(c), rows) for c in ("lang", "source")})
-            table = table.append_column("term", found["term"].cast(pa.string())).append_column("n", found["n"])
-            merged = table.group_by(["lang", "source", "term"]).aggregate([("n", "sum"), ("n", "count")])
-            yield from merged.select(["lang", "source", "term", "n_sum", "n_count"]).rename_columns(
-                ["lang", "source", "term", "n", "docs"]).to_batches()
+        lang, source = (batch.column(c).dictionary_encode() for c in ("lang", "source"))
+        width = max(1, len(source.dictionary))
+        owners = pc.add(pc.multiply(lang.indices.cast(pa.int64()), width), source.indices.cast(pa.int64()))
+        for first, texts in text_slices(batch.column("text"), 1 << 23):
+            found, terms = count_terms(texts, owners.slice(first, len(texts)))
+            lang_at = pc.divide(found["owner"], width)
+            yield from pa.table({
+                "lang": pc.take(lang.dictionary, lang_at),
+                "source": pc.take(source.dictionary, pc.subtract(found["owner"], pc.multiply(lang_at, width))),
+                "term": pc.take(terms, found["term"]).cast(pa.string()), "n": found["n"], "docs": found["docs"]}).to_batches(65_536)
 
 
 def parts_per_billion(part: np.ndarray, whole: np.ndarray) -> np.ndarray:
