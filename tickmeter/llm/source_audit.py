@@ -29,7 +29,7 @@ MIN_DOCUMENTS = 10
 #: The most distinctive terms that are listed per source.
 TOP_TERMS = 10
 #: Counts that a shard holds: one for each of its terms and each source of the language.
-SHARD_CELLS = 1 << 21
+SHARD_CELLS = 1 << 16
 
 _BETWEEN_TERMS = r"[\x00-\x40\x5B-\x60\x7B-\x7F]+"
 _COUNTS = "lang string, source string, term string, n long, docs long"
