@@ -2,14 +2,15 @@
 
 from __future__ import annotations
 
+import gzip
 import os
 
 import pytest
 
 from tests.compare import assert_same_rows
 from tickmeter.functions import clock_seconds
-from tickmeter.sources import (list_files, read_listing, read_price_files, read_sun_times, read_trips,
-                               write_headerless_csv)
+from tickmeter.sources import (list_files, read_legacy_trips, read_listing, read_price_files, read_raw_csv,
+                               read_sun_times, read_trips, read_trips_by_header, write_headerless_csv)
 
 TRIP_HEADER = ("VendorID,tpep_pickup_datetime,tpep_dropoff_datetime,passenger_count,trip_distance,RateCodeID,"
                "store_and_fwd_flag,PULocationID,DOLocationID,payment_type,fare_amount,extra,mta_tax,tip_amount,"
@@ -35,6 +36,36 @@ def test_trip_schema_binds_by_position(spark, scratch):
     assert sum(1 for r in got if r.congestion_surcharge == 2.5) == 3
 
 
+def test_trip_columns_are_matched_by_header(spark, scratch):
+    """Made-up files: other order, other names, a missing and an unknown column, compressed, empty, odd file names."""
+    full = "1,2019-01-01 00:10:00,2019-01-01 00:20:00,1,1.5,1,N,10,20,1,7.0,0.5,0.5,1.0,0.0,0.3,9.3,2.5"
+    fields, names = full.split(","), TRIP_HEADER.split(",")
+    back = [n.upper() for n in reversed(names[:-1])]
+    back[back.index("PULOCATIONID")] = ' "Pickup Zone "'
+    _write(f"{scratch}/trips/a.csv", f"{TRIP_HEADER}\n{full}\n{full}\n")
+    _write(f"{scratch}/trips/b [1] x.csv", "\ufeff" + ",".join(["note", *back]) + "\n" + ",".join(['"a, ""b"" c"', *reversed(fields[:-1])]) + "\n")
+    _write(f"{scratch}/trips/empty.csv", "")
+    with gzip.open(f"{scratch}/trips/c.csv.gz", "wt") as out:
+        out.write("total_amount,Total_Amount\n4.5,9\n")
+    got = read_trips_by_header(spark, f"{scratch}/trips", {"pickup zone": "PULocationID"})
+    assert got.columns == names
+    rows = sorted(got.collect(), key=lambda r: (r.total_amount, r.congestion_surcharge is None))
+    assert [r.total_amount for r in rows] == [4.5, 9.3, 9.3, 9.3] and rows[0].VendorID is None
+    assert rows[1] == rows[2] and rows[1].PULocationID == 10
+    assert rows[3][:-1] == rows[1][:-1] and rows[3].congestion_surcharge is None
+    _write(f"{scratch}/none/empty.csv", "")
+    assert read_trips_by_header(spark, f"{scratch}/none").isEmpty()
+
+
+def test_older_trips_and_raw_columns(spark, scratch):
+    _write(f"{scratch}/old.csv", "pickup_datetime,dropoff_datetime,pu,do,n,miles,fare,tip,total,last,last_do\n"
+                                 '2019-01-01 00:10:00,2019-01-01 00:20:00,1,2,,1.5,"$1,234.50",n/a,$7.00,,\n')
+    row = read_legacy_trips(spark, f"{scratch}/old.csv").first()
+    assert (row.pu_loc_id, row.passenger_count, row.trip_distance, row.fare_amount, row.last_do_loc_id) == (1, None, 1.5, "$1,234.50", None)
+    assert set(dict(read_raw_csv(spark, f"{scratch}/old.csv").dtypes).values()) == {"string"}
+    assert dict(read_raw_csv(spark, f"{scratch}/old.csv", infer_schema=True).dtypes)["miles"] == "double"
+
+
 def test_price_file_names_become_tickers(spark, scratch):
     names = ["F", "ABC.csv", "A B", "A+B", "BRK-W"]
     for n in names:

@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+from math import factorial
+
 import numpy as np
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tickmeter.functions import finite, parse_decimal_text, parse_date, symbol_from_ticker
@@ -68,6 +70,11 @@ def _period(horizon: str):
     }[horizon]
 
 
+def horizon_periods() -> Column:
+    """Each horizon with the first day of the period that ``date`` falls in, as an array."""
+    return F.array(*[F.struct(F.lit(h).alias("horizon"), _period(h).alias("period")) for h in HORIZONS])
+
+
 def average_growth(closes: DataFrame) -> DataFrame:
     """Per ticker and horizon: mean simple growth between consecutive observed periods.
 
@@ -77,9 +84,7 @@ def average_growth(closes: DataFrame) -> DataFrame:
     and the final mean then all reuse that partitioning.
     """
     by_ticker = closes.repartition("ticker")
-    periods = F.explode(F.array(*[F.struct(F.lit(h).alias("horizon"), _period(h).alias("period"))
-                                  for h in HORIZONS]))
-    exploded = by_ticker.select("ticker", "date", "close", periods.alias("p")).select(
+    exploded = by_ticker.select("ticker", "date", "close", F.explode(horizon_periods()).alias("p")).select(
         "ticker", "date", "close", "p.horizon", "p.period")
     period_close = exploded.groupBy("ticker", "horizon", "period").agg(
         F.max_by("close", "date").alias("close"))
@@ -161,32 +166,30 @@ def fundamentals_features(raw_bars: DataFrame, financials: DataFrame, earnings:
 # ---------------------------------------------------------------------------
 # Drivers of price
 
+def covariances(rows: DataFrame, cols: list[str]) -> tuple[int, np.ndarray]:
+    """Number of rows finite in all ``cols``, and their sample covariance matrix, from one aggregation."""
+    complete = rows.where(_and([finite(c) for c in cols]))
+    pairs = [(i, j) for i in range(len(cols)) for j in range(i, len(cols))]
+    row = complete.agg(F.count("*").alias("n"), *[F.covar_samp(cols[i], cols[j]).alias(f"c{i}_{j}") for i, j in pairs]).first()
+    cov = np.zeros((len(cols), len(cols)))
+    for i, j in pairs:
+        cov[i, j] = cov[j, i] = row[f"c{i}_{j}"] or 0.0
+    return row["n"], cov
+
+
 def price_drivers(spark: SparkSession, features: DataFrame, label: str = "last_close",
                   feature_cols: list[str] = FEATURES, min_rows: int = 12) -> DataFrame:
     """Ordinary least squares of ``label`` on the features, ranked by standardised impact.
 
-    The sufficient statistics (means and sample covariances of all columns)
-    come from one distributed aggregation; only the small covariance matrix is
-    solved on the driver.  std_coefficient = coefficient * sd(x) / sd(y).
+    Only the small covariance matrix is solved on the driver.
+    std_coefficient = coefficient * sd(x) / sd(y).
     Fewer than ``min_rows`` complete rows, or exactly collinear features, give no rows.
     """
-    cols = list(feature_cols) + [label]
-    complete = features.where(F.lit(True) if not cols else
-                              _and([finite(c) for c in cols]))
-    aggs = [F.count(F.lit(1)).alias("n")]
-    aggs += [F.covar_samp(a, b).alias(f"c{i}_{j}") for i, a in enumerate(cols) for j, b in enumerate(cols) if i <= j]
-    row = complete.agg(*aggs).first()
     schema = "feature string, coefficient double, std_coefficient double, rank int, n_rows bigint"
-    n = row["n"]
     p = len(feature_cols)
-    if n < min_rows:
-        return spark.createDataFrame([], schema)
-    cov = np.zeros((p + 1, p + 1))
-    for i in range(p + 1):
-        for j in range(i, p + 1):
-            cov[i, j] = cov[j, i] = row[f"c{i}_{j}"]
+    n, cov = covariances(features, [*feature_cols, label])
     sd = np.sqrt(np.diag(cov))
-    if np.any(sd == 0):
+    if n < min_rows or np.any(sd == 0):
         return spark.createDataFrame([], schema)
     corr = cov / np.outer(sd, sd)
     rxx = corr[:p, :p]
@@ -200,6 +203,44 @@ def price_drivers(spark: SparkSession, features: DataFrame, label: str = "last_c
     return spark.createDataFrame(rows, schema)
 
 
+def explained_shares(corr: np.ndarray) -> tuple[np.ndarray, float]:
+    """Each feature's share of the explained variance of the last column, and their sum.
+
+    ``corr`` is a correlation matrix.  A feature's share is what it adds to the explained variance when
+    it joins those before it, averaged over all orders, so related features share what they explain
+    together.  What all subsets explain follows from the matrix alone.
+    """
+    p = len(corr) - 1
+    explained = np.zeros(1 << p)
+    for subset in range(1, 1 << p):
+        own = [i for i in range(p) if subset >> i & 1]
+        known = corr[own, p]
+        explained[subset] = known @ np.linalg.pinv(corr[np.ix_(own, own)], rcond=1e-10, hermitian=True) @ known
+    subsets = np.arange(1 << p)
+    sizes = np.array([int(s).bit_count() for s in subsets])
+    weight = np.array([factorial(k) * factorial(p - k - 1) / factorial(p) for k in range(p)] + [0.0])[sizes]
+    shares = np.array([(weight * (explained[subsets | 1 << i] - explained))[subsets >> i & 1 == 0].sum() for i in range(p)])
+    return shares.clip(0), float(explained[-1])
+
+
+def price_driver_shares(spark: SparkSession, panel: DataFrame, label: str = "last_close",
+                        feature_cols: list[str] = FEATURES, min_rows: int = 12) -> DataFrame:
+    """How much of the variance of ``label`` each feature explains; see :func:`explained_shares`.
+
+    Work on the driver doubles with each feature and doesn't depend on the number of rows.  A constant
+    feature has a share of 0.  Fewer than ``min_rows`` complete rows or a constant label give no rows.
+    """
+    n, cov = covariances(panel, [*feature_cols, label])
+    sd = np.sqrt(np.diag(cov))
+    schema = "feature string, share double, r_squared double, n_rows bigint"
+    if n < min_rows or sd[-1] == 0:
+        return spark.createDataFrame([], schema)
+    scale = np.where(sd > 0, sd, 1.0)
+    shares, total = explained_shares(cov / np.outer(scale, scale))
+    shares = np.where(sd[:-1] > 0, shares, 0.0)
+    return spark.createDataFrame([(f, float(s), total, n) for f, s in zip(feature_cols, shares, strict=True)], schema)
+
+
 def _and(conds):
     out = conds[0]
     for c in conds[1:]:

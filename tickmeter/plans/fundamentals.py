@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tickmeter.operators import fundamentals as FU
+from tickmeter.operators.panel import fundamentals_panel as panel
 from tickmeter.operators.trading_days import earnings_reactions
 from tickmeter.operators.versions import restatements
 from tickmeter.sources import load_table
@@ -51,6 +52,17 @@ def earnings_price_reaction(spark: SparkSession, data_dir: str) -> DataFrame:
     return earnings_reactions(reports, closes.withColumnRenamed("ticker", "symbol"))
 
 
+def fundamentals_panel(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per security and quarter: price, growth and latest company report as known at that time."""
+    closes = FU.closing_bars(load_table(spark, data_dir, "price_bars"), AS_OF, by_symbol=True)
+    return panel(closes, load_table(spark, data_dir, "financials"), load_table(spark, data_dir, "earnings"))
+
+
+def price_driver_shares(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of the price differences each feature explains, shared fairly between related ones."""
+    return FU.price_driver_shares(spark, fundamentals_panel(spark, data_dir))
+
+
 # ---------------------------------------------------------------------------
 # DuckDB statements.
 
@@ -254,3 +266,57 @@ SELECT r.symbol, r.fiscal_date, reported_date, surprise_pct, date_before, close_
 FROM r LEFT JOIN b ON b.symbol = r.symbol AND b.fiscal_date IS NOT DISTINCT FROM r.fiscal_date
        LEFT JOIN a ON a.symbol = r.symbol AND a.fiscal_date IS NOT DISTINCT FROM r.fiscal_date
 """
+
+# Works out every quarter's growth anew from all closes up to its date.
+FUNDAMENTALS_PANEL_SQL = "WITH " + _SYMBOL_CLOSES + r""",
+q AS (
+  SELECT ticker, CAST(date_trunc('quarter', date) AS DATE) AS quarter, max(date) AS date, arg_max(close, date) AS last_close
+  FROM closes GROUP BY 1, 2
+),
+known AS (
+  SELECT q.ticker, q.quarter, horizon, period, arg_max(p.close, p.date) AS close
+  FROM q JOIN periods p ON p.ticker = q.ticker AND p.date <= q.date GROUP BY ALL
+),
+rates AS (
+  SELECT ticker, quarter, horizon, CASE WHEN lag(close) OVER w <> 0 THEN close / lag(close) OVER w - 1 END AS rate
+  FROM known WINDOW w AS (PARTITION BY ticker, quarter, horizon ORDER BY period)
+),
+wide AS (
+  SELECT ticker, quarter, avg(rate) FILTER (WHERE horizon = 'daily') AS growth_daily,
+         avg(rate) FILTER (WHERE horizon = 'weekly') AS growth_weekly, avg(rate) FILTER (WHERE horizon = 'monthly') AS growth_monthly,
+         avg(rate) FILTER (WHERE horizon = '3_month') AS growth_3_month, avg(rate) FILTER (WHERE horizon = '6_month') AS growth_6_month
+  FROM rates GROUP BY ALL
+),
+e AS (
+  SELECT symbol, CAST(try_strptime(fiscalDateEnding, '%Y-%m-%d') AS DATE) AS fiscal_date, retrieved_at,
+         CASE WHEN count(DISTINCT reportedEPS) = 1 AND count(reportedEPS) = count(*) THEN max(reportedEPS) END AS eps,
+         CASE WHEN count(DISTINCT reportedDate) = 1 AND count(reportedDate) = count(*)
+              THEN CAST(try_strptime(max(reportedDate), '%Y-%m-%d') AS DATE) END AS reported_date
+  FROM earnings WHERE period = 'quarterly' GROUP BY 1, 2, 3
+  QUALIFY row_number() OVER (PARTITION BY symbol, fiscal_date ORDER BY retrieved_at) = 1
+),
+f AS (
+  SELECT symbol, item, CAST(try_strptime(fiscalDateEnding, '%Y-%m-%d') AS DATE) AS fiscal_date, retrieved_at,
+         CASE WHEN count(DISTINCT value) = 1 AND count(value) = count(*) THEN max(value) END AS value
+  FROM financials WHERE period = 'quarterly' GROUP BY 1, 2, 3, 4
+  QUALIFY row_number() OVER (PARTITION BY symbol, item, fiscal_date ORDER BY retrieved_at) = 1
+),
+n AS (
+  SELECT *, CASE WHEN regexp_matches(trim(value), '^[+-]?[0-9]+(\.[0-9]*)?$') THEN TRY_CAST(trim(value) AS DOUBLE) END AS num FROM f
+),
+items AS (
+  SELECT symbol, fiscal_date, max(num) FILTER (WHERE item = 'totalRevenue') AS total_revenue,
+         max(num) FILTER (WHERE item = 'netIncome') AS net_income, max(num) FILTER (WHERE item = 'totalAssets') AS total_assets,
+         max(num) FILTER (WHERE item = 'operatingCashflow') AS operating_cashflow
+  FROM n GROUP BY ALL
+),
+r AS (
+  SELECT q.ticker, q.quarter, e.fiscal_date, reported_date, eps FROM q JOIN e ON e.symbol = q.ticker AND e.reported_date < q.date
+  QUALIFY row_number() OVER (PARTITION BY q.ticker, q.quarter ORDER BY e.fiscal_date DESC) = 1
+)
+SELECT q.ticker AS symbol, q.quarter, q.date, last_close, r.fiscal_date, reported_date, total_revenue, net_income, total_assets,
+       operating_cashflow, eps, growth_daily, growth_weekly, growth_monthly, growth_3_month, growth_6_month
+FROM q JOIN wide ON wide.ticker = q.ticker AND wide.quarter = q.quarter
+LEFT JOIN r ON r.ticker = q.ticker AND r.quarter = q.quarter
+LEFT JOIN items ON items.symbol = q.ticker AND items.fiscal_date = r.fiscal_date
+"""

@@ -29,11 +29,12 @@ from tickmeter.operators import fundamentals as FU
 from tickmeter.operators import listing as L
 from tickmeter.operators import stats
 from tickmeter.operators import trips as T
+from tickmeter.operators.panel import fundamentals_panel as panel
 from tickmeter.operators.rows import with_content_key
 from tickmeter.operators.versions import new_rows
 from tickmeter.plans.trips import CORRELATION_COLUMNS
 from tickmeter.sources import (read_if_any, read_legacy_trips, read_listing, read_price_files, read_sun_times,
-                               read_trips, write_headerless_csv, write_table)
+                               read_trips, read_trips_by_header, write_headerless_csv, write_table)
 
 
 def price_change_outliers(spark: SparkSession, prices: str, output: str, rows: int = 14, k: float = 3.0,
@@ -146,6 +147,15 @@ def trip_kmeans(spark: SparkSession, trips: str, output: str, ks: str = "2,10",
         rows.unpersist()
 
 
+def trips_by_header(spark: SparkSession, trips: str, output: str, renamed: str = "") -> None:
+    """Trip files whose columns changed order or name -> one trip table.
+
+    ``renamed`` lists other headers as ``header:declared_name``, separated by commas.
+    """
+    names = dict(pair.split(":") for pair in renamed.split(",") if pair)
+    write_table(read_trips_by_header(spark, trips, names), output)
+
+
 def trip_history(spark: SparkSession, trips: str, legacy: str, output: str) -> None:
     """Trip files of both layouts -> one trip table."""
     write_table(T.trip_history(read_trips(spark, trips), read_legacy_trips(spark, legacy)), output)
@@ -167,6 +177,14 @@ def price_drivers(spark: SparkSession, prices: str, financials: str, earnings: s
     write_table(FU.price_drivers(spark, feats), output)
 
 
+def fundamentals_panel(spark: SparkSession, prices: str, financials: str, earnings: str, output: str,
+                       as_of: str = "2021-03-05") -> None:
+    """Price files and statement/earnings tables -> one row per security and quarter, and what drives its price."""
+    closes = FU.closing_bars(read_price_files(spark, prices), as_of, by_symbol=True)
+    write_table(panel(closes, spark.read.parquet(financials), spark.read.parquet(earnings)), f"{output}/panel")
+    write_table(FU.price_driver_shares(spark, spark.read.parquet(f"{output}/panel")), f"{output}/driver_shares")
+
+
 def export_delisted_symbols(spark: SparkSession, listing: str, output: str, as_of: str = "2021-03-05") -> None:
     """Listing CSV -> headerless one-column CSV of symbols delisted by ``as_of`` (replaces earlier output)."""
     symbols = L.delisted_as_of(read_listing(spark, listing), as_of).select("symbol")
@@ -184,6 +202,7 @@ JOBS = {f.__name__: f for f in [
     legacy_trip_features, trip_year_summary, trip_correlation_matrix, fare_regression,
     rate_code_classifier, trip_kmeans, fundamentals_features, price_drivers, export_delisted_symbols,
     trips_ingest, fare_holdout_predictions, save_trip_models, score_trips, trip_history,
+    trips_by_header, fundamentals_panel,
 ]}
 
 
