@@ -4,9 +4,11 @@ from __future__ import annotations
 
 import os
 import shutil
+from urllib.parse import unquote
 
 from pyspark.sql import functions as F
 
+from tickmeter.operators.bars import change_outliers, clean_bars
 from tickmeter.schemas import TRIP_COLUMNS
 from tickmeter.sources import load_table
 from tickmeter.streaming import prices as SP
@@ -133,3 +135,25 @@ def test_a_result_without_its_version_is_not_read(spark, scratch):
     bucket = os.path.basename(next(d for d, _, _ in os.walk(f"{scratch}/out/bars") if "bucket=" in os.path.basename(d)))
     spark.createDataFrame(before).write.parquet(f"{scratch}/out/bars/{bucket}/version=2")
     assert SP.read_bars(spark, f"{scratch}/out").collect() == before
+
+
+def test_late_bars_change_only_their_ticker(spark, small_dir, scratch):
+    """Bars arrive in shuffled parts over several runs; results equal the batch analyses of all bars, late ones included."""
+    bars = load_table(spark, small_dir, "price_bars").toPandas()
+    names = bars["source_file"].str.rsplit("/", n=1).str[1].map(unquote)
+    late = names.min()
+    for run in range(3):
+        os.makedirs(f"{scratch}/in/{run}")
+        for name, rows in bars.groupby(names):
+            rows = rows.sample(frac=1, random_state=7).drop(columns="source_file")
+            held = len(rows) // 3 if name == late else 0
+            part = rows[:held] if run == 2 else rows[held + run::2]
+            if len(part):
+                part.to_csv(f"{scratch}/in/{run}/{name}", index=False)
+        SP.outliers_stream(spark, f"{scratch}/in/*", f"{scratch}/out", f"{scratch}/ckpt")
+    last = spark.read.parquet(f"{scratch}/out/outliers").where("batch_id = 2")
+    assert [r.ticker for r in last.select("ticker").distinct().collect()] == [late]
+    want = change_outliers(clean_bars(load_table(spark, small_dir, "price_bars")))
+    rounded = lambda df: {(r.ticker, r.date, round(r.change, 6), round(r.upper, 6)) for r in df.collect()}
+    assert want.count() and rounded(SP.read_outliers(spark, f"{scratch}/out")) == rounded(want)
+    assert SP.read_outliers(spark, f"{scratch}/nothing").isEmpty()

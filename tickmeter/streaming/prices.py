@@ -1,23 +1,30 @@
 """Price-file streams: clean bar table with quarantine, newest bar per ticker, change outliers.
 
-A ticker's results need its whole history, as a late bar can change the fourteen-row changes
-around it.  Each micro-batch therefore only stages its usable bars, in buckets by a hash of the
-ticker.  Results are then brought up to date once per trigger, for buckets with new bars alone.
-A bucket's result gets a new version beside the old one, and readers move to it when it is
-complete, so a stopped run leaves the earlier result readable.
+The newest bars and the outliers are kept by ticker: streaming state holds a ticker's bars in
+the order of their dates, so a new bar, late ones included, costs work for its own ticker only.
+A ticker's history is bounded by the trading calendar.
+
+The bar table is too large for that.  Each micro-batch stages its usable bars, in buckets by a
+hash of the ticker, and buckets with new bars are brought up to date once per trigger.
+A bucket gets a new version beside the old one, and readers move to it when it is
+complete, so a stopped run leaves the earlier table readable.
 """
 
 from __future__ import annotations
 
-from typing import Callable
+from collections.abc import Callable, Iterator
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
-from tickmeter.operators.bars import BAR_VALUES, RAW_BAR_COLUMNS, change_outliers, resolve_repeats, tag_bars
+from tickmeter.operators.bars import BAR_VALUES, RAW_BAR_COLUMNS, resolve_repeats, tag_bars
 from tickmeter.schemas import PRICE_FILE_SCHEMA
 from tickmeter.sources.tables import read_if_any
-from tickmeter.streaming.common import MAX_FILE_AGE, read_batches, run, stream_identity, with_trigger, write_batch
+from tickmeter.streaming.common import (MAX_FILE_AGE, read_batches, run, stream_identity, use_rocksdb_state, with_trigger,
+                                        write_batch)
 
 #: Parts of the staged bars that are brought up to date on their own.
 BUCKETS = 64
@@ -62,13 +69,6 @@ def check_bars(raw: DataFrame) -> DataFrame:
     return tagged.withColumns({"reason": reason, "bucket": _bucket()})
 
 
-def latest_bar(bars: DataFrame) -> DataFrame:
-    """Per ticker: its newest resolved bar and the number of usable dates."""
-    newest = F.max_by(F.struct("date", *BAR_VALUES), F.col("date"))
-    return bars.groupBy("ticker").agg(newest.alias("b"), F.count(F.lit(1)).alias("n_days")).select(
-        "ticker", "b.date", *[f"b.{v}" for v in BAR_VALUES], "n_days")
-
-
 def _unresolved(staged: DataFrame) -> DataFrame:
     """All rows of the (ticker, date) keys whose rows disagree."""
     keys = resolve_repeats(staged, conflicts=True).select("ticker", "date")
@@ -166,25 +166,108 @@ def read_quarantine(spark: SparkSession, output: str) -> DataFrame:
     return bad.unionByName(unresolved)
 
 
+# ---------------------------------------------------------------------------
+# Results kept by ticker
+
+#: A ticker's bars as they lie in the state; ``clash`` marks days with disagreeing rows.
+_HISTORY = np.dtype([("day", "i4"), ("open", "f8"), ("high", "f8"), ("low", "f8"), ("close", "f8"), ("volume", "i8"), ("clash", "?")])
+
+
+def add_bars(history: np.ndarray, new: np.ndarray) -> np.ndarray:
+    """Bars of one ticker by date, with ``new`` ones taken in: equal bars count once, and a day whose bars
+    disagree is marked for good."""
+    bars = np.concatenate([history, new])
+    bars = bars[np.argsort(bars["day"], kind="stable")]
+    first = np.flatnonzero(np.diff(bars["day"], prepend=np.int32(-2**31)))
+    same = np.repeat(first, np.diff(first, append=len(bars)))
+    clash = bars["clash"].copy()
+    for v in BAR_VALUES:
+        clash |= bars[v] != bars[v][same]
+    out = bars[first]
+    out["clash"] = np.logical_or.reduceat(clash, first) if len(first) else clash
+    return out
+
+
+def newest_bar(bars: np.ndarray) -> pd.DataFrame:
+    """The last bar and the number of days."""
+    return pd.DataFrame({**{c: bars[c][-1:] for c in ("day", *BAR_VALUES)}, "n_days": [len(bars)] * min(1, len(bars))})
+
+
+def outlying_changes(rows: int, k: float) -> Callable[[np.ndarray], pd.DataFrame]:
+    """As :func:`tickmeter.operators.bars.change_outliers`, for the bars of one ticker."""
+    def find(bars: np.ndarray) -> pd.DataFrame:
+        change = bars["open"][rows:] - bars["open"][:-rows]
+        mean, deviation = (change.mean(), change.std(ddof=1)) if len(change) > 1 else (np.nan, np.nan)
+        upper, lower = mean + k * deviation, mean - k * deviation
+        at = np.flatnonzero((change > upper) | (change < lower))
+        return pd.DataFrame({"day": bars["day"][at], "open": bars["open"][at], "change": change[at]}).assign(
+            mean=mean, stddev=deviation, upper=upper, lower=lower)
+    return find
+
+
+def _update_ticker(compute: Callable[[np.ndarray], pd.DataFrame], columns: list[str]):
+    """Take new bars into a ticker's state and return its whole new result, or a row without a day if that is empty."""
+    def update(key: tuple, frames: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+        history = np.frombuffer(state.get[0], _HISTORY) if state.exists else np.zeros(0, _HISTORY)
+        for frame in frames:
+            new = np.zeros(len(frame), _HISTORY)
+            for c in ("day", *BAR_VALUES):
+                new[c] = frame[c]
+            history = add_bars(history, new)
+        state.update((history.tobytes(),))
+        result = compute(history[~history["clash"]])
+        if result.empty:
+            result = pd.DataFrame({"day": pd.array([None], "Int32")})
+        yield result.assign(ticker=key[0]).reindex(columns=columns)
+    return update
+
+
+def _keyed_stream(spark: SparkSession, source: str, output: str, checkpoint: str, name: str,
+                  compute: Callable[[np.ndarray], pd.DataFrame], trigger: str | None, max_files_per_trigger: int | None):
+    """Keep result ``name`` of every ticker current; each batch adds the new results of its tickers."""
+    use_rocksdb_state(spark)
+    schema = _SCHEMAS[name].replace("date date", "day int")
+    columns = [field.split()[0] for field in schema.split(", ")]
+    bars = check_bars(price_source(spark, source, max_files_per_trigger)).where("reason IS NULL")
+    results = bars.select("ticker", F.unix_date("date").alias("day"), *BAR_VALUES).groupBy("ticker").applyInPandasWithState(
+        _update_ticker(compute, columns), schema, "history binary", "update", GroupStateTimeout.NoTimeout)
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        written = batch.withColumn("written", F.current_timestamp())
+        write_batch(written, f"{output}/{name}", stream_identity(batch.sparkSession, checkpoint), batch_id)
+
+    writer = results.writeStream.outputMode("update").foreachBatch(handle).option("checkpointLocation", checkpoint)
+    return run(with_trigger(writer, trigger).start(), trigger)
+
+
+def _read_keyed(spark: SparkSession, output: str, name: str) -> DataFrame:
+    """Each ticker's newest result, which is that of its last batch."""
+    rows = read_batches(spark, f"{output}/{name}", _SCHEMAS[name].replace("date date", "day int") + ", written timestamp")
+    newest = rows.groupBy("ticker").agg(F.max("written").alias("written"))
+    fields = [F.date_from_unix_date("day").alias("date") if f == "date date" else f.split()[0] for f in _SCHEMAS[name].split(", ")]
+    return rows.join(newest, ["ticker", "written"]).where("day IS NOT NULL").select(*fields)
+
+
 def latest_bar_stream(spark: SparkSession, source: str, output: str, checkpoint: str,
                       trigger: str | None = "available_now", max_files_per_trigger: int | None = None):
-    """Keep the newest clean bar of every ticker current as files arrive."""
-    results = {"newest": lambda staged: latest_bar(resolve_repeats(staged))}
-    return _stream(spark, source, output, checkpoint, results, trigger, max_files_per_trigger)
+    """Keep the newest clean bar of every ticker current as files arrive.
+
+    What is known of a ticker lies in the checkpoint; a new checkpoint starts over with the files that are there.
+    """
+    return _keyed_stream(spark, source, output, checkpoint, "newest", newest_bar, trigger, max_files_per_trigger)
 
 
 def read_latest_bars(spark: SparkSession, output: str) -> DataFrame:
     """Per ticker, its newest bar and number of usable days."""
-    return _read(spark, output, "newest")
+    return _read_keyed(spark, output, "newest")
 
 
 def outliers_stream(spark: SparkSession, source: str, output: str, checkpoint: str, rows: int = 14, k: float = 3.0,
                     trigger: str | None = "available_now", max_files_per_trigger: int | None = None):
-    """Keep the fourteen-row change outliers current as files arrive."""
-    results = {"outliers": lambda staged: change_outliers(resolve_repeats(staged), rows=rows, k=k)}
-    return _stream(spark, source, output, checkpoint, results, trigger, max_files_per_trigger)
+    """Keep the fourteen-row change outliers current as files arrive; see :func:`latest_bar_stream`."""
+    return _keyed_stream(spark, source, output, checkpoint, "outliers", outlying_changes(rows, k), trigger, max_files_per_trigger)
 
 
 def read_outliers(spark: SparkSession, output: str) -> DataFrame:
     """The current outliers, with the statistics they were judged by."""
-    return _read(spark, output, "outliers")
+    return _read_keyed(spark, output, "outliers")
