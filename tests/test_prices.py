@@ -110,3 +110,14 @@ def test_outlier_review_labels(spark):
     report = spark.createDataFrame([("S", first.date.isoformat())], "symbol string, reportedDate string")
     again = {r.date: r for r in outlier_context(bars, report, listing, k=1.0).collect()}
     assert again[first.date].context == "event"
+
+
+def test_growth_days_below_a_cap(spark):
+    """The cap is strict, and tickers at or above it leave the statistics as well."""
+    rows = [(t, f"2021-01-{d + 1:02d}", float(n - d if d < n else 1)) for t, n in (("A", 3), ("B", 4), ("C", 9)) for d in range(10)]
+    bars = spark.createDataFrame(rows, "ticker string, date string, open double")
+    totals = {r.ticker: r.growth_days for r in B.growth_days(bars).collect()}
+    assert totals == {"A": 2, "B": 3, "C": 8}
+    kept = B.growth_days(bars, max_total=8)
+    assert {r.ticker for r in kept.collect()} == {"A", "B"}
+    assert B.upper_outliers(kept, k=0.5).first().mean == 2.5

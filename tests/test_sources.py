@@ -123,8 +123,12 @@ def test_file_listing(spark, scratch):
     for odd in ("50%", "C%20D", "a+b c"):
         _write(f"{scratch}/odd/{odd}", "1")
     assert {r.name for r in list_files(spark, f"{scratch}/odd").collect()} == {"50%", "C%20D", "a+b c"}
+    for hidden in (".draft.csv", "_marker"):
+        _write(f"{scratch}/root/a/{hidden}", "4444")
+    assert {r.name for r in list_files(spark, f"{scratch}/root", glob="[!._]*", batch=2).collect()} == {"x.csv", "y.csv", "z.txt"}
     everything = list_files(spark, f"{scratch}/root").collect()
-    assert len(everything) == 3 and all(r.modified is not None for r in everything)
+    assert {".draft.csv", "_marker"} < {r.name for r in everything}
+    assert len(everything) == 5 and all(r.modified is not None for r in everything)
 
 
 def test_darkness_job_over_files_matches_tables(spark, scratch, small_dir):

@@ -9,8 +9,11 @@ need no join.
 from __future__ import annotations
 
 import math
+from collections.abc import Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
 
+import numpy as np
+import pandas as pd
 from pyspark.ml.clustering import KMeans
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -185,3 +188,102 @@ def elbow(spark: SparkSession, sample: DataFrame, ks=range(2, 20), seed: int = 1
         return spark.createDataFrame(rows, "k int, n_sample bigint, cost double")
     finally:
         cached.unpersist()
+
+
+# ---------------------------------------------------------------------------
+# Number of clusters
+
+def weighted_points(rows: DataFrame, features=KMEANS_FEATURES) -> DataFrame:
+    """Each distinct feature row once, with its ``weight``; hours, months and distances repeat a lot."""
+    return assemble(rows.groupBy(*features).agg(F.count("*").cast("double").alias("weight")), list(features))
+
+
+def nested_clusterings(points: DataFrame, ks: Sequence[int], seed: int = 1, max_iter: int = 20, features=KMEANS_FEATURES,
+                       parallelism: int = 6) -> dict[int, float]:
+    """Cost of k-means for each k of weighted ``points``; it never rises with k.
+
+    The fits run side by side.  Where one found a worse optimum than a smaller k did, the centres of
+    the smaller k and the point farthest from them take its place.
+    """
+    def scored(centers: list[list[float]]) -> tuple[float, list[list[float]], list[float]]:
+        assigned = assign(points, centers, features)
+        row = assigned.agg(F.sum(F.col("sq_distance") * F.col("weight")).alias("cost"),
+                           F.max_by(F.array(*[F.col(f).cast("double") for f in features]), "sq_distance").alias("far")).first()
+        return row["cost"], centers, row["far"]
+
+    def one(k: int) -> tuple[float, list[list[float]], list[float]]:
+        if k == 1:
+            mean = points.agg(*[F.sum(F.col(f) * F.col("weight")) / F.sum("weight") for f in features]).first()
+            return scored([list(mean)])
+        return scored(centers_of(KMeans(k=k, seed=seed, maxIter=max_iter, weightCol="weight").fit(points)))
+
+    with ThreadPoolExecutor(parallelism) as pool:
+        found = dict(zip(ks, pool.map(one, ks), strict=True))
+    for before, k in zip(ks, ks[1:]):
+        if found[k][0] > found[before][0]:
+            found[k] = min(scored([*found[before][1], found[before][2]]), found[before], key=lambda f: f[0])
+    return {k: f[0] for k, f in found.items()}
+
+
+def cluster_array(points: np.ndarray, k: int, rng: np.random.Generator, max_iter: int = 20) -> float:
+    """Cost of k-means on an array that fits one task; first centres are drawn by squared distance."""
+    centers = points[rng.integers(len(points))][None]
+    distance = ((points - centers[0]) ** 2).sum(axis=1)
+    while len(centers) < k and distance.sum() > 0:
+        centers = np.vstack([centers, points[rng.choice(len(points), p=distance / distance.sum())]])
+        distance = np.minimum(distance, ((points - centers[-1]) ** 2).sum(axis=1))
+    for _ in range(max_iter):
+        every = ((points[:, None] - centers) ** 2).sum(axis=2)
+        own = every.argmin(axis=1)
+        size = np.bincount(own, minlength=len(centers))
+        moved = np.stack([np.bincount(own, points[:, j], len(centers)) for j in range(points.shape[1])], axis=1) / np.maximum(size, 1)[:, None]
+        moved = np.where(size[:, None] > 0, moved, centers)
+        if np.array_equal(moved, centers):
+            break
+        centers = moved
+    return float(((points[:, None] - centers) ** 2).sum(axis=2).min(axis=1).sum())
+
+
+def reference_costs(spark: SparkSession, low: Sequence[float], high: Sequence[float], ks: Sequence[int], sets: int, size: int,
+                    seed: int = 1) -> dict[int, list[float]]:
+    """Per k, the costs of ``sets`` sets of ``size`` points drawn evenly from the box between ``low`` and ``high``.
+
+    Each set is drawn and clustered in a task of its own.
+    """
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            for number in batch["id"]:
+                rng = np.random.default_rng([seed, number])
+                points = rng.uniform(low, high, (size, len(low)))
+                yield pd.DataFrame({"number": number, "k": ks, "cost": [cluster_array(points, k, rng) for k in ks]})
+
+    rows = spark.range(0, sets, 1, sets).mapInPandas(run, "number long, k int, cost double").orderBy("number").collect()
+    return {k: [r["cost"] for r in rows if r["k"] == k] for k in ks}
+
+
+def choose_clusters(spark: SparkSession, rows: DataFrame, ks: Sequence[int] = range(1, 20), sets: int = 10, size: int = 10_000,
+                    seed: int = 1, features=KMEANS_FEATURES) -> DataFrame:
+    """The gap statistic: per k, how much lower the cost is than that of evenly spread points, and the chosen k.
+
+    Costs are compared as ln(cost / rows).  ``error`` is the deviation over the reference sets, widened for their
+    number.  Chosen is the smallest k whose gap is within one error of the next k's, else the largest.
+    A k with a cost of 0, and any larger one, gets no row.
+    """
+    points = weighted_points(rows, features).persist()
+    try:
+        box = points.agg(F.sum("weight").alias("n"), *[F.min(f).cast("double") for f in features], *[F.max(f).cast("double") for f in features]).first()
+        costs = nested_clusterings(points, list(ks), seed, features=features) if box["n"] else {}
+    finally:
+        points.unpersist()
+    first = max(costs.values(), default=0.0)
+    left = [k for k in ks if costs.get(k, 0.0) > 1e-12 * first]
+    found = []
+    if left:
+        spread = reference_costs(spark, box[1:1 + len(features)], box[1 + len(features):], left, sets, size, seed)
+        for k in left:
+            logs = np.log(np.array(spread[k]) / size)
+            own = math.log(costs[k] / box["n"])
+            found.append([k, own, float(logs.mean()), float(logs.std() * math.sqrt(1 + 1 / sets)), float(logs.mean()) - own])
+    chosen = next((a[0] for a, b in zip(found, found[1:]) if a[4] >= b[4] - b[3]), left[-1] if left else None)
+    return spark.createDataFrame([(*f, f[0] == chosen) for f in found],
+                                 "k int, log_cost double, reference_log_cost double, error double, gap double, chosen boolean")

@@ -17,7 +17,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tickmeter.functions import finite, increase_flag, parse_date, ticker_from_path
+from tickmeter.functions import increase_flag, outside_limits, parse_date, ticker_from_path
 
 BAR_VALUES = ("open", "high", "low", "close", "volume")
 RAW_BAR_COLUMNS = ("source_file", "timestamp") + BAR_VALUES
@@ -105,11 +105,8 @@ def price_change(bars: DataFrame, col: str = "open", rows: int = 14, direction:
     backward: value[t] - value[t - rows]  (NULL for the oldest ``rows`` rows)
     ``other_out`` also keeps the neighbour value under that name.
     """
-    _check_direction(direction)
-    w = _series_window()
-    other = F.lead(col, rows).over(w) if direction == "forward" else F.lag(col, rows).over(w)
     tmp = other_out or "_other"
-    df = bars.withColumn(tmp, other)
+    df = offset_value(bars, col, rows, direction, tmp)
     change = (F.col(tmp) - F.col(col)) if direction == "forward" else (F.col(col) - F.col(tmp))
     df = df.withColumn(out, change)
     return df if other_out else df.drop(tmp)
@@ -140,9 +137,7 @@ def change_outliers(bars: DataFrame, col: str = "open", rows: int = 14, k: float
     """
     changed = price_change(bars, col=col, rows=rows, direction=direction)
     limited = with_group_limits(changed, "change", k=k)
-    return (limited
-            .where(F.col("stddev").isNotNull()
-                   & ((F.col("change") > F.col("upper")) | (F.col("change") < F.col("lower"))))
+    return (limited.where(F.col("stddev").isNotNull() & outside_limits("change", "lower", "upper"))
             .select("ticker", "date", col, "change", "mean", "stddev", "upper", "lower"))
 
 
@@ -168,17 +163,19 @@ def growth_flags(bars: DataFrame, col: str = "open", direction: str = "forward",
     backward: 1 when value[t] > value[t-1], a real day-over-day rise.
     Both neighbours must exist and be non-zero; otherwise 0.
     """
-    _check_direction(direction)
-    w = _series_window()
-    other = F.lead(col, 1).over(w) if direction == "forward" else F.lag(col, 1).over(w)
-    return bars.withColumn(out, increase_flag(other, F.col(col)))
+    beside = offset_value(bars, col, 1, direction, "_other")
+    return beside.withColumn(out, increase_flag("_other", col)).drop("_other")
+
 
+def growth_days(bars: DataFrame, col: str = "open", direction: str = "forward", max_total: int | None = None) -> DataFrame:
+    """Per ticker: growth_days = sum of the day flag, n_rows = its bars.
 
-def growth_days(bars: DataFrame, col: str = "open", direction: str = "forward") -> DataFrame:
-    """Per ticker: growth_days = sum of the day flag, n_rows = its bars."""
+    ``max_total`` keeps only tickers with strictly fewer growth days.
+    """
     flagged = growth_flags(bars, col=col, direction=direction)
-    return flagged.groupBy("ticker").agg(F.sum("flag").cast("bigint").alias("growth_days"),
-                                         F.count(F.lit(1)).alias("n_rows"))
+    totals = flagged.groupBy("ticker").agg(F.sum("flag").cast("bigint").alias("growth_days"),
+                                           F.count(F.lit(1)).alias("n_rows"))
+    return totals if max_total is None else totals.where(F.col("growth_days") < max_total)
 
 
 def upper_outliers(totals: DataFrame, value: str = "growth_days", k: float = 3.0) -> DataFrame:

@@ -7,7 +7,7 @@ while trips are reduced to one row per day before meeting the calendar.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickmeter.functions import clock_seconds, parse_timestamp
@@ -93,3 +93,48 @@ def darkness_correlation(lined_up: DataFrame) -> DataFrame:
         F.count_if(F.col("evening_rides").isNotNull() & F.col("evening_dark").isNotNull()).alias("n_evening"),
         _paired_corr("morning_rides", "morning_dark").alias("morning_corr"),
         _paired_corr("evening_rides", "evening_dark").alias("evening_corr"))
+
+
+#: So many resamples put both limits within half a percentile of their true place, but for one run in billions.
+RESAMPLES, BLOCK_DAYS = 40_000, 7
+
+
+def correlation_interval(lined_up: DataFrame, part: str, block: int = BLOCK_DAYS, resamples: int = RESAMPLES) -> DataFrame:
+    """Correlation of a part's rides with its darkness, and the 95% interval of a block bootstrap.
+
+    Neighbouring days resemble each other, so a resample is made of blocks of consecutive days; the last day
+    is followed by the first.  Blocks are drawn by hash, so reruns agree.  The sums of each possible block are
+    worked out once: there is one for each day of the calendar, and a resample only adds some of them up.
+    Resamples in which either side is constant are left out.  ``corr`` and the interval are NULL with
+    fewer than two days or a constant side.
+    """
+    days = lined_up.where(F.col(f"{part}_dark").isNotNull()).select(
+        "date", F.col(f"{part}_rides").cast("double").alias("x"), F.col(f"{part}_dark").cast("double").alias("y"))
+    size = days.agg(F.count("*").alias("n_days"), F.round(F.avg("x")).alias("mid_x"), F.round(F.avg("y")).alias("mid_y"))
+    n = F.col("n_days")
+    # Whole numbers around 0, whose sums don't depend on the order of the rows.  One row per day of the calendar, in one task.
+    placed = (days.withColumn("place", F.row_number().over(Window.orderBy("date")).cast("long") - 1).crossJoin(F.broadcast(size))
+              .withColumns({"x": F.col("x") - F.col("mid_x"), "y": F.col("y") - F.col("mid_y")}))
+    moments = {"sx": F.col("x"), "sy": F.col("y"), "xx": F.col("x") ** 2, "yy": F.col("y") ** 2, "xy": F.col("x") * F.col("y")}
+
+    def added(rows: DataFrame, keys: list[str], values: dict[str, Column], low: str = "", high: str = "") -> DataFrame:
+        return rows.groupBy(*keys).agg(*[F.sum(v).alias(name) for name, v in values.items()], *[
+            f(side + c).alias(name + c) for c in "xy" for f, side, name in ((F.min, low, "low_"), (F.max, high, "high_"))])
+
+    spread = F.sqrt((n * F.col("xx") - F.col("sx") ** 2) * (n * F.col("yy") - F.col("sy") ** 2))
+    corr = F.when((F.col("low_x") < F.col("high_x")) & (F.col("low_y") < F.col("high_y")), (n * F.col("xy") - F.col("sx") * F.col("sy")) / spread)
+    whole = added(placed, ["n_days"], moments).select("n_days", corr.alias("corr"))
+
+    number = F.ceil(n / block)
+    ahead = F.explode(F.sequence(F.lit(0).cast("long"), F.least(n, F.lit(block).cast("long")) - 1))
+    steps = placed.select("*", ahead.alias("ahead")).withColumn("start", F.pmod(F.col("place") - F.col("ahead"), n))
+    blocks = (added(steps, ["start"], moments).withColumn("last", F.lit(False))
+              .unionByName(added(steps.where(F.col("ahead") < n - block * (number - 1)), ["start"], moments).withColumn("last", F.lit(True))))
+    draws = (lined_up.sparkSession.range(resamples).withColumnRenamed("id", "resample").crossJoin(F.broadcast(size.select("n_days").where("n_days > 1")))
+             .select("resample", "n_days", F.explode(F.sequence(F.lit(1).cast("long"), number)).alias("i"))
+             .select("resample", "n_days", F.pmod(F.xxhash64("resample", "i"), n).alias("start"), (F.col("i") == number).alias("last")))
+    drawn = added(draws.join(F.broadcast(blocks), ["start", "last"]), ["resample", "n_days"], {m: F.col(m) for m in moments}, "low_", "high_")
+    limits = drawn.agg(F.percentile(corr, F.array(F.lit(0.025), F.lit(0.975))).alias("limits"))
+    known = F.col("corr").isNotNull()
+    return size.select("n_days").join(whole, "n_days", "left").crossJoin(F.broadcast(limits)).select(
+        F.lit(part).alias("part"), "n_days", "corr", F.when(known, F.col("limits")[0]).alias("low"), F.when(known, F.col("limits")[1]).alias("high"))

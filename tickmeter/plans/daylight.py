@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tickmeter.operators import daylight as D
+from tickmeter.session import stored
 from tickmeter.sources import load_table
 
 
@@ -47,6 +48,12 @@ def darkness_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
     return D.darkness_correlation(rides_with_darkness(spark, data_dir))
 
 
+def darkness_correlation_interval(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The same correlations with 95% intervals that allow for the likeness of neighbouring days."""
+    lined = stored(rides_with_darkness(spark, data_dir), "rides_with_darkness")
+    return D.correlation_interval(lined, "morning").unionByName(D.correlation_interval(lined, "evening"))
+
+
 # ---------------------------------------------------------------------------
 # DuckDB statements over views named sun_times and trips.
 

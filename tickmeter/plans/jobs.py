@@ -29,11 +29,14 @@ from tickmeter.operators import fundamentals as FU
 from tickmeter.operators import listing as L
 from tickmeter.operators import stats
 from tickmeter.operators import trips as T
+from tickmeter.operators.growth_rates import growth_rate_outliers as rate_outliers
+from tickmeter.operators.growth_rates import rise_counts
 from tickmeter.operators.panel import fundamentals_panel as panel
+from tickmeter.operators.profile import column_profile as profile
 from tickmeter.operators.rows import with_content_key
 from tickmeter.operators.versions import new_rows
 from tickmeter.plans.trips import CORRELATION_COLUMNS
-from tickmeter.sources import (read_if_any, read_legacy_trips, read_listing, read_price_files, read_sun_times,
+from tickmeter.sources import (read_if_any, read_legacy_trips, read_listing, read_price_files, read_raw_csv, read_sun_times,
                                read_trips, read_trips_by_header, write_headerless_csv, write_table)
 
 
@@ -45,14 +48,24 @@ def price_change_outliers(spark: SparkSession, prices: str, output: str, rows: i
 
 
 def growth_day_outliers(spark: SparkSession, prices: str, output: str, k: float = 3.0,
-                        direction: str = "forward", infer_schema: bool = True) -> None:
-    """Daily-bar files -> securities with unusually many growth days."""
+                        direction: str = "forward", infer_schema: bool = True, max_total: int | None = None) -> None:
+    """Daily-bar files -> securities with unusually many growth days, of those with fewer than ``max_total``."""
     raw = read_price_files(spark, prices, infer_schema=_bool(infer_schema))
-    totals = B.growth_days(B.clean_bars(raw), direction=direction)
+    totals = B.growth_days(B.clean_bars(raw), direction=direction, max_total=None if max_total is None else int(max_total))
     write_table(B.upper_outliers(totals, k=float(k)).select("ticker", "growth_days", "mean", "stddev", "upper"),
                 output)
 
 
+def growth_rate_outliers(spark: SparkSession, prices: str, output: str, level: float = 0.05) -> None:
+    """Daily-bar files -> securities that rise more often than chance allows."""
+    write_table(rate_outliers(rise_counts(B.clean_bars(read_price_files(spark, prices))), level=float(level)), output)
+
+
+def column_profile(spark: SparkSession, files: str, output: str, infer_schema: bool = False) -> None:
+    """Headed CSV files of any layout -> a profile of every column, as text or with inferred types."""
+    write_table(profile(read_raw_csv(spark, files, infer_schema=_bool(infer_schema))), output)
+
+
 def price_ticker_summary(spark: SparkSession, prices: str, output: str, infer_schema: bool = True) -> None:
     """Daily-bar files -> per-security row count and open/close extremes."""
     from tickmeter.plans.prices import ticker_summary
@@ -202,7 +215,7 @@ JOBS = {f.__name__: f for f in [
     legacy_trip_features, trip_year_summary, trip_correlation_matrix, fare_regression,
     rate_code_classifier, trip_kmeans, fundamentals_features, price_drivers, export_delisted_symbols,
     trips_ingest, fare_holdout_predictions, save_trip_models, score_trips, trip_history,
-    trips_by_header, fundamentals_panel,
+    trips_by_header, fundamentals_panel, growth_rate_outliers, column_profile,
 ]}
 
 

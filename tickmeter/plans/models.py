@@ -169,6 +169,11 @@ def trip_cluster_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.createDataFrame(quality, "k int, n bigint, cost double, silhouette double")
 
 
+def trip_cluster_choice(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The number of trip clusters by the gap statistic, for k = 1 to 19."""
+    return K.choose_clusters(spark, T.complete_timed_trips(_trips(spark, data_dir)))
+
+
 def trip_cluster_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per k = 10 cluster and feature: size, mean, sd and gap from the overall mean."""
     rows = _cluster_rows(spark, data_dir)

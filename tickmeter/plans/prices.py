@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 from tickmeter.functions import days_ago, symbol_from_ticker, ticker_from_path
 from tickmeter.operators.bars import (change_outliers, change_stats, clean_bars, growth_days,
                                       price_change, tag_bars, top_by, upper_outliers)
+from tickmeter.operators.growth_rates import growth_rate_outliers as rate_outliers
+from tickmeter.operators.growth_rates import rise_counts
 from tickmeter.operators.trading_days import price_gap_days as gap_days
 from tickmeter.operators.trading_days import symbol_bars
 from tickmeter.sources import load_table
@@ -58,6 +60,11 @@ def growth_day_outliers_backward(spark: SparkSession, data_dir: str) -> DataFram
     return upper_outliers(totals, k=3.0).select("ticker", "growth_days", "mean", "stddev", "upper")
 
 
+def growth_rate_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per ticker, whether its open rises more often than chance allows at the rate of all tickers."""
+    return rate_outliers(rise_counts(clean_bars(_raw(spark, data_dir))))
+
+
 def top_growth_tickers(spark: SparkSession, data_dir: str) -> DataFrame:
     """The twenty tickers with the most forward growth days, ranked from 1."""
     totals = growth_days(clean_bars(_raw(spark, data_dir)), direction="forward")
@@ -285,3 +292,22 @@ SELECT s.symbol, first_date, last_date, delisted_on,
 FROM s LEFT JOIN c ON c.day > first_date LEFT JOIN d ON d.symbol = s.symbol AND d.date = c.day
 GROUP BY ALL
 """
+
+GROWTH_RATE_OUTLIERS_SQL = "WITH " + CLEAN_BARS_SQL + r""",
+steps AS (SELECT ticker, open, lag(open) OVER (PARTITION BY ticker ORDER BY date) AS before FROM bars),
+counts AS (
+  SELECT ticker, count(*) AS n_days, count(*) FILTER (WHERE open > before) AS rises
+  FROM steps WHERE open <> 0 AND before <> 0 GROUP BY ticker
+),
+rated AS (SELECT *, (SELECT sum(rises) / sum(n_days) FROM counts) AS base_rate FROM counts),
+terms AS (SELECT *, unnest(range(rises, n_days + 1)) AS k FROM rated),
+tested AS (
+  SELECT ticker, n_days, rises, base_rate, least(1.0, sum(exp(
+           lgamma(n_days + 1) - lgamma(k + 1) - lgamma(n_days - k + 1) + k * ln(base_rate) + (n_days - k) * ln(1 - base_rate)))) AS p_value
+  FROM terms GROUP BY ALL
+),
+ranked AS (SELECT *, p_value * count(*) OVER () / count(*) OVER (ORDER BY p_value) AS f FROM tested)
+SELECT ticker, n_days, rises, base_rate, p_value, min(f) OVER (ORDER BY p_value DESC) AS q_value,
+       min(f) OVER (ORDER BY p_value DESC) <= 0.05 AS is_outlier
+FROM ranked
+"""
