@@ -233,8 +233,7 @@ def cluster_array(points: np.ndarray, k: int, rng: np.random.Generator, max_iter
         centers = np.vstack([centers, points[rng.choice(len(points), p=distance / distance.sum())]])
         distance = np.minimum(distance, ((points - centers[-1]) ** 2).sum(axis=1))
     for _ in range(max_iter):
-        every = ((points[:, None] - centers) ** 2).sum(axis=2)
-        own = every.argmin(axis=1)
+        own = ((centers ** 2).sum(axis=1) - 2 * points @ centers.T).argmin(axis=1)
         size = np.bincount(own, minlength=len(centers))
         moved = np.stack([np.bincount(own, points[:, j], len(centers)) for j in range(points.shape[1])], axis=1) / np.maximum(size, 1)[:, None]
         moved = np.where(size[:, None] > 0, moved, centers)
@@ -262,7 +261,7 @@ def reference_costs(spark: SparkSession, low: Sequence[float], high: Sequence[fl
 
 
 def choose_clusters(spark: SparkSession, rows: DataFrame, ks: Sequence[int] = range(1, 20), sets: int = 10, size: int = 10_000,
-                    seed: int = 1, features=KMEANS_FEATURES) -> DataFrame:
+                    seed: int = 1, features=KMEANS_FEATURES, points_per_task: int = 500_000) -> DataFrame:
     """The gap statistic: per k, how much lower the cost is than that of evenly spread points, and the chosen k.
 
     Costs are compared as ln(cost / rows).  ``error`` is the deviation over the reference sets, widened for their
@@ -271,15 +270,17 @@ def choose_clusters(spark: SparkSession, rows: DataFrame, ks: Sequence[int] = ra
     """
     points = weighted_points(rows, features).persist()
     try:
-        box = points.agg(F.sum("weight").alias("n"), *[F.min(f).cast("double") for f in features], *[F.max(f).cast("double") for f in features]).first()
-        costs = nested_clusterings(points, list(ks), seed, features=features) if box["n"] else {}
+        box = points.agg(F.sum("weight").alias("n"), F.count("*").alias("points"), *[F.min(f).cast("double") for f in features], *[F.max(f).cast("double") for f in features]).first()
+        # The fits are many short jobs, which take longer the more tasks they have.
+        together = points.coalesce(math.ceil(box["points"] / points_per_task) or 1)
+        costs = nested_clusterings(together, list(ks), seed, features=features) if box["n"] else {}
     finally:
         points.unpersist()
     first = max(costs.values(), default=0.0)
     left = [k for k in ks if costs.get(k, 0.0) > 1e-12 * first]
     found = []
     if left:
-        spread = reference_costs(spark, box[1:1 + len(features)], box[1 + len(features):], left, sets, size, seed)
+        spread = reference_costs(spark, box[2:2 + len(features)], box[2 + len(features):], left, sets, size, seed)
         for k in left:
             logs = np.log(np.array(spread[k]) / size)
             own = math.log(costs[k] / box["n"])
