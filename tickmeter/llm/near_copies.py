@@ -12,7 +12,8 @@ similarity of at least 0.75.  The steps, each a Spark job of its own:
    skipped, so a block returns at most one link per document.
 4. A neighbourhood of many blocks shares its first block with all others, which
    joins most of what belongs together.  Documents that share a band but are
-   still apart are then compared band by band, two blocks at a time.
+   still apart are then compared two blocks at a time: with the largest group of
+   their bands once, with the others band by band.
 """
 
 from __future__ import annotations
@@ -207,43 +208,51 @@ def _across_blocks(wide: DataFrame, bands: DataFrame, found: DataFrame) -> DataF
     """Links between documents of wide neighbourhoods that share a band but no group yet.
 
     Bands whose documents are all connected need no more work, and of bands with
-    the same documents one is enough.
+    the same documents one is enough.  A band's largest group is connected already,
+    so the documents outside it meet that group once, however many bands they share
+    with it.  Among themselves, they meet band by band.
     """
     grouped = (wide.drop("text").join(found, wide.doc_id == found.node, "left")
                .select("doc_id", "weight", F.coalesce("component", "doc_id").alias("group")))
     members = stored(bands.join(grouped, "doc_id"), "members")
-    split = (members.groupBy("area").agg(F.count("*").alias("n"), F.sum(F.xxhash64("doc_id").cast("decimal(38,0)")).alias("who"),
-                                         F.min("group").alias("low"), F.max("group").alias("high"))
-             .where("low < high").groupBy("n", "who").agg(F.min("area").alias("area")).select("area"))
-    members = stored(members.join(split, "area"), "members")
-    return stored(_links(_block_pairs(members).join(wide.select("doc_id", "text"), "doc_id")), "links")
-
-
-def _block_pairs(members: DataFrame) -> DataFrame:
-    """Deal each ``area`` out so that any two of its documents meet once, unless both are in its largest group.
-
-    The largest group and the documents outside it have blocks of their own.
-    A task holds two blocks at most, however many documents share the area:
-    those of the first ask, those of the second answer.
+    split = (members.groupBy("area", "group").agg(F.count("*").alias("n"), F.sum(F.xxhash64("doc_id").cast("decimal(38,0)")).alias("who"))
+             .groupBy("area").agg(F.count("*").alias("groups"), F.sum("n").alias("n"), F.sum("who").alias("who"),
+                                  F.max(F.struct("n", "group")).alias("main"))
+             .where("groups > 1").groupBy("n", "who").agg(F.min_by(F.struct("area", "groups", "main"), "area").alias("band")).select("band.*"))
+    split = split.select("area", "groups", F.when(F.col("main.n") > 1, F.col("main.group")).alias("main"))
+    inner = F.coalesce(F.col("group") == F.col("main"), F.lit(False))
+    with_main = F.when(F.col("main").isNotNull(), F.struct(F.xxhash64("main", F.lit("group")).alias("area"), inner.alias("inner"), F.lit(True).alias("whole")))
+    others = F.col("groups") - F.col("main").isNotNull().cast("int")
+    in_band = F.when(~inner & (others > 1), F.struct("area", F.lit(False).alias("inner"), F.lit(False).alias("whole")))
+    meets = (members.join(split, "area").select("doc_id", "weight", "group", F.explode(F.array_compact(F.array(with_main, in_band))).alias("m"))
+             .select("m.*", "doc_id", "weight", "group").distinct())
+    return stored(_links(_block_pairs(stored(meets, "meets")).join(wide.select("doc_id", "text"), "doc_id")), "links")
+
+
+def _block_pairs(meets: DataFrame) -> DataFrame:
+    """Deal each ``area`` out so that any two documents that have to meet do so once.
+
+    In an area of a ``whole`` group, the documents outside the group ask and those ``inner`` ones answer.
+    In any other area all documents meet each other.  A task holds two blocks at most, however
+    many documents an area has: those of the first ask, those of the second answer.
     """
-    order = F.struct("n", "group")
-    sides = (members.groupBy("area", "group").agg(F.count("*").alias("n"), F.sum("weight").alias("all"))
-             .groupBy("area").agg(F.max_by("group", order).alias("main"), F.max_by("all", order).alias("inner"), F.sum("all").alias("all"))
-             .select("area", "main", F.ceil((F.col("all") - F.col("inner")) / BLOCK_SHINGLES).alias("outside"),
-                     F.ceil(F.col("inner") / BLOCK_SHINGLES).alias("inside")))
-    outside, inside, own = F.col("outside"), F.col("inside"), F.col("own")
-    spot, apart = F.xxhash64("doc_id"), F.col("group") != F.col("main")
-    last = F.when(apart, outside + inside).otherwise(outside) - 1
-    pairs = F.transform(F.sequence(F.lit(0).cast("long"), last),
-                        lambda k: F.struct(F.least(own, k).alias("low"), F.greatest(own, k).alias("high")))
-    alone = F.array(F.struct(F.lit(0).cast("long").alias("low"), F.lit(0).cast("long").alias("high")))
-    many = F.col("blocks") > 1
-    return (_deal(members).join(sides, "area")
-            .withColumn("own", F.when(apart, F.pmod(spot, outside)).otherwise(outside + F.pmod(spot, inside)))
-            .withColumn("pair", F.explode(F.when(many, pairs).otherwise(alone)))
-            .select("deal", (F.col("pair.low") * (outside + inside) + F.col("pair.high")).alias("block"), "area", "doc_id", "group",
-                    F.when(many, own == F.col("pair.low")).otherwise(apart).alias("asks"),
-                    (~many | (own == F.col("pair.high"))).alias("answers")))
+    inner, whole, own = F.col("inner"), F.col("whole"), F.col("own")
+    blocks = lambda rows: F.ceil(F.sum(F.when(rows, F.col("weight")).otherwise(0)) / BLOCK_SHINGLES)
+    sizes = meets.groupBy("area").agg(blocks(~inner).alias("outside"), blocks(inner).alias("inside"), F.sum("weight").alias("all"))
+    small = F.col("all") <= BLOCK_SHINGLES
+    deals = F.lit(max(1, round((sizes.where(small).agg(F.sum("all")).first()[0] or 0) / BLOCK_SHINGLES)) * 4)
+    spot, outside, inside = F.xxhash64("doc_id"), F.col("outside"), F.col("inside")
+    pair = lambda a, b: F.struct(F.least(a, b).alias("low"), F.greatest(a, b).alias("high"))
+    upto = lambda first, count: F.sequence(first.cast("long"), first + count - 1)
+    partners = F.when(~whole | inner, upto(F.lit(0), outside)).otherwise(upto(outside, inside))
+    first = F.lit(0).cast("long")
+    return (meets.join(sizes, "area").withColumn("small", small)
+            .withColumn("own", F.when(inner, outside + F.pmod(spot, inside)).otherwise(F.pmod(spot, outside)))
+            .withColumn("pair", F.explode(F.when(F.col("small"), F.array(pair(first, first))).otherwise(F.transform(partners, lambda k: pair(own, k)))))
+            .select(F.when(F.col("small"), -1 - F.pmod(F.xxhash64("area"), deals)).otherwise(F.col("area")).alias("deal"),
+                    (F.col("pair.low") * (outside + inside) + F.col("pair.high")).alias("block"), "area", "doc_id", "group",
+                    F.when(F.col("small"), ~inner).otherwise(own == F.col("pair.low")).alias("asks"),
+                    F.when(F.col("small"), ~whole | inner).otherwise(own == F.col("pair.high")).alias("answers")))
 
 
 def drop_near_copies(documents: DataFrame) -> DataFrame:
