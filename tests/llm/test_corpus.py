@@ -138,9 +138,10 @@ def test_texts_around_one_passage_meet_once_in_bounded_blocks(spark, monkeypatch
             met += [(a.doc_id, b.doc_id) for a in rows for b in rows
                     if a.doc_id < b.doc_id and (a.asks and b.answers or b.asks and a.answers)]
         groups = dict(zip(area.doc_id, area.group, strict=True))
-        main = max(groups.values(), key=lambda g: (list(groups.values()).count(g), g))
-        want = {(a, b) for a in groups for b in groups if a < b and {groups[a], groups[b]} != {main}}
-        assert len(met) == len(set(met)) and set(met) == want
+        asks = area.groupby("doc_id").asks.any()  # those of a connected group only answer
+        want = {(a, b) for a in groups for b in groups if a < b and groups[a] != groups[b] and (asks.all() or asks[a] != asks[b])}
+        assert len({groups[i] for i in groups if not asks[i]}) <= 1
+        assert len(met) == len(set(met)) and {(a, b) for a, b in met if groups[a] != groups[b]} == want
 
 
 def test_reordered_passages_are_found(spark):

@@ -11,10 +11,10 @@ from __future__ import annotations
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tickmeter.llm.storage import stored
+from tickmeter.llm.storage import free_name, numbered, stored
 from tickmeter.sources.tables import load_table
 
 #: Weights of the sources in code point order, repeated as often as needed.
@@ -94,7 +94,7 @@ def _multiplier(sizes: pd.DataFrame) -> pd.DataFrame:
 
 def _round(documents: pd.DataFrame) -> pd.DataFrame:
     """Whole copies whose running total of words follows that of the rates, largest documents first."""
-    documents = documents.sort_values(["size", "doc_id"], ascending=[False, True], kind="stable")
+    documents = documents.sort_values(["size", "doc_id", "row"], ascending=[False, True, True], kind="stable")
     sizes = documents["size"].to_numpy()
     with np.errstate(invalid="ignore"):
         rates = tilted(documents["tilt"].to_numpy() * sizes)
@@ -103,7 +103,7 @@ def _round(documents: pd.DataFrame) -> pd.DataFrame:
         owed += rates[i] * sizes[i]
         copies[i] = min(MOST_COPIES, max(0, int(owed / sizes[i] + 0.5)))
         owed -= copies[i] * float(sizes[i])
-    return documents.assign(copies=copies, rate=np.where(sizes > 0, rates, 1.0))[["doc_id", "source", "size", "source_size", "target", "rate", "copies"]]
+    return documents.assign(copies=copies, rate=np.where(sizes > 0, rates, 1.0))[["row", "doc_id", "source", "size", "source_size", "target", "rate", "copies"]]
 
 
 def mix_sources(documents: DataFrame, weights: tuple[int, ...] = WEIGHTS, share: float = SHARE) -> DataFrame:
@@ -112,7 +112,12 @@ def mix_sources(documents: DataFrame, weights: tuple[int, ...] = WEIGHTS, share:
     NULL sources form one source, the last.  A NULL or empty text has size 0,
     rate 1 and one copy.  Reruns give the same copies.
     """
-    sized = stored(documents.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("source").cast("string").alias("source"),
+    return _mix(documents, F.monotonically_increasing_id(), weights, share).drop("row")
+
+
+def _mix(documents: DataFrame, row: Column, weights: tuple[int, ...] = WEIGHTS, share: float = SHARE) -> DataFrame:
+    """As :func:`mix_sources`, with the number of each ``row``."""
+    sized = stored(documents.select(row.alias("row"), F.col("doc_id").cast("long").alias("doc_id"), F.col("source").cast("string").alias("source"),
                                     count_words("text").alias("size")), "sizes")
     targets = stored(source_targets(sized, weights, share), "targets")
     same = lambda a, b: a["source"].eqNullSafe(b["source"])
@@ -122,16 +127,20 @@ def mix_sources(documents: DataFrame, weights: tuple[int, ...] = WEIGHTS, share:
     plan = stored(targets.join(tilts, same(targets, tilts)).select(targets["*"], "tilt"), "tilts")
     groups = F.ceil(F.col("documents") / ROUNDING_DOCUMENTS)
     return (sized.join(plan, same(sized, plan)).select(sized["*"], "source_size", "target", "tilt",
-                                                       F.pmod(F.xxhash64("doc_id"), groups).alias("part"))
+                                                       F.pmod(F.xxhash64(F.coalesce("doc_id", "row")), groups).alias("part"))
             .groupBy("source", "part")
-            .applyInPandas(_round, "doc_id long, source string, size long, source_size long, target double, rate double, copies int"))
+            .applyInPandas(_round, "row long, doc_id long, source string, size long, source_size long, target double, rate double, copies int"))
 
 
 def repeat_documents(documents: DataFrame, **options) -> DataFrame:
-    """``documents`` repeated as the mix says, with ``copy`` counting from 1; rows without a copy go."""
-    copies = mix_sources(documents, **options).select(F.col("doc_id").alias("_key"), "copies").dropDuplicates(["_key"])
-    return (documents.join(copies, F.col("doc_id").eqNullSafe(F.col("_key"))).where("copies > 0")
-            .withColumn("copy", F.explode(F.sequence(F.lit(1), F.col("copies")))).drop("_key", "copies"))
+    """``documents`` repeated as the mix says, with ``copy`` counting from 1; rows without a copy go.
+
+    Where the documents have a column ``copy``, the count gets underscores before its name.
+    """
+    rows, row = numbered(documents)
+    copies = _mix(rows, F.col(row), **options).where("copies > 0").select(F.col("row").alias("_taken"), F.sequence(F.lit(1), "copies").alias("_copies"))
+    return (rows.join(copies, F.col(row) == F.col("_taken"))
+            .select(*[F.col(f"`{c}`") for c in documents.columns], F.explode("_copies").alias(free_name(documents, "copy"))))
 
 
 def document_mix(spark: SparkSession, data_dir: str) -> DataFrame:

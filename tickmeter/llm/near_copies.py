@@ -27,7 +27,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickmeter.llm.components import connected_components
-from tickmeter.llm.storage import stored
+from tickmeter.llm.storage import numbered, stored
 from tickmeter.llm.words import find_words, mix, shingle_hashes, text_slices, word_hashes
 from tickmeter.sources.tables import load_table
 
@@ -40,7 +40,7 @@ BATCH = 40
 BLOCK_SHINGLES, DOCUMENT_SHINGLES = 1 << 20, 500
 
 _MULTIPLIERS = mix(np.arange(1, BANDS * ROWS + 1, dtype=np.uint64)) | np.uint64(1)
-_FINGERPRINT = "doc_id long, n_shingles long, low long, high long, bands array<long>"
+_FINGERPRINT = "doc_id long, n_shingles long, low long, high long, bands array<long>, key long"
 
 
 def signatures(offsets: np.ndarray, shingles: np.ndarray) -> np.ndarray:
@@ -68,8 +68,8 @@ def _fingerprints(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
             yield pa.RecordBatch.from_arrays([
                 batch.column(0).slice(first, len(texts)), pa.array([len(s) for s in sets], pa.int64()),
                 pa.array(low, pa.int64()), pa.array(high, pa.int64()),
-                pa.ListArray.from_arrays(pa.array(np.arange(len(texts) + 1) * BANDS, pa.int32()), pa.array(bands.view(np.int64).ravel()))],
-                names=["doc_id", "n_shingles", "low", "high", "bands"])
+                pa.ListArray.from_arrays(pa.array(np.arange(len(texts) + 1) * BANDS, pa.int32()), pa.array(bands.view(np.int64).ravel())),
+                batch.column(2).slice(first, len(texts))], names=["doc_id", "n_shingles", "low", "high", "bands", "key"])
 
 
 @cache
@@ -173,10 +173,17 @@ def near_copies(documents: DataFrame, key: str = "doc_id", text: str = "text") -
     no component and are kept.  Of rows that share a key, each has the component
     of its own text.
     """
-    source = documents.select(F.col(key).cast("long").alias("doc_id"), F.col(text).alias("text"))
-    prints = stored(source.mapInArrow(_fingerprints, _FINGERPRINT), "fingerprints")
-    classes = (prints.where("n_shingles > 0 and doc_id is not null").groupBy("n_shingles", "low", "high")
-               .agg(F.min("doc_id").alias("rep"), F.any_value("bands").alias("bands")))
+    rows, row = numbered(documents.select(F.col(key).alias("key"), F.col(text).alias("text")))
+    return _components(rows, row, "key", "text").select(F.col("key").alias("doc_id"), "n_shingles", "component_id", "kept")
+
+
+def _components(rows: DataFrame, row: str, key: str, text: str) -> DataFrame:
+    """For numbered ``rows``: number, key, and what :func:`near_copies` returns; ``stays`` marks one row of each component."""
+    source = rows.select(F.col(row).alias("doc_id"), F.col(text).alias("text"))
+    keyed = rows.select(F.col(row).alias("doc_id"), F.col(text).alias("text"), F.col(key).cast("long").alias("key"))
+    prints = stored(keyed.mapInArrow(_fingerprints, _FINGERPRINT), "fingerprints")
+    classes = (prints.where("n_shingles > 0 and key is not null").groupBy("n_shingles", "low", "high")
+               .agg(F.min("doc_id").alias("rep"), F.min(F.struct("key", "doc_id")).alias("first"), F.any_value("bands").alias("bands")))
     classes = stored(classes, "classes")
 
     banded = classes.select("rep", F.posexplode("bands").alias("at", "value")).select("rep", F.xxhash64("at", "value").alias("band"))
@@ -186,7 +193,7 @@ def near_copies(documents: DataFrame, key: str = "doc_id", text: str = "text") -
 
     members = (near.join(classes, near.node == F.col("rep"))
                .select(F.col("rep").alias("doc_id"), F.col("component").alias("area"), (F.col("n_shingles") + DOCUMENT_SHINGLES).alias("weight")))
-    texts = stored(source.join(_deal(members), "doc_id").dropDuplicates(["doc_id"]), "candidates")
+    texts = stored(source.join(_deal(members), "doc_id"), "candidates")
     first = (texts.withColumn("block", F.explode(F.when(F.col("own") == 0, _every_block()).otherwise(F.array("own"))))
              .select("deal", "block", "area", "doc_id", F.col("doc_id").alias("group"), F.lit(True).alias("asks"), F.lit(True).alias("answers"), "text"))
     links = stored(_links(first), "links")
@@ -198,10 +205,14 @@ def near_copies(documents: DataFrame, key: str = "doc_id", text: str = "text") -
         if not more.isEmpty():
             found = connected_components(links.unionByName(more))
     same_set = ["n_shingles", "low", "high"]
-    placed = classes.join(found, F.col("rep") == F.col("node"), "left").select(*same_set, F.coalesce("component", "rep").alias("component"))
-    component = F.when(F.col("doc_id").isNotNull(), F.coalesce("component", "doc_id"))
-    return prints.select("doc_id", *same_set).join(placed, same_set, "left").select(
-        "doc_id", "n_shingles", component.alias("component_id"), F.coalesce(F.col("doc_id") == component, F.lit(True)).alias("kept"))
+    placed = classes.join(found, F.col("rep") == F.col("node"), "left").select(*same_set, "first", F.coalesce("component", "rep").alias("component"))
+    first = placed.groupBy("component").agg(F.min("first").alias("first"))
+    placed = placed.drop("first").join(first, "component").select(*same_set, "first")
+    linked = F.col("key").isNotNull() & F.col("first").isNotNull()
+    component = F.when(linked, F.col("first.key")).otherwise(F.col("key"))
+    return prints.select("doc_id", "key", *same_set).join(placed, same_set, "left").select(
+        F.col("doc_id").alias("row"), "key", "n_shingles", component.alias("component_id"), F.coalesce(F.col("key") == component, F.lit(True)).alias("kept"),
+        (~linked | (F.col("doc_id") == F.col("first.doc_id"))).alias("stays"))
 
 
 def _across_blocks(wide: DataFrame, bands: DataFrame, found: DataFrame) -> DataFrame:
@@ -255,14 +266,14 @@ def _block_pairs(meets: DataFrame) -> DataFrame:
                     F.when(F.col("small"), ~whole | inner).otherwise(own == F.col("pair.high")).alias("answers")))
 
 
-def drop_near_copies(documents: DataFrame) -> DataFrame:
-    """``documents`` with one document of each component, the one with the smallest ``doc_id``.
+def drop_near_copies(documents: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
+    """``documents`` with one row of each component, the one with the smallest key.
 
-    Of rows that share a key one stays; rows with a NULL key all stay.
+    Different texts that share a key are kept apart.  Rows with a NULL key, and those without words, all stay.
     """
-    gone = near_copies(documents).where("not kept").select("doc_id").distinct()
-    kept = documents.where("doc_id is not null").join(gone, "doc_id", "left_anti").dropDuplicates(["doc_id"])
-    return kept.select(documents.columns).unionByName(documents.where("doc_id is null"))
+    rows, row = numbered(documents)
+    gone = _components(rows, row, key, text).where("not stays").select(F.col("row").alias("_gone"))
+    return rows.join(gone, F.col(row) == F.col("_gone"), "left_anti").drop(row)
 
 
 def document_near_copies(spark: SparkSession, data_dir: str) -> DataFrame:

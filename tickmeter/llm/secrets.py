@@ -13,7 +13,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickmeter.llm.storage import run_folder
+from tickmeter.llm.storage import free_name, run_folder
 from tickmeter.sources.tables import load_table
 
 
@@ -107,8 +107,9 @@ def update_ledger(documents: DataFrame, path: str, text: str = "text", rules: tu
     return read.parquet(path)
 
 
-def find_secrets(documents: DataFrame, ledger: DataFrame, text: str = "text", rules: tuple[Rule, ...] = RULES) -> DataFrame:
-    """``documents`` with ``secrets``, the spans that the given rules found in each text.
+def find_secrets(documents: DataFrame, ledger: DataFrame, text: str = "text", rules: tuple[Rule, ...] = RULES,
+                 out: str = "secrets") -> DataFrame:
+    """``documents`` with the column ``out``, the spans that the given rules found in each text.
 
     Spans are sorted by start, then by the order of the rules.  Texts that are
     NULL, empty or clean get an empty array.  Repeated rows keep their places.
@@ -120,13 +121,14 @@ def find_secrets(documents: DataFrame, ledger: DataFrame, text: str = "text", ru
              .groupBy("blob_id").agg(F.array_sort(F.array_distinct(F.flatten(F.collect_list("spans")))).alias("_spans")))
     keyed = documents.withColumn("_blob", blob_id(text))
     return (keyed.join(found.withColumnRenamed("blob_id", "_blob"), "_blob", "left")
-            .select(*[keyed[c] for c in documents.columns], F.coalesce("_spans", F.array()).alias("secrets")))
+            .select(*[keyed[c] for c in documents.columns], F.coalesce("_spans", F.array()).alias(out)))
 
 
 def redact_secrets(documents: DataFrame, ledger: DataFrame, text: str = "text", mark: str = "[SECRET]",
                    rules: tuple[Rule, ...] = RULES) -> DataFrame:
     """``documents`` with every secret in ``text`` replaced by ``mark``; overlapping spans get one mark."""
-    found = find_secrets(documents, ledger, text, rules)
+    spans = free_name(documents, "secrets")
+    found = find_secrets(documents, ledger, text, rules, spans)
     whole = F.col(text)
 
     def cut(done: Column, span: Column) -> Column:
@@ -134,9 +136,9 @@ def redact_secrets(documents: DataFrame, ledger: DataFrame, text: str = "text",
         return F.struct(F.greatest(done["at"], span["end"]).alias("at"),
                         F.when(span["start"] >= done["at"], fresh).otherwise(done["out"]).alias("out"))
 
-    clean = F.aggregate("secrets", F.struct(F.lit(0).alias("at"), F.lit("").alias("out")), cut,
+    clean = F.aggregate(spans, F.struct(F.lit(0).alias("at"), F.lit("").alias("out")), cut,
                         lambda done: F.concat(done["out"], F.substring(whole, done["at"] + 1, F.length(whole))))
-    return found.withColumn(text, F.when(F.size("secrets") > 0, clean).otherwise(whole)).drop("secrets")
+    return found.withColumn(text, F.when(F.size(spans) > 0, clean).otherwise(whole)).drop(spans)
 
 
 def _listed(spans: Column) -> Column:
