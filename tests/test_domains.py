@@ -26,6 +26,8 @@ CASES = [
     (FU.fundamentals_features, FU.FUNDAMENTALS_FEATURES_SQL),
     (FU.financial_restatements, FU.FINANCIAL_RESTATEMENTS_SQL),
     (FU.earnings_price_reaction, FU.EARNINGS_PRICE_REACTION_SQL),
+    (FU.issuer_price_growth, FU.ISSUER_PRICE_GROWTH_SQL),
+    (FU.price_peers, FU.PRICE_PEERS_SQL),
     (FU.fundamentals_panel, FU.FUNDAMENTALS_PANEL_SQL),
     (PR.price_gap_days, PR.PRICE_GAP_DAYS_SQL),
 ]

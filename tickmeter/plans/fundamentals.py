@@ -5,7 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tickmeter.operators import fundamentals as FU
+from tickmeter.operators.listing import issuer_growth
 from tickmeter.operators.panel import fundamentals_panel as panel
+from tickmeter.operators.peers import price_peers as peers
 from tickmeter.operators.trading_days import earnings_reactions
 from tickmeter.operators.versions import restatements
 from tickmeter.sources import load_table
@@ -58,6 +60,18 @@ def fundamentals_panel(spark: SparkSession, data_dir: str) -> DataFrame:
     return panel(closes, load_table(spark, data_dir, "financials"), load_table(spark, data_dir, "earnings"))
 
 
+def issuer_price_growth(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per listing row, how the price grew while that issuer was listed."""
+    closes = FU.closing_bars(load_table(spark, data_dir, "price_bars"), AS_OF, by_symbol=True)
+    return issuer_growth(load_table(spark, data_dir, "listing"), closes)
+
+
+def price_peers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per security, the five others whose daily growth correlates most with its own."""
+    bars = load_table(spark, data_dir, "price_bars")
+    return peers(FU.closing_bars(bars, AS_OF, by_symbol=True), bars.select("source_file").distinct().count())
+
+
 def price_driver_shares(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much of the price differences each feature explains, shared fairly between related ones."""
     return FU.price_driver_shares(spark, fundamentals_panel(spark, data_dir))
@@ -320,3 +334,34 @@ FROM q JOIN wide ON wide.ticker = q.ticker AND wide.quarter = q.quarter
 LEFT JOIN r ON r.ticker = q.ticker AND r.quarter = q.quarter
 LEFT JOIN items ON items.symbol = q.ticker AND items.fiscal_date = r.fiscal_date
 """
+
+ISSUER_PRICE_GROWTH_SQL = "WITH " + _SYMBOL_CLOSES + r""",
+l AS (
+  SELECT row_number() OVER () AS row, symbol, name, status,
+         CASE WHEN regexp_matches(ipoDate, '^\d{4}-\d{2}-\d{2}$') THEN CAST(try_strptime(ipoDate, '%Y-%m-%d') AS DATE) END AS ipo_date,
+         CASE WHEN regexp_matches(delistingDate, '^\d{4}-\d{2}-\d{2}$')
+              THEN CAST(try_strptime(delistingDate, '%Y-%m-%d') AS DATE) END AS delisting_date
+  FROM listing
+)
+SELECT symbol, name, status, ipo_date, delisting_date, count(ticker) AS n_days, min(date) AS first_date, arg_min(close, date) AS first_close,
+       max(date) AS last_date, arg_max(close, date) AS last_close,
+       CASE WHEN arg_min(close, date) <> 0 THEN arg_max(close, date) / arg_min(close, date) - 1 END AS growth
+FROM l LEFT JOIN closes ON ticker = symbol AND (ipo_date IS NULL OR date >= ipo_date) AND (delisting_date IS NULL OR date <= delisting_date)
+GROUP BY row, symbol, name, status, ipo_date, delisting_date
+"""
+
+# Joins every two securities on the days they share.
+PRICE_PEERS_SQL = "WITH " + _SYMBOL_CLOSES + r""",
+steps AS (
+  SELECT ticker, date, lag(date) OVER w AS day_before, CASE WHEN lag(close) OVER w <> 0 THEN close / lag(close) OVER w - 1 END AS growth
+  FROM closes WINDOW w AS (PARTITION BY ticker ORDER BY date)
+),
+pairs AS (
+  SELECT a.ticker AS symbol, b.ticker AS peer, count(*) AS n_days, round(corr(a.growth, b.growth), 9) AS correlation
+  FROM steps a JOIN steps b ON a.date = b.date AND a.day_before = b.day_before AND a.ticker <> b.ticker
+  WHERE a.growth IS NOT NULL AND b.growth IS NOT NULL
+  GROUP BY ALL HAVING count(*) >= 60 AND min(a.growth) < max(a.growth) AND min(b.growth) < max(b.growth)
+)
+SELECT symbol, CAST(row_number() OVER (PARTITION BY symbol ORDER BY correlation DESC, peer) AS INTEGER) AS rank, peer, correlation, n_days
+FROM pairs QUALIFY rank <= 5
+"""
