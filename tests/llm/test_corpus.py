@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+import os
 import random
 import re
 
 import numpy as np
 import pytest
+from tokenizers import Tokenizer
 
 from tickmeter.llm import (decontamination, language, language_model, mixing, near_copies, quality, secrets, storage,
                            token_counts, toxicity, vector_search)
@@ -151,8 +153,56 @@ def test_reordered_passages_are_found(spark):
     texts = [f"{other} {second.upper()}! {first}, {other}", f"{other} {first}", None, "", "too short"]
     frame = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
     found = decontamination.benchmark_matches(frame, bench).collect()
-    assert [(r.doc_id, r.item_id, r.coverage, len(r.tiles)) for r in found] == [(0, 7, 1.0, 2)]
-    assert {r.doc_id for r in decontamination.drop_contaminated(frame, bench).collect()} == {1, 2, 3, 4}
+    assert sorted((r.doc_id, r.item_id, r.coverage, len(r.tiles)) for r in found) == [(0, 7, 1.0, 2), (4, 9, 1.0, 1)]
+    assert {r.doc_id for r in decontamination.drop_contaminated(frame, bench).collect()} == {1, 2, 3}
+
+
+def test_short_items_and_scripts_without_blanks(spark):
+    bench = spark.createDataFrame([(1, "Why not?"), (2, "今天天气很好我们去公园散步吧"), (3, "!?"), (4, "")], "item_id long, text string")
+    texts = ["and why \u2014 NOT \u201cnow\u201d", "not why", "他说今天天气很好，我们去公园散步吧。", "今天我们去", "why", "!?"]
+    frame = spark.createDataFrame([(i, t, i) for i, t in enumerate(texts)] + [(0, texts[0], 9)], "doc_id long, text string, item_id int")
+    assert sorted((r.doc_id, r.item_id) for r in decontamination.benchmark_matches(frame, bench).collect()) == [(0, 1), (0, 1), (2, 2)]
+
+
+def test_parsing_takes_the_longest_phrases(spark):
+    rng = random.Random(4)
+    known = _sentence(rng, 60).encode()
+    machine = language.edges(language.suffix_automaton(known))
+    texts = [_sentence(rng, n).encode() for n in (0, 3, 40)] + [known, b"?" + known[:30] + b"??", known[7:20] * 9]
+
+    def phrases(text):
+        n = at = 0
+        while at < len(text):
+            stop = at + 1
+            while stop < len(text) and text[at:stop + 1] in known:
+                stop += 1
+            n, at = n + 1, stop
+        return n
+
+    texts.sort(key=len, reverse=True)
+    sizes = np.array([len(t) for t in texts])
+    ends = np.cumsum(sizes)
+    got = language.count_phrases(np.frombuffer(b"".join(texts), dtype=np.uint8), ends - sizes, ends, machine)
+    assert got.tolist() == [phrases(t) for t in texts]
+
+
+def test_held_out_languages(spark, sf_dir):
+    lang = spark.read.parquet(f"{sf_dir}/documents.parquet").where("lang is not null").select("doc_id", "lang")
+    right = language.document_languages(spark, sf_dir).where("held_out AND lang_pred <> 'und'").join(lang, "doc_id")
+    assert right.selectExpr("avg(int(lang_pred = lang))").first()[0] >= 0.97
+
+
+def test_a_text_full_of_secrets(spark):
+    # Made-up credentials; overlapping spans and a full last block are among them.
+    texts = ["".join(f"é token={k:06d}{'0123456789abcdef' * (k % 3)} " for k in range(n)) for n in (256, 257, 30_000)]
+    frame = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    ledger = secrets.update_ledger(frame, storage.run_folder(spark, "ledger"))
+    found = {r.doc_id: r.secrets for r in secrets.find_secrets(frame, ledger).collect()}
+    assign = re.compile(secrets.RULES[0].pattern, re.ASCII)
+    for k, text in enumerate(texts):
+        assert [(s.start, s.end) for s in found[k] if s.kind == "assign"] == [m.span() for m in assign.finditer(text)]
+    clean = {r.doc_id: r.text for r in secrets.redact_secrets(frame, ledger).collect()}
+    assert all(clean[k] == assign.sub("[SECRET]", text) for k, text in enumerate(texts))
 
 
 def test_mix_meets_its_targets(docs):
@@ -170,18 +220,32 @@ def test_token_counts_match_a_greedy_search(docs):
     end = token_counts.END
     pieces = {(c,) for c in range(97, 123)} | {(c, end) for c in range(97, 123)} | {tuple(w[:3].encode()) for w in WORDS}
     pieces |= {(*w.encode(), end) for w in WORDS[::3]} | {(end,)}
-
-    def greedy(word):
-        symbols, n, at = (*word.encode(), end), 0, 0
-        while at < len(symbols):
-            stop = max(stop for stop in range(at + 1, len(symbols) + 1) if symbols[at:stop] in pieces)
-            n += symbols[at:stop] != (end,)  # an end that is left over adds no piece
-            at = stop
-        return n
-
     texts = [r.text for r in docs.collect()]
-    got = [r.n_tokens for r in token_counts.count_tokens(docs, sorted(pieces)).collect()]
-    assert got == [sum(greedy(w) for w in (t or "").lower().split()) for t in texts]
+    got = [r.n_tokens for r in token_counts.count_tokens(docs, r"\S+", sorted(pieces)).collect()]
+    assert got == [sum(_greedy(w, pieces) for w in (t or "").lower().split()) for t in texts]
+
+
+def _greedy(word, pieces):
+    symbols, n, at = (*word.encode(), token_counts.END), 0, 0
+    while at < len(symbols):
+        stop = max(stop for stop in range(at + 1, len(symbols) + 1) if symbols[at:stop] in pieces)
+        n += symbols[at:stop] != (token_counts.END,)  # an end that is left over adds no piece
+        at = stop
+    return n
+
+
+def test_token_counts_follow_the_tokenizer_file(spark, sf_dir):
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    tokenizer = Tokenizer.from_file(path)
+    pattern, vocabulary = token_counts.read_tokenizer(path)
+    pieces = {*vocabulary, (token_counts.END,)}
+    texts = [r[0] for r in spark.read.parquet(f"{sf_dir}/documents.parquet").orderBy("doc_id").select("text").head(100)]
+    texts += ["Don't \u00dcber 12\u00bd \u201cx\u201d e\u0301 \u039f\u03a3 \u4eca\u5929", "ab" * 500, None]
+    frame = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    for r in token_counts.count_tokens(frame, pattern, vocabulary).collect():
+        text = tokenizer.normalizer.normalize_str(texts[r.doc_id] or "")
+        words = [text[a:b] for _, (a, b) in tokenizer.pre_tokenizer.pre_tokenize_str(text)]
+        assert (r.n_words, r.n_tokens) == (len(words), sum(_greedy(w, pieces) for w in words))
 
 
 def test_nearest_vectors_match_brute_force(spark):

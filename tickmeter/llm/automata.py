@@ -1,4 +1,4 @@
-"""Byte automata as sorted arrays, run on many words at once."""
+"""Byte automata as sorted arrays, run on many texts at once."""
 
 from __future__ import annotations
 
@@ -6,11 +6,7 @@ from typing import NamedTuple
 
 import numpy as np
 
-from tickmeter.llm.words import Words
-
-#: Symbols are bytes and this mark, which ends a word.
-END = 256
-_WIDTH = np.int64(512)
+_WIDTH = np.int64(256)
 
 
 class Edges(NamedTuple):
@@ -31,12 +27,3 @@ def edges(transitions: list[dict[int, int]]) -> Edges:
     rows = sorted((state * int(_WIDTH) + symbol, to) for state, row in enumerate(transitions) for symbol, to in row.items())
     table = np.array(rows or [(-1, -1)], dtype=np.int64)
     return Edges(table[:, 0], table[:, 1])
-
-
-def distinct_words(words: Words, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Rows of one sample of each distinct word, longest first, and each word's place among them."""
-    _, first, place = np.unique(hashes, return_index=True, return_inverse=True)
-    order = np.argsort(words.starts[first] - words.ends[first], kind="stable")
-    rank = np.empty_like(order)
-    rank[order] = np.arange(len(order))
-    return first[order], rank[place]

@@ -4,7 +4,8 @@ Words are compared without case and punctuation.  Runs of five words that a
 document shares with an item are the seeds.  The longest common run of unmarked
 words is marked as a tile, again and again, until no run of five is left.  A
 document is contaminated when tiles cover at least 75% of an item's words.
-Sentences in another order still count in full.
+Sentences in another order still count in full.  An item under five words must
+occur whole.  Scripts without blanks between words are compared by character.
 """
 
 from __future__ import annotations
@@ -19,45 +20,59 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickmeter.llm.batches import keep_rows
-from tickmeter.llm.words import LETTERS_AND_DIGITS, SHINGLE_WORDS, find_words, shingle_hashes, text_slices, word_hashes
+from tickmeter.llm.words import SHINGLE_WORDS, find_words, shingle_hashes, text_slices, word_hashes
 from tickmeter.sources.tables import load_table
 
 COVERAGE = 0.75
 #: Items are sent to the executors in blocks of about so many characters; each block takes one pass.
 BLOCK_CHARACTERS = 1 << 24
 
+#: A character of a script that puts no blanks between words; each counts as a word.
+_UNSPACED = r"([\p{Han}\p{Hiragana}\p{Katakana}\p{Thai}\p{Lao}\p{Khmer}\p{Myanmar}])"
+
 _MATCH = "doc_id long, item_id long, coverage double, tiles array<struct<document_word:int,item_word:int,words:int>>"
 
 
-class Items(NamedTuple):
-    """One block of benchmark items with their seeds in order of hash."""
+class Runs(NamedTuple):
+    """Runs of equally many words of a block's items, in order of hash."""
 
-    ids: np.ndarray
-    sizes: np.ndarray
     seeds: np.ndarray
     owners: np.ndarray
     places: np.ndarray
     flags: np.ndarray
 
 
-def _seeds(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Hashes of five-word runs, their offsets by text, and the number of words of each text."""
-    words = find_words(pc.utf8_lower(texts), LETTERS_AND_DIGITS)
-    seeds, offsets = shingle_hashes(words.offsets, word_hashes(words))
-    return seeds, offsets, np.diff(words.offsets)
+class Items(NamedTuple):
+    """One block of benchmark items: ids, numbers of words, and runs by their length."""
+
+    ids: np.ndarray
+    sizes: np.ndarray
+    runs: dict[int, Runs]
+
+
+def _words(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """Hashes of the words of each text, made of letters, marks and digits, and their offsets by text."""
+    plain = pc.replace_substring_regex(pc.utf8_lower(texts), r"[^\p{L}\p{M}\p{N}]+", " ")
+    words = find_words(pc.replace_substring_regex(plain, _UNSPACED, r" \1 "))
+    return word_hashes(words), words.offsets
 
 
 def index_items(rows: list) -> Items:
-    """Index (item_id, text) rows; items under five words can't identify a passage and are left out."""
-    seeds, offsets, sizes = _seeds(pa.array([r[1] for r in rows], pa.large_string()))
-    owners = np.repeat(np.arange(len(rows)), np.diff(offsets))
-    places = np.arange(len(seeds)) - offsets[owners]
-    long_enough = sizes[owners] >= SHINGLE_WORDS
-    order = np.argsort(seeds[long_enough], kind="stable")
-    seeds, owners, places = (x[long_enough][order] for x in (seeds, owners, places))
-    flags = np.zeros(1 << 22, dtype=bool)
-    flags[seeds & np.uint64(len(flags) - 1)] = True
-    return Items(np.array([r[0] for r in rows]), sizes, seeds, owners, places, flags)
+    """Index (item_id, text) rows by their five-word runs; a shorter item is one run of all its words."""
+    hashes, offsets = _words(pa.array([r[1] for r in rows], pa.large_string()))
+    sizes = np.diff(offsets)
+    runs = {}
+    for length in np.unique(np.minimum(sizes[sizes > 0], SHINGLE_WORDS)).tolist():
+        seeds, starts = shingle_hashes(offsets, hashes, length)
+        owners = np.repeat(np.arange(len(rows)), np.diff(starts))
+        places = np.arange(len(seeds)) - starts[owners]
+        own = sizes[owners] >= length if length == SHINGLE_WORDS else sizes[owners] == length
+        order = np.argsort(seeds[own], kind="stable")
+        seeds, owners, places = (x[own][order] for x in (seeds, owners, places))
+        flags = np.zeros(1 << 22, dtype=bool)
+        flags[seeds & np.uint64(len(flags) - 1)] = True
+        runs[length] = Runs(seeds, owners, places, flags)
+    return Items(np.array([r[0] for r in rows]), sizes, runs)
 
 
 def tile(places: np.ndarray, item_places: np.ndarray, least: int = SHINGLE_WORDS) -> list[tuple[int, int, int]]:
@@ -82,25 +97,32 @@ def tile(places: np.ndarray, item_places: np.ndarray, least: int = SHINGLE_WORDS
 def find_passages(texts: pa.Array, items: Items) -> Iterator[tuple[int, int, float, list[tuple[int, int, int]]]]:
     """(row, item, coverage, tiles) for every text and item that reach the coverage."""
     for first, part in text_slices(texts):
-        seeds, offsets, _ = _seeds(part)
-        hits = np.flatnonzero(items.flags[seeds & np.uint64(len(items.flags) - 1)])
-        low, high = (np.searchsorted(items.seeds, seeds[hits], side=side) for side in ("left", "right"))
-        hits, low, high = hits[high > low], low[high > low], high[high > low]
-        rows = np.searchsorted(offsets, hits, side="right") - 1
-        for row in np.unique(rows):
-            own = slice(*np.searchsorted(rows, [row, row + 1]))
-            times = high[own] - low[own]
-            entry = np.repeat(low[own] - np.cumsum(times) + times, times) + np.arange(times.sum())
-            places = np.repeat(hits[own] - offsets[row], times)
-            owners, item_places = items.owners[entry], items.places[entry]
-            for item in np.unique(owners):
-                mine = owners == item
-                reach = np.unique(item_places[mine][:, None] + np.arange(SHINGLE_WORDS))
-                if len(reach) >= COVERAGE * items.sizes[item]:
-                    tiles = tile(places[mine], item_places[mine])
-                    coverage = sum(t[2] for t in tiles) / items.sizes[item]
-                    if coverage >= COVERAGE:
-                        yield first + int(row), int(item), coverage, tiles
+        hashes, words = _words(part)
+        for length, runs in items.runs.items():
+            seeds, offsets = shingle_hashes(words, hashes, length)
+            hits = np.flatnonzero(runs.flags[seeds & np.uint64(len(runs.flags) - 1)])
+            low, high = (np.searchsorted(runs.seeds, seeds[hits], side=side) for side in ("left", "right"))
+            hits, low, high = hits[high > low], low[high > low], high[high > low]
+            rows = np.searchsorted(offsets, hits, side="right") - 1
+            for row in np.unique(rows):
+                own = slice(*np.searchsorted(rows, [row, row + 1]))
+                times = high[own] - low[own]
+                entry = np.repeat(low[own] - np.cumsum(times) + times, times) + np.arange(times.sum())
+                places = np.repeat(hits[own] - offsets[row], times)
+                for item, tiles in _tile_items(places, runs.owners[entry], runs.places[entry], items.sizes, length):
+                    yield first + int(row), item, sum(t[2] for t in tiles) / items.sizes[item], tiles
+
+
+def _tile_items(places: np.ndarray, owners: np.ndarray, item_places: np.ndarray, sizes: np.ndarray,
+                length: int) -> Iterator[tuple[int, list[tuple[int, int, int]]]]:
+    """Items that one text covers, with their tiles."""
+    for item in np.unique(owners):
+        mine = owners == item
+        reach = np.unique(item_places[mine][:, None] + np.arange(length))
+        if len(reach) >= COVERAGE * sizes[item]:
+            tiles = tile(places[mine], item_places[mine], length)
+            if sum(t[2] for t in tiles) >= COVERAGE * sizes[item]:
+                yield int(item), tiles
 
 
 def item_blocks(benchmark: DataFrame) -> Iterator[Items]:

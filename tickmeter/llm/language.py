@@ -1,7 +1,7 @@
 """Language of a text by cross-parsing against labelled text.
 
-Each language gets a suffix automaton of its commonest words, which accepts
-every run of bytes that occurs in them.  A text is parsed into the longest
+Each language gets a suffix automaton of running text, which accepts every run
+of bytes that occurs there.  A text is parsed into the longest
 phrases that an automaton accepts.  Foreign text falls into many short
 phrases, so the language that needs the fewest bits for its phrases wins.
 """
@@ -14,17 +14,20 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickmeter.llm.automata import Edges, distinct_words, edges
+from tickmeter.llm.automata import Edges, edges
 from tickmeter.llm.toxicity import not_held_out
-from tickmeter.llm.words import LETTERS_AND_DIGITS, find_words, text_slices, word_hashes
+from tickmeter.llm.words import text_slices
 from tickmeter.sources.tables import load_table
 
-#: Learned from: about so many documents of each language, and so many of their words.
-LANGUAGE_DOCUMENTS, LANGUAGE_WORDS = 2_000, 6_000
+#: Learned from: about so many documents of each language, and so many of their characters, in passages.
+LANGUAGE_DOCUMENTS, LANGUAGE_CHARACTERS, PASSAGE_CHARACTERS = 2_000, 48_000, 200
+STRETCH_BYTES = 512
 UNKNOWN = "und"
+#: Whatever isn't a letter or a mark on one counts as a blank.
+_BETWEEN_WORDS = r"[^\p{L}\p{M}]+"
 
 
 class Language(NamedTuple):
@@ -65,49 +68,65 @@ def suffix_automaton(text: bytes) -> list[dict[int, int]]:
 
 
 def count_phrases(data: np.ndarray, starts: np.ndarray, ends: np.ndarray, automaton: Edges) -> np.ndarray:
-    """Longest-match phrases of each word with a blank on both sides; the longest words come first."""
-    lengths = ends - starts + 2
-    state, phrases = np.zeros(len(starts), dtype=np.int64), np.ones(len(starts), dtype=np.int64)
+    """Longest-match phrases in each stretch of bytes; the longest stretches come first.
+
+    A byte that the automaton never saw is a phrase of its own.
+    """
+    lengths = ends - starts
+    state, phrases = np.zeros(len(starts), dtype=np.int64), np.zeros(len(starts), dtype=np.int64)
     for at in range(int(lengths.max(initial=0))):
-        live = slice(0, int(np.searchsorted(-lengths, -at, side="left")))
-        inner = (at > 0) & (at < lengths[live] - 1)
-        symbols = np.where(inner, data[np.clip(starts[live] + at - 1, 0, len(data) - 1)].astype(np.int64), 32)
-        to = automaton.follow(state[live], symbols)
-        again = automaton.follow(np.zeros_like(symbols), symbols)
-        phrases[live] += (to < 0) & (at > 0)
-        state[live] = np.where(to >= 0, to, np.maximum(again, 0))
+        live = int(np.searchsorted(-lengths, -at, side="left"))
+        symbols = data[starts[:live] + at].astype(np.int64)
+        to = np.where(state[:live] > 0, automaton.follow(state[:live], symbols), -1)
+        fresh = np.flatnonzero(to < 0)
+        phrases[fresh] += 1
+        to[fresh] = np.maximum(automaton.follow(np.zeros_like(fresh), symbols[fresh]), 0)
+        state[:live] = to
     return phrases
 
 
 def learn_languages(documents: DataFrame, learn: Column) -> list[Language]:
-    """One automaton per value of ``lang``, from documents for which ``learn`` holds."""
+    """One automaton per value of ``lang``, from documents for which ``learn`` holds.
+
+    Its text is made of passages drawn by hash from all over the sampled
+    documents.  Repeated passages are taken once.
+    """
     known = documents.where(learn & F.col("lang").isNotNull() & F.col("text").isNotNull()).select("doc_id", "lang", "text")
-    shares = known.groupBy("lang").agg(F.least(F.lit(1.0), F.lit(float(LANGUAGE_DOCUMENTS)) / F.count("*")).alias("share"))
+    share = F.least(F.lit(1.0), F.lit(float(LANGUAGE_DOCUMENTS)) / F.count("*"))
+    shares = known.groupBy("lang").agg(share.alias("share"), (LANGUAGE_CHARACTERS / (share * F.sum(F.length("text")) + 1)).alias("passages"))
+    below = lambda column, part: F.pmod(F.xxhash64(column), F.lit(1 << 30)) <= F.col(part) * (1 << 30)
     # One row per language; without the broadcast, whole texts would be dealt by language.
-    chosen = known.join(F.broadcast(shares), "lang").where(F.pmod(F.xxhash64("doc_id"), F.lit(1 << 30)) <= F.col("share") * (1 << 30))
-    words = (chosen.select("lang", F.explode(F.array_distinct(F.split(F.lower("text"), r"[^\p{L}]+"))).alias("word"))
-             .where(F.length("word").between(1, 40)).groupBy("lang", "word").count())
-    order = Window.partitionBy("lang").orderBy(F.desc("count"), "word")
-    rows = words.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= LANGUAGE_WORDS).groupBy("lang").agg(
-        F.array_join(F.transform(F.array_sort(F.collect_list(F.struct("rank", "word"))), lambda w: w["word"]), " ").alias("text")).orderBy("lang").collect()
-    texts = [(r[0], f" {r[1]} ".encode()) for r in rows]
-    return [Language(name, edges(suffix_automaton(text)), float(np.log2(len(text)))) for name, text in texts]
+    chosen = known.join(F.broadcast(shares), "lang").where(below("doc_id", "share"))
+    passage = F.explode(F.regexp_extract_all("text", F.lit(f"(?s).{{1,{PASSAGE_CHARACTERS}}}"), F.lit(0)))
+    drawn = (chosen.select("lang", "passages", passage.alias("passage")).where(below("passage", "passages"))
+             .select("lang", F.regexp_replace(F.lower("passage"), _BETWEEN_WORDS, " ").alias("passage")))
+    rows = drawn.groupBy("lang").agg(F.array_join(F.array_sort(F.collect_set("passage")), " ").alias("text")).orderBy("lang").collect()
+    texts = [(r[0], r[1].encode()) for r in rows if r[1].strip()]
+    return [Language(name, edges(suffix_automaton(text)), float(np.log2(len(text) + 1))) for name, text in texts]
 
 
 def parse_texts(texts: pa.Array, languages: list[Language]) -> tuple[np.ndarray, np.ndarray]:
-    """The best language's place for each text, and how clearly it wins, from 0 to 1."""
+    """The best language's place for each text, and how clearly it wins, from 0 to 1.
+
+    Texts are parsed across words.  A phrase ends after ``STRETCH_BYTES`` bytes at
+    the latest counted from a text's start, so that one long text is parsed in many places at once.
+    """
     best, clear = [np.zeros(0, dtype=np.int64)], [np.zeros(0)]
     for _, part in text_slices(texts):
-        words = find_words(part, LETTERS_AND_DIGITS)
-        samples, places = distinct_words(words, word_hashes(words))
-        starts, ends = words.starts[samples], words.ends[samples]
-        size = np.maximum(np.concatenate([[0], np.cumsum(words.ends - words.starts + 2)])[words.offsets[1:]]
-                          - np.concatenate([[0], np.cumsum(words.ends - words.starts + 2)])[words.offsets[:-1]], 1)
+        part = pc.replace_substring_regex(pc.utf8_lower(pc.fill_null(part, "")), _BETWEEN_WORDS, " ")
+        data = np.frombuffer(b"".join(part.cast(pa.large_binary()).to_pylist()), dtype=np.uint8)
+        sizes = pc.binary_length(part).to_numpy(zero_copy_only=False).astype(np.int64)
+        stretches = -(-sizes // STRETCH_BYTES)
+        offsets = np.concatenate([[0], np.cumsum(stretches)])
+        ends = np.repeat(np.cumsum(sizes), stretches)
+        starts = np.repeat(np.cumsum(sizes) - sizes, stretches) + STRETCH_BYTES * (np.arange(offsets[-1]) - np.repeat(offsets[:-1], stretches))
+        ends = np.minimum(ends, starts + STRETCH_BYTES)
+        order = np.argsort(starts - ends, kind="stable")
         bits = []
         for language in languages:
-            phrases = count_phrases(words.data, starts, ends, language.automaton)[places]
-            total = np.diff(np.concatenate([[0], np.cumsum(phrases)])[words.offsets])
-            bits.append(total * language.bits / size)
+            phrases = np.zeros(len(order), dtype=np.int64)
+            phrases[order] = count_phrases(data, starts[order], ends[order], language.automaton)
+            bits.append(np.diff(np.concatenate([[0], np.cumsum(phrases)])[offsets]) * language.bits / np.maximum(sizes, 1))
         bits = np.array(bits)
         odds = np.exp2(-8 * (bits - bits.min(axis=0)))
         best.append(bits.argmin(axis=0))

@@ -8,6 +8,7 @@ document that holds the text.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -50,7 +51,10 @@ RULES = (
     Rule("private_key", 2, _PRIVATE_KEY),
 )
 
-LEDGER_SCHEMA = "blob_id string, rules array<string>, spans array<struct<start:int,rank:int,kind:string,end:int>>"
+_SPANS = "array<struct<start:int,rank:int,kind:string,end:int>>"
+LEDGER_SCHEMA = f"blob_id string, rules array<string>, spans {_SPANS}"
+#: Matches of a text that are put together at a time.
+_BLOCK_ITEMS = 256
 
 
 def blob_id(text: str) -> Column:
@@ -58,6 +62,38 @@ def blob_id(text: str) -> Column:
     return F.sha2(F.coalesce(F.col(text), F.lit("")), 256)
 
 
+def _bind(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)``, with ``value`` worked out once however often it is used."""
+    return F.transform(F.array(value), use)[0]
+
+
+def _distinct(spans: Column) -> Column:
+    """Spans in order, each once; array_distinct would compare every two of them."""
+    return _bind(F.array_sort(spans), lambda s: F.filter(s, lambda x, i: F.coalesce(F.get(s, i - 1) != x, F.lit(True))))
+
+
+def _fold(items: Column, kind: str, add: Callable[[Column, Column, Column], Column],
+          prepare: Callable[[Column, Column], Column] = lambda seen, _: seen["at"]) -> Column:
+    """Fold an array into a position ``at`` and the array ``out``, block by block.
+
+    Appending copies what is there, so one long fold would take time with the
+    square of the items.  ``prepare(seen, block)`` is worked out once a block and
+    handed to ``add`` with each item.
+    """
+    def add_block(seen: Column, place: Column) -> Column:
+        def run(block: Column) -> Column:
+            def start(ctx: Column) -> Column:
+                zero = F.struct(seen["at"].alias("at"), F.array().cast(kind).alias("out"))
+                return F.aggregate(block, zero, lambda done, item: add(done, item, ctx))
+            return _bind(prepare(seen, block), start)
+
+        fresh = _bind(F.slice(items, place * _BLOCK_ITEMS + 1, _BLOCK_ITEMS), run)
+        return _bind(fresh, lambda new: F.struct(new["at"].alias("at"), F.concat(seen["out"], new["out"]).alias("out")))
+
+    places = F.sequence(F.lit(0), F.floor(F.size(items) / _BLOCK_ITEMS).cast("int"))
+    return F.aggregate(places, F.struct(F.lit(0).alias("at"), F.array().cast(kind).alias("out")), add_block)
+
+
 def _spans(text: Column, rule: Rule, rank: int) -> Column:
     """Spans of one rule's leftmost matches, in code points, end exclusive.
 
@@ -66,17 +102,16 @@ def _spans(text: Column, rule: Rule, rank: int) -> Column:
     pattern = F.lit(rule.pattern)
     parts = F.arrays_zip(F.split(text, rule.pattern, -1), F.regexp_extract_all(text, pattern, F.lit(0)),
                          F.regexp_extract_all(text, pattern, F.lit(rule.group)))
-    none = F.array().cast("array<struct<start:int,rank:int,kind:string,end:int>>")
 
-    def add(seen: Column, part: Column) -> Column:
+    def add(seen: Column, part: Column, _: Column) -> Column:
         start = seen["at"] + F.length(part["0"])
         end = start + F.coalesce(F.length(part["1"]), F.lit(0))
         span = F.struct(start.alias("start"), F.lit(rank).alias("rank"), F.lit(rule.kind).alias("kind"), end.alias("end"))
         found = F.length(part["2"]) >= max(rule.least, 1)
-        return F.struct(end.alias("at"), F.when(found, F.concat(seen["spans"], F.array(span))).otherwise(seen["spans"]).alias("spans"))
+        return F.struct(end.alias("at"), F.when(found, F.concat(seen["out"], F.array(span))).otherwise(seen["out"]).alias("out"))
 
-    found = F.aggregate(parts, F.struct(F.lit(0).alias("at"), none.alias("spans")), add, lambda seen: seen["spans"])
-    return F.when(text.rlike(rule.pattern), found).otherwise(none)
+    found = _bind(parts, lambda whole: _fold(whole, _SPANS, add)["out"])
+    return F.when(text.rlike(rule.pattern), found).otherwise(F.array().cast(_SPANS))
 
 
 def scan_new_texts(documents: DataFrame, ledger: DataFrame, text: str = "text", rules: tuple[Rule, ...] = RULES) -> DataFrame:
@@ -118,7 +153,7 @@ def find_secrets(documents: DataFrame, ledger: DataFrame, text: str = "text", ru
     current = F.transform(F.filter(versions, lambda v: F.array_contains("rules", v["col1"])), lambda v: v["col2"])
     found = (ledger.select("blob_id", F.filter("spans", lambda s: F.array_contains(current, s["kind"])).alias("spans"))
              .where(F.size("spans") > 0)
-             .groupBy("blob_id").agg(F.array_sort(F.array_distinct(F.flatten(F.collect_list("spans")))).alias("_spans")))
+             .groupBy("blob_id").agg(_distinct(F.flatten(F.collect_list("spans"))).alias("_spans")))
     keyed = documents.withColumn("_blob", blob_id(text))
     return (keyed.join(found.withColumnRenamed("blob_id", "_blob"), "_blob", "left")
             .select(*[keyed[c] for c in documents.columns], F.coalesce("_spans", F.array()).alias(out)))
@@ -131,13 +166,18 @@ def redact_secrets(documents: DataFrame, ledger: DataFrame, text: str = "text",
     found = find_secrets(documents, ledger, text, rules, spans)
     whole = F.col(text)
 
-    def cut(done: Column, span: Column) -> Column:
-        fresh = F.concat(done["out"], F.substring(whole, done["at"] + 1, span["start"] - done["at"]), F.lit(mark))
+    def stretch(seen: Column, block: Column) -> Column:
+        """The text that a block of spans covers, and where it starts: pieces are cut from it, not from the whole text."""
+        stop = F.greatest(seen["at"], F.array_max(F.transform(block, lambda s: s["end"])))
+        return F.struct(seen["at"].alias("at"), F.substring(whole, seen["at"] + 1, stop - seen["at"]).alias("text"))
+
+    def cut(done: Column, span: Column, near: Column) -> Column:
+        piece = F.substring(near["text"], done["at"] - near["at"] + 1, span["start"] - done["at"])
         return F.struct(F.greatest(done["at"], span["end"]).alias("at"),
-                        F.when(span["start"] >= done["at"], fresh).otherwise(done["out"]).alias("out"))
+                        F.when(span["start"] >= done["at"], F.concat(done["out"], F.array(piece, F.lit(mark)))).otherwise(done["out"]).alias("out"))
 
-    clean = F.aggregate(spans, F.struct(F.lit(0).alias("at"), F.lit("").alias("out")), cut,
-                        lambda done: F.concat(done["out"], F.substring(whole, done["at"] + 1, F.length(whole))))
+    clean = _bind(_fold(F.col(spans), "array<string>", cut, stretch), lambda done: F.concat(
+        F.array_join(done["out"], ""), F.substring(whole, done["at"] + 1, F.length(whole))))
     return found.withColumn(text, F.when(F.size(spans) > 0, clean).otherwise(whole)).drop(spans)
 
 

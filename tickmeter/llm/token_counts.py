@@ -2,38 +2,43 @@
 
 The vocabulary becomes a trie.  Where no branch continues, a failure link leads
 to the node for what the longest match leaves over, and a stored number says
-how many pieces that step completes.  Every byte of a word is read once.
+how many pieces that step completes.  Every byte of a word is read once,
+so a word of a million bytes takes no longer than as many in short words.
+
+Texts are split into words by the tokenizer file's own pattern.
 """
 
 from __future__ import annotations
 
 import json
 import os
-from collections.abc import Iterator
+import unicodedata
+from collections import Counter
+from collections.abc import Iterable, Iterator
 from typing import NamedTuple
 
-import numpy as np
 import pyarrow as pa
+import regex
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickmeter.llm.automata import END, Edges, distinct_words, edges
-from tickmeter.llm.words import find_words, text_slices, word_hashes
 from tickmeter.sources.tables import load_table
 
-#: Letters (with all other characters beyond ASCII), digits and punctuation make words of their own.
-_KINDS = np.array([0 if b <= 32 else 1 if b >= 128 or chr(b).isalpha() else 2 if chr(b).isdigit() else 3 for b in range(256)], dtype=np.uint8)
+#: Symbols are bytes and this mark, which ends a word.
+END = 256
+#: Counts that a task remembers, and the longest word among them.
+REMEMBERED_WORDS, REMEMBERED_LENGTH = 200_000, 40
 
 
 class Matcher(NamedTuple):
-    """The trie's edges and, by node, the failure link and the pieces that it completes."""
+    """The trie and, by node, the failure link and the pieces that it completes."""
 
-    trie: Edges
-    links: np.ndarray
-    pieces: np.ndarray
+    children: list[dict[int, int]]
+    links: list[int]
+    pieces: list[int]
 
 
-def build_matcher(vocabulary: list[tuple[int, ...]]) -> Matcher:
+def build_matcher(vocabulary: Iterable[tuple[int, ...]]) -> Matcher:
     """Compile pieces, given as symbols; a piece that may only end a word closes with ``END``.
 
     A node's link is -1 where the vocabulary can't cover what was read.  An end
@@ -67,72 +72,80 @@ def build_matcher(vocabulary: list[tuple[int, ...]]) -> Matcher:
             if at >= 0:
                 links[node], pieces[node] = children[at][symbol], count
         level = [child for node in level for child in children[node].values()]
-    return Matcher(edges(children), np.array(links), np.array(pieces))
-
+    return Matcher(children, links, pieces)
+
+
+def count_pieces(word: str, matcher: Matcher) -> int:
+    """Pieces of one word; a word that the vocabulary can't cover counts as one unknown piece."""
+    children, links, pieces = matcher
+    node = count = 0
+    for symbols in (word.encode(), (END,)):
+        for symbol in symbols:
+            while symbol not in children[node]:
+                if links[node] < 0:
+                    return 1
+                count += pieces[node]
+                node = links[node]
+            node = children[node][symbol]
+    while node:
+        if links[node] < 0:
+            return 1
+        count += pieces[node]
+        node = links[node]
+    return count
 
-def count_pieces(words: list[np.ndarray] | tuple, matcher: Matcher) -> np.ndarray:
-    """Pieces of each word, given as (bytes, starts, ends) with the longest words first.
 
-    A word that the vocabulary can't cover counts as one unknown piece.
-    """
-    data, starts, ends = words
-    lengths = ends - starts
-    state, count = np.zeros(len(starts), dtype=np.int64), np.zeros(len(starts), dtype=np.int64)
-    lost = np.zeros(len(starts), dtype=bool)
-    for at in range(int(lengths.max(initial=-1)) + 1):
-        live = np.arange(np.searchsorted(-lengths, -at, side="right"))
-        symbols = np.where(lengths[live] > at, data[np.minimum(starts[live] + at, len(data) - 1)].astype(np.int64), END)
-        while len(live):
-            to = matcher.trie.follow(state[live], symbols)
-            found = to >= 0
-            state[live[found]] = to[found]
-            live, symbols = live[~found], symbols[~found]
-            link = matcher.links[state[live]]
-            lost[live[link < 0]] = True
-            count[live] += matcher.pieces[state[live]]
-            state[live] = np.maximum(link, 0)
-            live, symbols = live[link >= 0], symbols[link >= 0]
-    while (open_ := np.flatnonzero((state > 0) & ~lost)).size:
-        count[open_] += matcher.pieces[state[open_]]
-        lost[open_[matcher.links[state[open_]] < 0]] = True
-        state[open_] = np.maximum(matcher.links[state[open_]], 0)
-    return np.where(lost, 1, count)
-
-
-def read_vocabulary(path: str) -> list[tuple[int, ...]]:
-    """Pieces of a tokenizer file with byte-level characters and a suffix that marks word ends."""
+def read_tokenizer(path: str) -> tuple[str, list[tuple[int, ...]]]:
+    """The pattern of words, and the pieces as bytes, of a byte-level tokenizer file whose words have an end mark."""
     with open(path, encoding="utf-8") as file:
-        model = json.load(file)["model"]
-    suffix = model["end_of_word_suffix"]
+        tokenizer = json.load(file)
+    suffix = tokenizer["model"]["end_of_word_suffix"]
     # Byte-level vocabularies write printable Latin-1 characters as themselves and the other bytes from U+0100 on.
     plain = [*range(33, 127), *range(161, 173), *range(174, 256)]
     others = [b for b in range(256) if b not in plain]
     byte = {chr(b): b for b in plain} | {chr(256 + k): b for k, b in enumerate(others)}
-    pieces = []
-    for piece in model["vocab"]:
-        ends = piece.endswith(suffix)
-        pieces.append((*(byte[c] for c in piece.removesuffix(suffix)), *[END] * ends))
-    return pieces
+    pieces = [(*(byte[c] for c in piece.removesuffix(suffix)), *[END] * piece.endswith(suffix)) for piece in tokenizer["model"]["vocab"]]
+    return next(p["pattern"]["Regex"] for p in tokenizer["pre_tokenizer"]["pretokenizers"] if p["type"] == "Split"), pieces
+
 
+def split_words(text: str, pattern: regex.Pattern) -> list[str]:
+    """Words of a text in composed, lower-case form; a capital sigma becomes the same letter everywhere."""
+    return pattern.findall(unicodedata.normalize("NFC", text).replace("\u03a3", "\u03c3").lower())
 
-def count_tokens(documents: DataFrame, vocabulary: list[tuple[int, ...]]) -> DataFrame:
-    """``doc_id``, ``n_words`` and ``n_tokens`` of each whole text; NULL and empty texts have none."""
+
+def count_tokens(documents: DataFrame, pattern: str, vocabulary: Iterable[tuple[int, ...]]) -> DataFrame:
+    """``doc_id``, ``n_words`` and ``n_tokens`` of each whole text; NULL and empty texts have none.
+
+    ``pattern`` matches a word of a lower-case text.
+    """
     matcher = build_matcher(vocabulary)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        known: dict[str, int] = {}
+        compiled = regex.compile(pattern)
+
+        def pieces_of(word: str) -> int:
+            if len(word) > REMEMBERED_LENGTH:
+                return count_pieces(word, matcher)
+            if word not in known:
+                if len(known) >= REMEMBERED_WORDS:
+                    known.clear()
+                known[word] = count_pieces(word, matcher)
+            return known[word]
+
         for batch in batches:
-            for first, texts in text_slices(batch.column(1)):
-                words = find_words(texts, _KINDS)
-                samples, places = distinct_words(words, word_hashes(words))
-                pieces = count_pieces((words.data, words.starts[samples], words.ends[samples]), matcher)
-                total = np.concatenate([[0], np.cumsum(pieces[places])])[words.offsets]
-                yield pa.RecordBatch.from_arrays([batch.column(0).slice(first, len(texts)), pa.array(np.diff(words.offsets)), pa.array(np.diff(total))],
-                                                 names=["doc_id", "n_words", "n_tokens"])
+            n_words, n_tokens = [], []
+            for text in batch.column(1):
+                words = Counter(split_words(text.as_py() or "", compiled))
+                n_words.append(words.total())
+                n_tokens.append(sum(n * pieces_of(word) for word, n in words.items()))
+            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(n_words, pa.int64()), pa.array(n_tokens, pa.int64())],
+                                             names=["doc_id", "n_words", "n_tokens"])
 
     return documents.select(F.col("doc_id").cast("long"), "text").mapInArrow(run, "doc_id long, n_words long, n_tokens long")
 
 
-def document_tokens(spark: SparkSession, data_dir: str, vocabulary: str | None = None) -> DataFrame:
-    """Per document: its number of word pieces in a tokenizer file, by default that of the folder TOKENIZER_DIR."""
-    path = vocabulary or os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
-    return count_tokens(load_table(spark, data_dir, "documents"), read_vocabulary(path))
+def document_tokens(spark: SparkSession, data_dir: str, tokenizer: str | None = None) -> DataFrame:
+    """Per document: its number of word pieces by a tokenizer file, by default that of the folder TOKENIZER_DIR."""
+    path = tokenizer or os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    return count_tokens(load_table(spark, data_dir, "documents"), *read_tokenizer(path))

@@ -22,7 +22,6 @@ _LOWER[65:91] += 32
 #: Kinds of bytes: a word holds bytes of one kind, and kind 0 belongs to no word.
 SPACED = np.ones(256, dtype=np.uint8)
 SPACED[[9, 10, 11, 12, 13, 32]] = 0
-LETTERS_AND_DIGITS = np.array([b >= 128 or chr(b).isalnum() for b in range(256)], dtype=np.uint8)
 
 
 class Words(NamedTuple):
