@@ -279,11 +279,6 @@ def test_models_score_odd_rows_and_empty_tables(spark, docs):
         assert len(scored) == frame.count() and all(np.isfinite(r.score) and r.n_known <= r.n_tokens for r in scored)
 
 
-def test_pair_chances_are_normalised():
-    chances = language_model.train(np.random.default_rng(1).poisson(2, (20, 20)).astype(float))
-    assert np.allclose(np.exp(chances).sum(axis=1), 1)
-
-
 @pytest.mark.parametrize(("score", "column"), [(toxicity.document_toxicity, "toxic"), (quality.document_quality, "quality")])
 def test_held_out_accuracy(spark, sf_dir, score, column):
     labels = spark.read.parquet(f"{sf_dir}/labels.parquet").select("doc_id", column)

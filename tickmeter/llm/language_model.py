@@ -1,14 +1,22 @@
 """Score texts with a log-bilinear language model, beside a unigram base.
 
-Counts cover all training documents: how often each word occurs, and how often
-two frequent words follow each other.  The model predicts a word's vector from
-the one before.  It is trained in NumPy by noise-contrastive estimation on the
-pair counts, with the noise's expectation worked out instead of sampled.  Then
-one batch of matrix products gives normalised log-probabilities for all pairs.
-
-All rarer words share one class of the model, within which their counts decide.
-Frequent words are looked up in a table of fixed size on each executor; the
-counts of all others are joined.
+A token's chance depends on the product of two vectors, its own and that of the
+token before it.  Learning takes four steps:
+
+1. Count all tokens of the training documents.
+2. Train vectors in NumPy, by noise-contrastive estimation, on how often the
+   most frequent words (the core) follow each other.  Each word of a larger
+   table then joins the core word whose successors are most like its own, and
+   counts as that word when it comes before another.
+3. Count which of these contexts every token follows.  Each word seen often
+   enough gets a vector from its own counts, on the executors, by the same
+   estimation; so the model grows with the vocabulary of the corpus.
+4. Add up, for each context, the weights of all words.  Dividing by that sum
+   gives probabilities that add up to one over the whole vocabulary.
+
+Words seen too rarely share one vector, within which their counts decide, and
+so do words never seen.  In estimation, the noise's expectation is worked out
+instead of sampled.
 """
 
 from __future__ import annotations
@@ -26,26 +34,42 @@ from tickmeter.llm.toxicity import not_held_out
 from tickmeter.llm.words import find_words, text_slices, word_hashes
 from tickmeter.sources.tables import load_table
 
-#: Words with a vector of their own, and words whose counts each executor knows.
-MODEL_WORDS, TABLE_WORDS = 1_024, 50_000
+#: Words that define the contexts, and words each executor knows by heart; all others are joined.
+CORE_WORDS, TABLE_WORDS = 1_024, 50_000
+#: A word seen this often in training has a vector of its own.
+LEAST_COUNT = 5
 DIMENSIONS, NOISE, STEPS = 16, 10, 80
 SMOOTHING = 0.1
 #: Stands for the end of a text, which counts as a token and comes before the first word.
 END = np.uint64(0x5EED0FE2D)
 
 
+class Contexts(NamedTuple):
+    """What the model knows of contexts: their vectors, a constant 1 included, and their counts."""
+
+    vectors: np.ndarray
+    counts: np.ndarray
+
+
 class Table(NamedTuple):
-    """The most frequent tokens by hash, with their counts and classes; class 0 holds all others."""
+    """The most frequent tokens in order of their hashes, with a value each."""
 
     hashes: np.ndarray
-    counts: np.ndarray
-    classes: np.ndarray
+    values: np.ndarray
 
-    def find(self, tokens: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Each token's count, or 0 if it isn't here, and its class."""
+    def find(self, tokens: np.ndarray, missing: int = 0) -> np.ndarray:
+        """Each token's value, or ``missing`` if the token isn't here."""
         at = np.minimum(np.searchsorted(self.hashes, tokens), len(self.hashes) - 1)
-        same = self.hashes[at] == tokens
-        return np.where(same, self.counts[at], 0), np.where(same, self.classes[at], 0)
+        return np.where(self.hashes[at] == tokens, self.values[at], missing)
+
+
+def _table(hashes: np.ndarray, values: np.ndarray) -> Table:
+    order = np.argsort(hashes)
+    return Table(hashes[order], values[order])
+
+
+def _hashes(column: pa.ChunkedArray) -> np.ndarray:
+    return column.to_numpy().astype(np.int64).view(np.uint64)
 
 
 def tokens_of(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -59,27 +83,36 @@ def tokens_of(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return tokens, offsets
 
 
-def _counted(documents: DataFrame, cells) -> DataFrame:
-    """Sum up ``cells(tokens, offsets)``, integers, over all texts, as ``cell`` and ``n``."""
+def previous(tokens: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+    """The token before each; a text's first token follows an end."""
+    before = np.concatenate([tokens[:1], tokens[:-1]])
+    before[offsets[:-1]] = END
+    return before
+
+
+def _counted(documents: DataFrame, pairs) -> DataFrame:
+    """Sum up ``pairs(tokens, offsets)``, two arrays of integers, over all texts, as ``cell``, ``before`` and ``n``."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for _, texts in text_slices(batch.column(0)):
-                cell, n = np.unique(cells(*tokens_of(texts)), return_counts=True)
-                yield pa.RecordBatch.from_arrays([pa.array(cell.astype(np.int64)), pa.array(n, pa.int64())], names=["cell", "n"])
+                cell, before = pairs(*tokens_of(texts))
+                values, at = np.unique(cell, return_inverse=True)
+                width = int(before.max(initial=0)) + 1
+                both, n = np.unique(at * width + before, return_counts=True)
+                yield pa.RecordBatch.from_arrays([pa.array(values[both // width].astype(np.int64)), pa.array(both % width, pa.int32()),
+                                                  pa.array(n, pa.int64())], names=["cell", "before", "n"])
 
-    return documents.select("text").mapInArrow(run, "cell long, n long").groupBy("cell").agg(F.sum("n").alias("n"))
+    return (documents.select("text").mapInArrow(run, "cell long, before int, n long")
+            .groupBy("cell", "before").agg(F.sum("n").alias("n")))
 
 
-def _classes(tokens: np.ndarray, offsets: np.ndarray, table: Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Counts and classes of tokens, and the class before each."""
-    counts, own = table.find(tokens)
-    before = np.concatenate([own[:1] * 0, own[:-1]])
-    before[offsets[:-1]] = table.find(np.array([END]))[1][0]
-    return counts, own, before
+def _log_shares(scores: np.ndarray) -> np.ndarray:
+    top = scores.max(axis=1, keepdims=True)
+    return scores - top - np.log(np.exp(scores - top).sum(axis=1, keepdims=True))
 
 
-def train(pairs: np.ndarray, seed: int = 3) -> np.ndarray:
-    """Natural log-probabilities of each class (column) after each class (row), from pair counts.
+def train(pairs: np.ndarray, seed: int = 3) -> tuple[np.ndarray, np.ndarray]:
+    """Learn the core from pair counts: each row's predicted vector, and log-probabilities of each column after each row.
 
     Predicted vector: the context's vector times a matrix; score: its product
     with the word's vector, plus the word's bias.
@@ -103,9 +136,160 @@ def train(pairs: np.ndarray, seed: int = 3) -> np.ndarray:
             second[k] = 0.99 * second[k] + 0.01 * slope**2
             parts[k] = parts[k] - 0.02 * (first[k] / (1 - 0.9**step)) / (np.sqrt(second[k] / (1 - 0.99**step)) + 1e-8)
     vectors, matrix, bias = parts
-    scores = vectors @ matrix @ vectors.T + bias
-    top = scores.max(axis=1, keepdims=True)
-    return scores - top - np.log(np.exp(scores - top).sum(axis=1, keepdims=True))
+    return vectors @ matrix, _log_shares(vectors @ matrix @ vectors.T + bias)
+
+
+def make_contexts(predicted: np.ndarray, counts: np.ndarray) -> Contexts:
+    """Contexts with vectors of mean 0 and deviation 1 in each dimension over the corpus."""
+    weights = (counts + 1) / (counts + 1).sum()
+    centred = predicted - weights @ predicted
+    spread = np.sqrt(weights @ centred**2) + 1e-9
+    return Contexts(np.column_stack([centred / spread, np.ones(len(counts))]), counts)
+
+
+def fit_words(found: np.ndarray, contexts: Contexts) -> np.ndarray:
+    """A vector and a bias per word from ``found``, its counts after each context.
+
+    Noise-contrastive estimation with fixed contexts is a logistic regression
+    for each word, solved by Newton's method for a whole batch at once.  It
+    starts at the word's plain share, and pulls the vector towards zero.
+    """
+    x, size = contexts.vectors, contexts.vectors.shape[1]
+    share = (found.sum(axis=1, keepdims=True) + SMOOTHING) / (contexts.counts.sum() + SMOOTHING)
+    start = np.zeros((len(found), size))
+    start[:, -1:] = np.log(share)
+    noise = NOISE * share * contexts.counts
+    products = (x[:, :, None] * x[:, None, :]).reshape(len(x), -1)
+    pull = np.diag([1.0] * (size - 1) + [0.1])
+    out = start.copy()
+    for _ in range(8):
+        real = 1 / (1 + np.exp(-np.clip(out @ x.T - np.log(NOISE * share), -30, 30)))
+        slope = ((found + noise) * real - found) @ x + (out - start) @ pull
+        curve = (((found + noise) * real * (1 - real)) @ products).reshape(-1, size, size) + pull
+        out -= np.clip(np.linalg.solve(curve, slope[:, :, None])[:, :, 0], -1, 1)
+    return out
+
+
+def _dense(column: pa.ListArray, width: int) -> np.ndarray:
+    """Rows of ``width`` counts from lists of (place, count)."""
+    cells = column.flatten()
+    rows = np.repeat(np.arange(len(column)), np.diff(column.offsets.to_numpy()))
+    out = np.zeros((len(column), width))
+    out[rows, cells.field(0).to_numpy()] = cells.field(1).to_numpy()
+    return out
+
+
+def _per_batch(df: DataFrame, run_on, schema: str, rows: int = 1_000) -> DataFrame:
+    """``run_on`` applied to ``rows`` rows at a time, so that dense counts stay small."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for at in range(0, batch.num_rows, rows):
+                yield run_on(batch.slice(at, rows))
+
+    return df.mapInArrow(run, schema)
+
+
+def _learn_contexts(known: DataFrame, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The core's predicted vectors, and the context that each table word counts as; ``hashes`` start with the core.
+
+    Context 0 stands for all words outside the table, and core class 0 for all outside the core.
+    """
+    core = min(len(hashes), CORE_WORDS)
+    ranks = _table(hashes, np.arange(1, len(hashes) + 1))
+
+    def successors(tokens: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        own = ranks.find(tokens)
+        return ranks.find(previous(tokens, offsets)), np.where(own <= core, own, 0)
+
+    found = stored(_counted(known, successors), "successors")
+    row = F.when(F.col("cell") <= core, F.col("cell")).otherwise(0)
+    # One row per pair of core classes at most, however large the corpus is.
+    cells = found.groupBy(row.alias("cell"), "before").agg(F.sum("n").alias("n")).toArrow()
+    pairs = np.zeros((core + 1, core + 1))
+    pairs[cells.column("cell").to_numpy(), cells.column("before").to_numpy()] = cells.column("n").to_numpy()
+    predicted, chances = train(pairs)
+    prior = np.log((pairs.sum(axis=1) + 1) / (pairs.sum() + core + 1))
+
+    def closest(batch: pa.RecordBatch) -> pa.RecordBatch:
+        likely = _dense(batch.column(1), core + 1) @ chances.T + prior
+        return pa.RecordBatch.from_arrays([batch.column(0), pa.array(likely.argmax(axis=1), pa.int64())], names=["cell", "context"])
+
+    lists = found.where(F.col("cell") > core).groupBy("cell").agg(F.collect_list(F.struct("before", "n")).alias("found"))
+    chosen = _per_batch(lists, closest, "cell long, context long").toArrow()
+    contexts = np.where(np.arange(1, len(hashes) + 1) <= core, np.arange(1, len(hashes) + 1), 0)
+    contexts[chosen.column("cell").to_numpy() - 1] = chosen.column("context").to_numpy()
+    return predicted, contexts
+
+
+class Model(NamedTuple):
+    """A trained model.
+
+    ``words`` has every training token as ``cell``, its count ``n`` and its
+    ``vector``, which is NULL for rare ones.  These and unseen words use
+    ``rare``, less ``rest``, the log of all their smoothed counts.  ``sums`` holds the log of each context's sum.
+    """
+
+    words: DataFrame
+    classes: Table
+    contexts: Contexts
+    rare: np.ndarray
+    rest: float
+    sums: np.ndarray
+    total: int
+    distinct: int
+
+    def vectors(self, column: pa.Array, n: np.ndarray) -> np.ndarray:
+        """Vectors of words with counts ``n``; rare and unseen ones get the shared vector and their part of it."""
+        out = np.tile(self.rare, (len(column), 1))
+        out[:, -1] += np.log(n + SMOOTHING) - self.rest
+        own = column.is_valid().to_numpy(zero_copy_only=False)
+        out[own] = column.drop_null().flatten().to_numpy().reshape(-1, len(self.rare))
+        return out
+
+
+def learn_model(known: DataFrame) -> Model:
+    """Learn from all ``known`` documents; without any, every token is unseen."""
+    counts = stored(_counted(known, lambda tokens, _: (tokens, np.zeros(len(tokens), dtype=np.int64))), "counts")
+    few = F.col("n") < LEAST_COUNT
+    total, distinct, rare_total, rare_distinct = (int(x or 0) for x in counts.agg(
+        F.sum("n"), F.count("*"), F.sum(F.when(few, F.col("n"))), F.count(F.when(few, 1))).first())
+    hashes = _hashes(counts.orderBy(F.desc("n"), "cell").limit(TABLE_WORDS).select("cell").toArrow().column(0))
+    hashes = hashes if total else np.array([END])
+    predicted, context = _learn_contexts(known, hashes)
+    classes, size = _table(hashes, context), len(predicted)
+
+    pairs = _counted(known, lambda tokens, offsets: (tokens, classes.find(previous(tokens, offsets))))
+    # A word's list has one entry per context at most.
+    lists = stored(pairs.groupBy("cell").agg(F.sum("n").alias("n"), F.collect_list(F.struct("before", "n")).alias("found")), "contexts")
+
+    def by_context(rows: DataFrame) -> np.ndarray:
+        cells = rows.select(F.inline("found")).groupBy("before").agg(F.sum("n").alias("n")).toArrow()
+        out = np.zeros(size)
+        out[cells.column("before").to_numpy()] = cells.column("n").to_numpy()
+        return out
+
+    rare_counts = by_context(lists.where(few))
+    contexts = make_contexts(predicted, rare_counts + by_context(lists.where(~few)))
+
+    def fit(batch: pa.RecordBatch) -> pa.RecordBatch:
+        fitted = fit_words(_dense(batch.column(2), size), contexts)
+        return pa.RecordBatch.from_arrays([*batch.columns[:2], pa.array(list(fitted), pa.list_(pa.float64()))], names=["cell", "n", "vector"])
+
+    schema = "cell long, n long, vector array<double>"
+    frequent = _per_batch(lists.where(~few), fit, schema)
+    words = stored(frequent.unionByName(lists.where(few).select("cell", "n", F.lit(None).cast("array<double>").alias("vector"))), "words")
+
+    def weigh(batch: pa.RecordBatch) -> pa.RecordBatch:
+        vectors = batch.column(0).flatten().to_numpy().reshape(batch.num_rows, -1)
+        return pa.RecordBatch.from_arrays([pa.array(np.arange(size)), pa.array(np.exp(vectors @ contexts.vectors.T).sum(axis=0))], names=["context", "weight"])
+
+    weights = (_per_batch(words.where("vector IS NOT NULL").select("vector"), weigh, "context long, weight double")
+               .groupBy("context").agg(F.sum("weight").alias("weight")).toArrow())
+    rare = fit_words(rare_counts[None, :], contexts)[0]
+    sums = np.exp(contexts.vectors @ rare)
+    sums[weights.column("context").to_numpy()] += weights.column("weight").to_numpy()
+    rest = float(np.log(rare_total + SMOOTHING * (rare_distinct + 1)))
+    return Model(words, classes, contexts, rare, rest, np.log(sums), total, distinct)
 
 
 def score_texts(documents: DataFrame, learn: Column, held_out: Column) -> DataFrame:
@@ -113,61 +297,53 @@ def score_texts(documents: DataFrame, learn: Column, held_out: Column) -> DataFr
 
     ``learn`` says which documents the counts and the model come from.  A NULL or
     empty text has one token, its end.  Without documents to learn from, every
-    token has the same small chance.
+    token has the same small chance.  Repeated rows and keys are scored one by one.
     """
-    known = documents.where(learn)
-    counts = stored(_counted(known, lambda tokens, _: tokens), "counts")
-    total, distinct = (int(x or 0) for x in counts.agg(F.sum("n"), F.count("*")).first())
-    head = counts.orderBy(F.desc("n"), "cell").limit(TABLE_WORDS).toArrow()
-    hashes = head.column("cell").to_numpy().astype(np.int64).view(np.uint64)
+    model = learn_model(documents.where(learn))
+    words, model = model.words, model._replace(words=None)
+    head = words.orderBy(F.desc("n"), "cell").limit(TABLE_WORDS).toArrow().combine_chunks()
     number = head.column("n").to_numpy()
-    if not total:
-        hashes, number = np.array([END]), np.array([0])
-    order = np.argsort(hashes)
-    rank = np.arange(len(hashes)) + 1
-    table = Table(hashes[order], number[order], np.where(rank <= MODEL_WORDS, rank, 0)[order])
-
-    size = MODEL_WORDS + 1
-
-    def pair(tokens: np.ndarray, offsets: np.ndarray) -> np.ndarray:
-        _, own, before = _classes(tokens, offsets, table)
-        return before * size + own
-
-    # One row per pair of classes at most, however large the corpus is.
-    cells = _counted(known, pair).toArrow()
-    pairs = np.zeros(size * size)
-    pairs[cells.column("cell").to_numpy()] = cells.column("n").to_numpy()
-    used = min(len(hashes), MODEL_WORDS) + 1
-    chances = (train(pairs.reshape(size, size)[:used, :used]) / np.log(10)).astype(np.float32)
-    divisor = np.log10(total + SMOOTHING * (distinct + 1))
-    rest = np.log10(max(total - number[:MODEL_WORDS].sum(), 0) + SMOOTHING * (max(distinct - MODEL_WORDS, 0) + 1))
+    places = _table(_hashes(head.column("cell")), np.arange(len(head))) if len(head) else Table(np.array([END]), np.array([-1]))
+    vectors = model.vectors(pa.chunked_array(head.column("vector").chunks, pa.list_(pa.float64())).combine_chunks(), number).astype(np.float32)
+    around = model.contexts.vectors.astype(np.float32)
+    sums, classes = model.sums, model.classes
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for first, texts in text_slices(batch.column(3)):
                 tokens, offsets = tokens_of(texts)
-                count, own, before = _classes(tokens, offsets, table)
-                weight = np.where(count > 0, np.log10(count + SMOOTHING), 0.0)
-                model = chances[before, own] + np.where(own == 0, weight - rest, 0.0)
+                before, place = classes.find(previous(tokens, offsets)), places.find(tokens, -1)
+                here, others = np.flatnonzero(place >= 0), np.flatnonzero(place < 0)
+                weight, chance = np.zeros(len(tokens)), np.zeros(len(tokens))
+                weight[here] = np.log10(number[place[here]] + SMOOTHING)
+                chance[here] = np.einsum("ij,ij->i", vectors[place[here]], around[before[here]]) - sums[before[here]]
                 summed = lambda x, o=offsets: np.diff(np.concatenate([[0], np.cumsum(x, dtype=np.float64)])[o])
-                others = np.flatnonzero(count == 0)
-                rare = pa.ListArray.from_arrays(pa.array(np.searchsorted(others, offsets), pa.int32()), pa.array(tokens[others].view(np.int64)))
+                cells = pa.StructArray.from_arrays([pa.array(tokens[others].view(np.int64)), pa.array(before[others], pa.int32())], names=["cell", "before"])
+                rest = pa.ListArray.from_arrays(pa.array(np.searchsorted(others, offsets), pa.int32()), cells)
                 own_columns = [c.slice(first, len(texts)) for c in batch.columns[:3]]
-                yield pa.RecordBatch.from_arrays([*own_columns, pa.array(np.diff(offsets)), pa.array(summed(count > 0).astype(np.int64)),
-                                                  pa.array(summed(weight)), pa.array(summed(model)), rare],
-                                                 names=["row", "doc_id", "held_out", "n_tokens", "n_found", "weight", "model", "rare"])
+                yield pa.RecordBatch.from_arrays([*own_columns, pa.array(np.diff(offsets)), pa.array(summed(place >= 0).astype(np.int64)),
+                                                  pa.array(summed(weight)), pa.array(summed(chance)), rest],
+                                                 names=["row", "doc_id", "held_out", "n_tokens", "n_found", "weight", "chance", "rest"])
+
+    def run_rest(batch: pa.RecordBatch) -> pa.RecordBatch:
+        n, before = batch.column(2).fill_null(0).to_numpy(), batch.column(1).to_numpy()
+        chance = np.einsum("ij,ij->i", model.vectors(batch.column(3), n), model.contexts.vectors[before]) - sums[before]
+        return pa.RecordBatch.from_arrays([batch.column(0), pa.array((n > 0).astype(np.int64)), pa.array(np.log10(n + SMOOTHING)), pa.array(chance)],
+                                          names=["row", "known", "weight", "chance"])
 
     read = documents.select(F.monotonically_increasing_id().alias("row"), F.col("doc_id").cast("long").alias("doc_id"),
                             F.coalesce(held_out, F.lit(False)).alias("held_out"), "text")
-    texts = stored(read.mapInArrow(run, "row long, doc_id long, held_out boolean, n_tokens long, n_found long, weight double, model double, rare array<long>"), "texts")
-    rare = (texts.select("row", F.explode("rare").alias("cell")).join(counts, "cell").groupBy("row")
-            .agg(F.count("*").alias("n_rare"), F.sum(F.log10(F.col("n") + SMOOTHING)).alias("rare_weight")))
-    unknown = F.col("n_tokens") - F.col("n_found") - F.coalesce("n_rare", F.lit(0))
-    joined = F.coalesce("rare_weight", F.lit(0.0)) + unknown * float(np.log10(SMOOTHING))
-    return texts.join(rare, "row", "left").select(
-        "doc_id", "held_out", "n_tokens", (F.col("n_tokens") - unknown).alias("n_known"), F.lit(total).cast("long").alias("train_tokens"),
-        (F.col("weight") + joined - F.col("n_tokens") * float(divisor)).alias("base_score"),
-        (F.col("model") + joined).alias("score"))
+    texts = stored(read.mapInArrow(run, "row long, doc_id long, held_out boolean, n_tokens long, n_found long, weight double, chance double, "
+                                        "rest array<struct<cell:long,before:int>>"), "texts")
+    looked_up = texts.select("row", F.inline("rest")).join(words, "cell", "left").select("row", "before", "n", "vector")
+    rest = (_per_batch(looked_up, run_rest, "row long, known long, weight double, chance double", 50_000).groupBy("row")
+            .agg(*[F.sum(c).alias(f"rest_{c}") for c in ("known", "weight", "chance")]))
+    with_rest = lambda own, other: F.col(own) + F.coalesce(f"rest_{other}", F.lit(0))
+    divisor = float(np.log10(model.total + SMOOTHING * (model.distinct + 1)))
+    return texts.join(rest, "row", "left").select(
+        "doc_id", "held_out", "n_tokens", with_rest("n_found", "known").alias("n_known"), F.lit(model.total).cast("long").alias("train_tokens"),
+        (with_rest("weight", "weight") - F.col("n_tokens") * divisor).alias("base_score"),
+        (with_rest("chance", "chance") / float(np.log(10))).alias("score"))
 
 
 def document_likelihood(spark: SparkSession, data_dir: str) -> DataFrame:
