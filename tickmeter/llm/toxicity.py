@@ -1,10 +1,12 @@
-"""Toxicity of texts: a weighted finite-state grammar over clauses.
+"""Toxicity of texts: a weighted finite-state grammar over sentences.
 
-Four small transducers read a clause word by word.  They mark insults, threats,
-targets (whom it is said to), and what takes an insult back: a negation before
-it or a verb of reporting.  Their composition tells which reading of an insult
-a clause holds, for example a plain, a targeted or a negated one.  The readings
-of all clauses add up to a text's features, whose weights are learned.
+Each word of a sentence becomes a letter: an insult, a threat, a target (whom it
+is said to), a negation, a verb of reporting, or any other word.  Five small
+transducers, composed into one, read these letters and write how each insult and
+threat is meant: plainly, aimed at someone, negated or reported.  Where the
+grammar allows several readings, the mildest counts.  The readings of all
+sentences, weighted by their words, add up to a text's features, whose weights
+are learned.
 
 Insults are stems: a word that begins with one is an insult in any inflected
 form.  Besides a short list, stems are learned from labelled documents, so the
@@ -16,6 +18,7 @@ from __future__ import annotations
 import re
 from collections import Counter, defaultdict
 from collections.abc import Iterator
+from functools import lru_cache, reduce
 from typing import NamedTuple
 
 import ahocorasick
@@ -26,6 +29,7 @@ from pyspark.sql import functions as F
 
 from tickmeter.llm.batches import keep_rows, labelled_sample
 from tickmeter.llm.storage import remainder, stored
+from tickmeter.llm.transducers import cheapest, compose, transducer
 from tickmeter.sources.tables import load_table
 
 #: Bounds of what is learned from: labelled documents, and toxic ones whose words are compared in full.
@@ -33,16 +37,47 @@ TRAINING_DOCUMENTS, TOXIC_DOCUMENTS = 20_000, 2_000
 TOXIC_SCORE = 0.7
 
 INSULTS = ("idiot", "moron", "stupid", "loser", "scum", "pathetic", "worthless", "disgusting", "imbecile", "dumbass")
-THREATS = ("kill", "hurt", "destroy", "strangle", "shoot", "stab")
+THREATS = ("kill", "hurt", "destroy", "strangl", "shoot", "stab")
+#: What may follow the stem of a threat.
+THREAT_ENDINGS = ("", "s", "e", "es", "ed", "ing", "bed", "bing")
 TARGETS = frozenset("you your yours you're u he she they him her them du dich dir ihr euch tu te toi vous usted ustedes".split())
 NEGATIONS = frozenset("not never isn't aren't wasn't don't nicht kein keine jamais nunca".split())
 REPORTS = frozenset("said says called calls wrote writes claimed claims quoted sagte schrieb disait dijo".split())
 
-#: Readings of a clause; each is one feature.
-READINGS = ("insult", "targeted insult", "negated insult", "reported insult", "threat")
-
-_CLAUSE = re.compile(r"[^.!?;:\n]+")
+#: Letters that stand for words: insult, threat, target, negation, report, quotation mark, other word.
+WORD_LETTERS = "itynrqw"
+#: Letters of the readings, each of which is one feature, and how severe each is.
+READINGS = {"I": "insult", "A": "insult aimed at someone", "N": "negated insult", "R": "reported insult",
+            "T": "threat", "M": "negated threat", "P": "reported threat"}
+SEVERITY = {"I": 2.0, "A": 3.0, "N": 1.0, "R": 1.0, "T": 3.0, "M": 1.0, "P": 1.0}
+#: A negation holds for this many words.
+NEGATION_REACH = 3
+
+_LETTERS = WORD_LETTERS + "".join(READINGS)
+#: In the order in which they are composed.
+TRANSDUCERS = {
+    "insult": transducer(_LETTERS, "0", "0", "0 i 0 I"),
+    "threat": transducer(_LETTERS, "0", "0", "0 t 0 T"),
+    # The state is the number of words for which a negation still holds.
+    "negation": transducer(_LETTERS, "0", "0123", ", ".join(
+        ["0 n 3 n", *(f"{k} {c} {3 if c == 'n' else k - 1} {w}" for k in (1, 2, 3)
+                      for c, w in [("I", "N"), ("T", "M"), ("y", "y"), ("n", "n"), ("r", "r"), ("w", "w")])])),
+    # 0: nothing reported; s: after a verb of reporting; q: in a quotation whose verb is yet to come; v: before that verb.
+    "report": transducer(_LETTERS, "0", "0s", "0 r s r, 0 q 0 q, 0 q q q, s I s R, s T s P, q I q R, q T q P, q q v q, v r s r, v q q q"),
+    # 0: a sentence without a target; e: its target is yet to come; t: it has come.  A threat needs a target.
+    "target": transducer(_LETTERS, "b", "b0t", ", ".join(
+        [*(f"b {c} 0 {w}, b {c} e {x}" for c, w, x in [("I", "I", "A"), ("T", "w", "T"), ("M", "w", "M"), ("P", "w", "P"),
+                                                        *((c, c, c) for c in "nrqwNR")]),
+         "b y t y", "0 y", "0 T 0 w", "0 M 0 w", "0 P 0 w", "e I e A", "e y t y", "t I t A"])),
+}
+MACHINE = reduce(compose, TRANSDUCERS.values())
+
+_ENDS, _QUOTES = ".!?;\n", "\"\u201c\u201d\u201e\u00ab\u00bb"
+#: A sentence; an end mark right before a quotation mark doesn't end it.
+_SENTENCE = re.compile(rf"(?:[^{_ENDS}]|[{_ENDS}](?=[{_QUOTES}]))+")
 _WORD = re.compile(r"[^\W\d_]+(?:'[^\W\d_]+)?")
+_TOKEN = re.compile(rf"{_WORD.pattern}|[{_QUOTES}]")
+_LONG_GAP = re.compile(f"w{{{NEGATION_REACH + 1},}}")
 
 
 class Grammar(NamedTuple):
@@ -56,34 +91,53 @@ def _stem_weight(word: str, stems: dict[str, float], longest: int) -> float:
     return max((stems[word[:n]] for n in range(3, min(len(word), longest) + 1) if word[:n] in stems), default=0.0)
 
 
-def read_clause(words: list[str], insults: dict[str, float], longest: int) -> np.ndarray:
-    """Run the composed transducers over one clause and return the weight of each reading.
+_FIXED = {**dict.fromkeys(_QUOTES, "q"), **dict.fromkeys(REPORTS, "r"), **dict.fromkeys(TARGETS, "y"), **dict.fromkeys(NEGATIONS, "n")}
+_THREAT_WORDS = {stem + ending for stem in THREATS for ending in THREAT_ENDINGS}
+
+
+def _read(letters: str) -> str:
+    written = cheapest(MACHINE, letters, SEVERITY)
+    return "".join(w for letter, w in zip(letters, written) if letter in "it")
+
+
+_read_short = lru_cache(1 << 14)(_read)
 
-    The state is what came before: the words since a negation or since a report,
-    and whether a target was named.  A negation holds for two words, a report for the clause.
+
+def read_sentence(sentence: str, insults: dict[str, float], longest: int) -> np.ndarray:
+    """Run the composed transducers over a lower-case sentence and return the weight of each reading.
+
+    An insult weighs as much as its stem, a threat 1.
     """
-    out = np.zeros(len(READINGS))
-    targeted = any(w in TARGETS for w in words)
-    since_negation, reported = 99, False
-    for word in words:
-        if word in NEGATIONS:
-            since_negation = 0
-            continue
-        since_negation += 1
-        reported |= word in REPORTS
-        weight = _stem_weight(word, insults, longest)
-        if weight:
-            reading = 2 if since_negation <= 2 else 3 if reported else 1 if targeted else 0
+    letters, weights = [], []
+    for word in _TOKEN.findall(sentence.replace("\u2019", "'")):
+        letter = _FIXED.get(word)
+        if letter is None:
+            weight = _stem_weight(word, insults, longest)
+            letter = "i" if weight else "t" if word in _THREAT_WORDS else "w"
+            if letter != "w":
+                weights.append(weight or 1.0)
+        letters.append(letter)
+    # Beyond the reach of a negation, the number of other words makes no difference.
+    short = _LONG_GAP.sub("w" * NEGATION_REACH, "".join(letters))
+    out = dict.fromkeys(READINGS, 0.0)
+    for reading, weight in zip((_read_short if len(short) < 100 else _read)(short), weights):
+        if reading in out:
             out[reading] += weight
-        elif targeted and word in THREATS:
-            out[4] += 1
-    return out
+    return np.array(list(out.values()))
+
+
+def _sentence_start(text: str, done: int, at: int) -> int:
+    """Where the sentence around ``at`` begins, not before ``done``."""
+    while (at := max(text.rfind(mark, done, at) for mark in _ENDS)) >= 0:
+        if text[at + 1] not in _QUOTES:
+            return at + 1
+    return done
 
 
 def text_features(texts: pa.Array, insults: dict[str, float]) -> np.ndarray:
-    """Features of each text: the readings of its clauses, their number of insults, and its length.
+    """Features of each text: the readings of its sentences, their number of insults, and its length.
 
-    An automaton finds texts and places that hold a stem at all; only the clauses there are read.
+    An automaton finds texts and places that hold a stem at all; only the sentences there are read.
     """
     finder = ahocorasick.Automaton()
     for stem in [*insults, *THREATS]:
@@ -100,11 +154,9 @@ def text_features(texts: pa.Array, insults: dict[str, float]) -> np.ndarray:
         for start in starts:
             if start < done:
                 continue
-            begin = max(text.rfind(mark, done, start) for mark in ".!?;:\n") + 1 or done
-            clause = _CLAUSE.match(text, begin)
-            done = clause.end()
-            read = read_clause(_WORD.findall(clause[0]), insults, longest)
-            out[i, :len(READINGS)] += read
+            sentence = _SENTENCE.match(text, _sentence_start(text, done, start))
+            done = sentence.end()
+            out[i, :len(READINGS)] += read_sentence(sentence[0], insults, longest)
         out[i, -2] = out[i, :4].sum() / (1 + len(text) / 1000)
     out[:, :-1] = np.log1p(out[:, :-1])
     return out
@@ -188,7 +240,7 @@ def learn_grammar(documents: DataFrame, labels: DataFrame, learn: F.Column) -> G
     insults = {**dict.fromkeys(INSULTS, 5.0), **learn_stems(sample)}
     x, y = _features(sample, insults)
     if len(set(y)) < 2:
-        return Grammar(insults, np.array([1.5, 2.0, 0.3, 0.3, 2.0, 0.0, 0.0, -3.0]))
+        return Grammar(insults, np.array([1.5, 2.0, 0.3, 0.3, 2.0, 0.3, 0.3, 0.0, 0.0, -3.0]))
     return Grammar(insults, fit_logistic(x, y))
 
 
