@@ -83,20 +83,24 @@ def tokens_of(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return tokens, offsets
 
 
-def previous(tokens: np.ndarray, offsets: np.ndarray) -> np.ndarray:
-    """The token before each; a text's first token follows an end."""
-    before = np.concatenate([tokens[:1], tokens[:-1]])
-    before[offsets[:-1]] = END
+def previous(values: np.ndarray, offsets: np.ndarray, end: int) -> np.ndarray:
+    """The value of the token before each; a text's first token follows an end, whose value is ``end``."""
+    before = np.concatenate([values[:1], values[:-1]])
+    before[offsets[:-1]] = end
     return before
 
 
 def _counted(documents: DataFrame, pairs) -> DataFrame:
-    """Sum up ``pairs(tokens, offsets)``, two arrays of integers, over all texts, as ``cell``, ``before`` and ``n``."""
+    """How often two integers meet in all texts, as ``cell``, ``before`` and ``n``.
+
+    ``pairs`` gets a batch's distinct tokens, each token's place among them, and
+    the texts' offsets.  It returns distinct cells, each token's place among those, and the second integer.
+    """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for _, texts in text_slices(batch.column(0)):
-                cell, before = pairs(*tokens_of(texts))
-                values, at = np.unique(cell, return_inverse=True)
+                tokens, offsets = tokens_of(texts)
+                values, at, before = pairs(*np.unique(tokens, return_inverse=True), offsets)
                 width = int(before.max(initial=0)) + 1
                 both, n = np.unique(at * width + before, return_counts=True)
                 yield pa.RecordBatch.from_arrays([pa.array(values[both // width].astype(np.int64)), pa.array(both % width, pa.int32()),
@@ -152,21 +156,40 @@ def fit_words(found: np.ndarray, contexts: Contexts) -> np.ndarray:
 
     Noise-contrastive estimation with fixed contexts is a logistic regression
     for each word, solved by Newton's method for a whole batch at once.  It
-    starts at the word's plain share, and pulls the vector towards zero.
+    starts at the word's plain share, and pulls the vector towards zero.  Words
+    leave the batch once they move by less than 0.01.
     """
-    x, size = contexts.vectors, contexts.vectors.shape[1]
+    x, size = contexts.vectors.astype(np.float32), contexts.vectors.shape[1]
     share = (found.sum(axis=1, keepdims=True) + SMOOTHING) / (contexts.counts.sum() + SMOOTHING)
     start = np.zeros((len(found), size))
     start[:, -1:] = np.log(share)
-    noise = NOISE * share * contexts.counts
-    products = (x[:, :, None] * x[:, None, :]).reshape(len(x), -1)
+    level = np.log(NOISE * share).astype(np.float32)
+    seen = found.astype(np.float32)
+    both = seen + (NOISE * share * contexts.counts).astype(np.float32)
+    target = seen @ x
+    upper = np.triu_indices(size)
+    products = x[:, upper[0]] * x[:, upper[1]]
     pull = np.diag([1.0] * (size - 1) + [0.1])
-    out = start.copy()
-    for _ in range(8):
-        real = 1 / (1 + np.exp(-np.clip(out @ x.T - np.log(NOISE * share), -30, 30)))
-        slope = ((found + noise) * real - found) @ x + (out - start) @ pull
-        curve = (((found + noise) * real * (1 - real)) @ products).reshape(-1, size, size) + pull
-        out -= np.clip(np.linalg.solve(curve, slope[:, :, None])[:, :, 0], -1, 1)
+    out, open_rows = start.copy(), np.arange(len(found))
+    for step in range(20):
+        real = out[open_rows].astype(np.float32) @ x.T
+        real -= level[open_rows]
+        np.clip(real, -30, 30, out=real)
+        np.exp(-real, out=real)
+        real += 1
+        np.reciprocal(real, out=real)
+        weight = both[open_rows] * real
+        slope = weight @ x - target[open_rows] + (out[open_rows] - start[open_rows]) @ pull
+        weight *= 1 - real
+        curve = np.empty((len(open_rows), size, size))
+        curve[:, upper[0], upper[1]] = curve[:, upper[1], upper[0]] = weight @ products
+        # Later steps are kept shorter, which ends any swinging around the solution.
+        most = 4 / (4 + step)
+        change = np.clip(np.linalg.solve(curve + pull, slope[:, :, None])[:, :, 0], -most, most)
+        out[open_rows] -= change
+        open_rows = open_rows[np.abs(change).max(axis=1) > 0.01]
+        if not len(open_rows):
+            break
     return out
 
 
@@ -197,9 +220,11 @@ def _learn_contexts(known: DataFrame, hashes: np.ndarray) -> tuple[np.ndarray, n
     core = min(len(hashes), CORE_WORDS)
     ranks = _table(hashes, np.arange(1, len(hashes) + 1))
 
-    def successors(tokens: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        own = ranks.find(tokens)
-        return ranks.find(previous(tokens, offsets)), np.where(own <= core, own, 0)
+    end = int(ranks.find(np.array([END]))[0])
+
+    def successors(tokens: np.ndarray, at: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        own = ranks.find(tokens)[at]
+        return np.arange(len(hashes) + 1), previous(own, offsets, end), np.where(own <= core, own, 0)
 
     found = stored(_counted(known, successors), "successors")
     row = F.when(F.col("cell") <= core, F.col("cell")).otherwise(0)
@@ -249,7 +274,7 @@ class Model(NamedTuple):
 
 def learn_model(known: DataFrame) -> Model:
     """Learn from all ``known`` documents; without any, every token is unseen."""
-    counts = stored(_counted(known, lambda tokens, _: (tokens, np.zeros(len(tokens), dtype=np.int64))), "counts")
+    counts = stored(_counted(known, lambda tokens, at, _: (tokens, at, np.zeros(len(at), dtype=np.int64))), "counts")
     few = F.col("n") < LEAST_COUNT
     total, distinct, rare_total, rare_distinct = (int(x or 0) for x in counts.agg(
         F.sum("n"), F.count("*"), F.sum(F.when(few, F.col("n"))), F.count(F.when(few, 1))).first())
@@ -258,7 +283,8 @@ def learn_model(known: DataFrame) -> Model:
     predicted, context = _learn_contexts(known, hashes)
     classes, size = _table(hashes, context), len(predicted)
 
-    pairs = _counted(known, lambda tokens, offsets: (tokens, classes.find(previous(tokens, offsets))))
+    end = int(classes.find(np.array([END]))[0])
+    pairs = _counted(known, lambda tokens, at, offsets: (tokens, at, previous(classes.find(tokens)[at], offsets, end)))
     # A word's list has one entry per context at most.
     lists = stored(pairs.groupBy("cell").agg(F.sum("n").alias("n"), F.collect_list(F.struct("before", "n")).alias("found")), "contexts")
 
@@ -307,16 +333,20 @@ def score_texts(documents: DataFrame, learn: Column, held_out: Column) -> DataFr
     vectors = model.vectors(pa.chunked_array(head.column("vector").chunks, pa.list_(pa.float64())).combine_chunks(), number).astype(np.float32)
     around = model.contexts.vectors.astype(np.float32)
     sums, classes = model.sums, model.classes
+    end = int(classes.find(np.array([END]))[0])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for first, texts in text_slices(batch.column(3)):
                 tokens, offsets = tokens_of(texts)
-                before, place = classes.find(previous(tokens, offsets)), places.find(tokens, -1)
+                values, at = np.unique(tokens, return_inverse=True)
+                before, place = previous(classes.find(values)[at], offsets, end), places.find(values, -1)[at]
                 here, others = np.flatnonzero(place >= 0), np.flatnonzero(place < 0)
                 weight, chance = np.zeros(len(tokens)), np.zeros(len(tokens))
                 weight[here] = np.log10(number[place[here]] + SMOOTHING)
-                chance[here] = np.einsum("ij,ij->i", vectors[place[here]], around[before[here]]) - sums[before[here]]
+                # In blocks that fit a processor's cache.
+                for some in np.array_split(here, len(here) // 16_384 + 1):
+                    chance[some] = np.einsum("ij,ij->i", vectors[place[some]], around[before[some]]) - sums[before[some]]
                 summed = lambda x, o=offsets: np.diff(np.concatenate([[0], np.cumsum(x, dtype=np.float64)])[o])
                 cells = pa.StructArray.from_arrays([pa.array(tokens[others].view(np.int64)), pa.array(before[others], pa.int32())], names=["cell", "before"])
                 rest = pa.ListArray.from_arrays(pa.array(np.searchsorted(others, offsets), pa.int32()), cells)
