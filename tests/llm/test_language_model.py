@@ -56,7 +56,7 @@ def test_every_frequent_word_has_a_vector_and_chances_add_up_to_one(documents, m
     assert len(words) == len(counts) > 60
     assert len(words) - words.column("vector").null_count == sum(n >= language_model.LEAST_COUNT for n in counts.values())
     vectors = model.vectors(words.column("vector").combine_chunks(), words.column("n").to_numpy())
-    unseen = model.vectors(pa.array([None], pa.list_(pa.float64())), np.array([0]))
+    unseen = model.vectors(pa.array([None], pa.binary()), np.array([0]))
     chances = np.exp(np.vstack([vectors, unseen]) @ model.contexts.vectors.T - model.sums)
     assert np.allclose(chances.sum(axis=0), 1)
 

@@ -157,7 +157,8 @@ def fit_words(found: np.ndarray, contexts: Contexts) -> np.ndarray:
     Noise-contrastive estimation with fixed contexts is a logistic regression
     for each word, solved by Newton's method for a whole batch at once.  It
     starts at the word's plain share, and pulls the vector towards zero.  Words
-    leave the batch once they move by less than 0.01.
+    leave the batch once they move by less than 0.05; as errors shrink with their
+    square, what is left is far smaller.
     """
     x, size = contexts.vectors.astype(np.float32), contexts.vectors.shape[1]
     share = (found.sum(axis=1, keepdims=True) + SMOOTHING) / (contexts.counts.sum() + SMOOTHING)
@@ -187,12 +188,24 @@ def fit_words(found: np.ndarray, contexts: Contexts) -> np.ndarray:
         most = 4 / (4 + step)
         change = np.clip(np.linalg.solve(curve + pull, slope[:, :, None])[:, :, 0], -most, most)
         out[open_rows] -= change
-        open_rows = open_rows[np.abs(change).max(axis=1) > 0.01]
+        open_rows = open_rows[np.abs(change).max(axis=1) > 0.05]
         if not len(open_rows):
             break
     return out
 
 
+def _packed(vectors: np.ndarray) -> pa.Array:
+    """Each row's 32-bit numbers as one binary value, which Spark moves faster than an array."""
+    return pa.array([row.tobytes() for row in vectors.astype(np.float32)], pa.binary())
+
+
+def _unpacked(column: pa.Array, size: int) -> np.ndarray:
+    column = column.cast(pa.large_binary())
+    offsets = np.frombuffer(column.buffers()[1], dtype=np.int64)[column.offset:column.offset + len(column) + 1]
+    data = np.frombuffer(column.buffers()[2] or b"", dtype=np.uint8)
+    return data[offsets[0]:offsets[-1]].view(np.float32).reshape(-1, size) if len(column) else np.zeros((0, size), dtype=np.float32)
+
+
 def _dense(column: pa.ListArray, width: int) -> np.ndarray:
     """Rows of ``width`` counts from lists of (place, count)."""
     cells = column.flatten()
@@ -250,7 +263,7 @@ class Model(NamedTuple):
     """A trained model.
 
     ``words`` has every training token as ``cell``, its count ``n`` and its
-    ``vector``, which is NULL for rare ones.  These and unseen words use
+    packed ``vector``, which is NULL for rare ones.  These and unseen words use
     ``rare``, less ``rest``, the log of all their smoothed counts.  ``sums`` holds the log of each context's sum.
     """
 
@@ -268,7 +281,7 @@ class Model(NamedTuple):
         out = np.tile(self.rare, (len(column), 1))
         out[:, -1] += np.log(n + SMOOTHING) - self.rest
         own = column.is_valid().to_numpy(zero_copy_only=False)
-        out[own] = column.drop_null().flatten().to_numpy().reshape(-1, len(self.rare))
+        out[own] = _unpacked(column.drop_null(), len(self.rare))
         return out
 
 
@@ -299,14 +312,14 @@ def learn_model(known: DataFrame) -> Model:
 
     def fit(batch: pa.RecordBatch) -> pa.RecordBatch:
         fitted = fit_words(_dense(batch.column(2), size), contexts)
-        return pa.RecordBatch.from_arrays([*batch.columns[:2], pa.array(list(fitted), pa.list_(pa.float64()))], names=["cell", "n", "vector"])
+        return pa.RecordBatch.from_arrays([*batch.columns[:2], _packed(fitted)], names=["cell", "n", "vector"])
 
-    schema = "cell long, n long, vector array<double>"
+    schema = "cell long, n long, vector binary"
     frequent = _per_batch(lists.where(~few), fit, schema)
-    words = stored(frequent.unionByName(lists.where(few).select("cell", "n", F.lit(None).cast("array<double>").alias("vector"))), "words")
+    words = stored(frequent.unionByName(lists.where(few).select("cell", "n", F.lit(None).cast("binary").alias("vector"))), "words")
 
     def weigh(batch: pa.RecordBatch) -> pa.RecordBatch:
-        vectors = batch.column(0).flatten().to_numpy().reshape(batch.num_rows, -1)
+        vectors = _unpacked(batch.column(0), contexts.vectors.shape[1]).astype(float)
         return pa.RecordBatch.from_arrays([pa.array(np.arange(size)), pa.array(np.exp(vectors @ contexts.vectors.T).sum(axis=0))], names=["context", "weight"])
 
     weights = (_per_batch(words.where("vector IS NOT NULL").select("vector"), weigh, "context long, weight double")
@@ -330,7 +343,7 @@ def score_texts(documents: DataFrame, learn: Column, held_out: Column) -> DataFr
     head = words.orderBy(F.desc("n"), "cell").limit(TABLE_WORDS).toArrow().combine_chunks()
     number = head.column("n").to_numpy()
     places = _table(_hashes(head.column("cell")), np.arange(len(head))) if len(head) else Table(np.array([END]), np.array([-1]))
-    vectors = model.vectors(pa.chunked_array(head.column("vector").chunks, pa.list_(pa.float64())).combine_chunks(), number).astype(np.float32)
+    vectors = model.vectors(pa.chunked_array(head.column("vector").chunks, pa.binary()).combine_chunks(), number).astype(np.float32)
     around = model.contexts.vectors.astype(np.float32)
     sums, classes = model.sums, model.classes
     end = int(classes.find(np.array([END]))[0])
