@@ -157,3 +157,17 @@ def test_late_bars_change_only_their_ticker(spark, small_dir, scratch):
     rounded = lambda df: {(r.ticker, r.date, round(r.change, 6), round(r.upper, 6)) for r in df.collect()}
     assert want.count() and rounded(SP.read_outliers(spark, f"{scratch}/out")) == rounded(want)
     assert SP.read_outliers(spark, f"{scratch}/nothing").isEmpty()
+
+
+def test_state_of_price_streams_has_no_more_parts_than_cores(spark, scratch):
+    """Every small batch commits all parts, however many partitions large shuffles are given."""
+    _price_file(f"{scratch}/in", "ABC", [(1, 1.0)])
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", "23")
+    try:
+        SP.latest_bar_stream(spark, f"{scratch}/in", f"{scratch}/out", f"{scratch}/ckpt")
+        assert spark.conf.get("spark.sql.shuffle.partitions") == "23"
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+    assert len([d for d in os.listdir(f"{scratch}/ckpt/state/0") if d.isdigit()]) == spark.sparkContext.defaultParallelism
+    assert [(r.ticker, r.n_days) for r in SP.read_latest_bars(spark, f"{scratch}/out").collect()] == [("ABC", 1)]

@@ -23,8 +23,8 @@ from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 from tickmeter.operators.bars import BAR_VALUES, RAW_BAR_COLUMNS, resolve_repeats, tag_bars
 from tickmeter.schemas import PRICE_FILE_SCHEMA
 from tickmeter.sources.tables import read_if_any
-from tickmeter.streaming.common import (MAX_FILE_AGE, read_batches, run, stream_identity, use_rocksdb_state, with_trigger,
-                                        write_batch)
+from tickmeter.streaming.common import (MAX_FILE_AGE, identity_once, read_batches, run, small_batches, stream_identity,
+                                        use_rocksdb_state, with_trigger, write_batch)
 
 #: Parts of the staged bars that are brought up to date on their own.
 BUCKETS = 64
@@ -232,12 +232,16 @@ def _keyed_stream(spark: SparkSession, source: str, output: str, checkpoint: str
     results = bars.select("ticker", F.unix_date("date").alias("day"), *BAR_VALUES).groupBy("ticker").applyInPandasWithState(
         _update_ticker(compute, columns), schema, "history binary", "update", GroupStateTimeout.NoTimeout)
 
+    identity = identity_once(checkpoint)
+
     def handle(batch: DataFrame, batch_id: int) -> None:
         written = batch.withColumn("written", F.current_timestamp())
-        write_batch(written, f"{output}/{name}", stream_identity(batch.sparkSession, checkpoint), batch_id)
+        write_batch(written, f"{output}/{name}", identity(batch.sparkSession), batch_id)
 
     writer = results.writeStream.outputMode("update").foreachBatch(handle).option("checkpointLocation", checkpoint)
-    return run(with_trigger(writer, trigger).start(), trigger)
+    with small_batches(spark):
+        query = with_trigger(writer, trigger).start()
+    return run(query, trigger)
 
 
 def _read_keyed(spark: SparkSession, output: str, name: str) -> DataFrame:
