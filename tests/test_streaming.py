@@ -171,3 +171,14 @@ def test_state_of_price_streams_has_no_more_parts_than_cores(spark, scratch):
         spark.conf.set("spark.sql.shuffle.partitions", before)
     assert len([d for d in os.listdir(f"{scratch}/ckpt/state/0") if d.isdigit()]) == spark.sparkContext.defaultParallelism
     assert [(r.ticker, r.n_days) for r in SP.read_latest_bars(spark, f"{scratch}/out").collect()] == [("ABC", 1)]
+
+
+def test_a_batch_stages_its_bars_in_one_folder(spark, scratch):
+    """The number of folders follows the batches, not the securities in them."""
+    for name in ("ABC", "DEF", "GHI", "XYZ"):
+        _price_file(f"{scratch}/in", name, [(1, 1.0), (2, "")])
+    SP.ingest_bars(spark, f"{scratch}/in", f"{scratch}/out", f"{scratch}/ckpt", max_files_per_trigger=2)
+    folders = [d for d, _, files in os.walk(f"{scratch}/out/staged") if any(f.endswith(".parquet") for f in files)]
+    assert sorted(os.path.basename(d) for d in folders) == ["batch_id=0", "batch_id=1"]
+    assert SP.read_bars(spark, f"{scratch}/out").count() == 4
+    assert [r.reason for r in SP.read_quarantine(spark, f"{scratch}/out").collect()] == ["missing_value"] * 4

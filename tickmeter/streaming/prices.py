@@ -4,8 +4,8 @@ The newest bars and the outliers are kept by ticker: streaming state holds a tic
 the order of their dates, so a new bar, late ones included, costs work for its own ticker only.
 A ticker's history is bounded by the trading calendar.
 
-The bar table is too large for that.  Each micro-batch stages its usable bars, in buckets by a
-hash of the ticker, and buckets with new bars are brought up to date once per trigger.
+The bar table is too large for that.  Each micro-batch stages its checked rows, which belong to buckets
+by a hash of the ticker, and buckets with new rows are brought up to date once per trigger.
 A bucket gets a new version beside the old one, and readers move to it when it is
 complete, so a stopped run leaves the earlier table readable.
 """
@@ -23,10 +23,10 @@ from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 from tickmeter.operators.bars import BAR_VALUES, RAW_BAR_COLUMNS, resolve_repeats, tag_bars
 from tickmeter.schemas import PRICE_FILE_SCHEMA
 from tickmeter.sources.tables import read_if_any
-from tickmeter.streaming.common import (MAX_FILE_AGE, identity_once, read_batches, run, small_batches, stream_identity,
-                                        use_rocksdb_state, with_trigger, write_batch)
+from tickmeter.streaming.common import (MAX_FILE_AGE, identity_once, read_batches, run, small_batches, use_rocksdb_state,
+                                        with_trigger, write_batch)
 
-#: Parts of the staged bars that are brought up to date on their own.
+#: Parts of the bar table that are brought up to date on their own.
 BUCKETS = 64
 
 _VALUES = "open double, high double, low double, close double, volume bigint"
@@ -34,7 +34,7 @@ _RAW = f"source_file string, timestamp string, {_VALUES}"
 _BAR = f"ticker string, date date, {_VALUES}"
 _SCHEMAS = {
     "bars": _BAR,
-    "unresolved": f"ticker string, {_RAW}",
+    "quarantine": f"ticker string, {_RAW}, reason string",
     "newest": f"{_BAR}, n_days bigint",
     "outliers": "ticker string, date date, open double, change double, mean double, stddev double, upper double, lower double",
 }
@@ -69,31 +69,39 @@ def check_bars(raw: DataFrame) -> DataFrame:
     return tagged.withColumns({"reason": reason, "bucket": _bucket()})
 
 
-def _unresolved(staged: DataFrame) -> DataFrame:
-    """All rows of the (ticker, date) keys whose rows disagree."""
-    keys = resolve_repeats(staged, conflicts=True).select("ticker", "date")
-    return staged.join(keys, ["ticker", "date"], "left_semi").select("ticker", *RAW_BAR_COLUMNS)
+def _clean(staged: DataFrame) -> DataFrame:
+    return resolve_repeats(staged.where("reason IS NULL"))
 
 
-def _refresh(spark: SparkSession, output: str, name: str, compute: Callable[[DataFrame], DataFrame]) -> None:
-    """Recompute result ``name`` for the buckets that got bars since its last version.
+def _rejected(staged: DataFrame) -> DataFrame:
+    """Bad rows, and all usable rows of the (ticker, date) keys whose rows disagree."""
+    columns = ["ticker", *RAW_BAR_COLUMNS, "reason"]
+    good = staged.where("reason IS NULL")
+    keys = resolve_repeats(good, conflicts=True).select("ticker", "date")
+    unresolved = good.join(keys, ["ticker", "date"], "left_semi").distinct().withColumn("reason", F.lit("unresolved"))
+    return staged.where("reason IS NOT NULL").select(*columns).unionByName(unresolved.select(*columns))
+
+
+def _refresh(spark: SparkSession, output: str, results: dict[str, Callable[[DataFrame], DataFrame]]) -> None:
+    """Recompute the ``results`` for the buckets that got rows since their last version.
 
     A bucket's version is its number of staged batches, which only grows.
     """
-    staged = read_batches(spark, f"{output}/staged", f"{_RAW}, ticker string, date date, bucket int")
-    batches = staged.select("bucket", "stream", "batch_id").distinct().groupBy("bucket").agg(F.count("*").alias("version"))
-    done = _versions(spark, output, name).withColumnRenamed("version", "done")
-    stale = batches.join(done, "bucket", "left").where(F.col("version") > F.coalesce("done", F.lit(0)))
-    versions = {r["bucket"]: r["version"] for r in stale.collect()}  # one entry per bucket
-    if not versions:
-        return
-    result = compute(staged.where(F.col("bucket").isin(list(versions))))
-    number = F.create_map(*[F.lit(x) for pair in versions.items() for x in pair])
-    (result.withColumn("bucket", _bucket()).withColumn("version", number[F.col("bucket")].cast("bigint"))
-     .hint("rebalance", "bucket").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("bucket", "version").parquet(f"{output}/{name}"))
-    (spark.createDataFrame(list(versions.items()), "bucket int, version bigint").coalesce(1)
-     .write.mode("append").parquet(f"{output}/{name}_versions"))
+    staged = read_batches(spark, f"{output}/staged", f"{_RAW}, ticker string, date date, reason string, bucket int")
+    counted = staged.select("bucket", "stream", "batch_id").distinct().groupBy("bucket").count()
+    batches = {r["bucket"]: r["count"] for r in counted.collect()}  # one entry per bucket
+    for name, compute in results.items():
+        done = {r["bucket"]: r["version"] for r in _versions(spark, output, name).collect()}
+        versions = {bucket: n for bucket, n in batches.items() if n > done.get(bucket, 0)}
+        if not versions:
+            continue
+        result = compute(staged.where(F.col("bucket").isin(list(versions))))
+        number = F.create_map(*[F.lit(x) for pair in versions.items() for x in pair])
+        (result.withColumn("bucket", _bucket()).withColumn("version", number[F.col("bucket")].cast("bigint"))
+         .hint("rebalance", "bucket").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+         .partitionBy("bucket", "version").parquet(f"{output}/{name}"))
+        (spark.createDataFrame(list(versions.items()), "bucket int, version bigint").coalesce(1)
+         .write.mode("append").parquet(f"{output}/{name}_versions"))
 
 
 def _bucket():
@@ -110,47 +118,33 @@ def _read(spark: SparkSession, output: str, name: str) -> DataFrame:
     return rows.join(F.broadcast(_versions(spark, output, name)), ["bucket", "version"]).drop("bucket", "version")
 
 
-def _stream(spark: SparkSession, source: str, output: str, checkpoint: str,
-            results: dict[str, Callable[[DataFrame], DataFrame]], trigger: str | None,
-            max_files_per_trigger: int | None):
-    """Stage arriving bars, quarantine bad rows and keep ``results`` current."""
-    once = trigger in (None, "available_now")
+def ingest_bars(spark: SparkSession, source: str, output: str, checkpoint: str,
+                trigger: str | None = "available_now", max_files_per_trigger: int | None = None):
+    """Load daily-bar files into one table keyed by ticker and date; see :func:`read_bars`.
 
-    def refresh(session: SparkSession) -> None:
-        for name, compute in results.items():
-            _refresh(session, output, name, compute)
+    Equal bars count once, so loading the same files again changes nothing, even with a new checkpoint.
+    A batch writes its rows once, as they were checked; the table and the quarantine are made from them.
+    """
+    once = trigger in (None, "available_now")
+    results = {"bars": _clean, "quarantine": _rejected}
+    identity = identity_once(checkpoint)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        stream = stream_identity(batch.sparkSession, checkpoint)
-        checked = check_bars(batch).persist()
-        try:
-            write_batch(checked.where(F.col("reason").isNotNull()).select(*RAW_BAR_COLUMNS, "reason"),
-                        f"{output}/quarantine", stream, batch_id)
-            good = checked.where(F.col("reason").isNull()).select("bucket", "ticker", "date", *RAW_BAR_COLUMNS)
-            write_batch(good.distinct().hint("rebalance", "bucket"), f"{output}/staged", stream, batch_id, ("bucket",))
-        finally:
-            checked.unpersist()
+        rows = check_bars(batch).select("bucket", "ticker", "date", *RAW_BAR_COLUMNS, "reason")
+        write_batch(rows, f"{output}/staged", identity(batch.sparkSession), batch_id)
         if not once:
-            refresh(batch.sparkSession)
+            _refresh(spark, output, results)
 
     writer = (price_source(spark, source, max_files_per_trigger).writeStream.foreachBatch(handle)
               .option("checkpointLocation", checkpoint))
-    query = run(with_trigger(writer, trigger).start(), trigger)
+    with small_batches(spark):
+        query = with_trigger(writer, trigger).start()
+    run(query, trigger)
     if once:
-        refresh(spark)
+        _refresh(spark, output, results)
     return query
 
 
-def ingest_bars(spark: SparkSession, source: str, output: str, checkpoint: str,
-                trigger: str | None = "available_now", max_files_per_trigger: int | None = None):
-    """Load daily-bar files into one table keyed by ticker and date; see :func:`read_bars`.
-
-    Equal bars count once, so loading the same files again changes nothing, even with a new checkpoint.
-    """
-    results = {"bars": resolve_repeats, "unresolved": _unresolved}
-    return _stream(spark, source, output, checkpoint, results, trigger, max_files_per_trigger)
-
-
 def read_bars(spark: SparkSession, output: str) -> DataFrame:
     """One row per ticker and date."""
     return _read(spark, output, "bars")
@@ -161,9 +155,7 @@ def read_quarantine(spark: SparkSession, output: str) -> DataFrame:
 
     'unresolved' marks rows that disagree with another row of their ticker and date.
     """
-    bad = read_batches(spark, f"{output}/quarantine", f"{_RAW}, reason string").drop("stream", "batch_id")
-    unresolved = _read(spark, output, "unresolved").drop("ticker").withColumn("reason", F.lit("unresolved"))
-    return bad.unionByName(unresolved)
+    return _read(spark, output, "quarantine").drop("ticker")
 
 
 # ---------------------------------------------------------------------------
