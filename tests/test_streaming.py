@@ -182,3 +182,16 @@ def test_a_batch_stages_its_bars_in_one_folder(spark, scratch):
     assert sorted(os.path.basename(d) for d in folders) == ["batch_id=0", "batch_id=1"]
     assert SP.read_bars(spark, f"{scratch}/out").count() == 4
     assert [r.reason for r in SP.read_quarantine(spark, f"{scratch}/out").collect()] == ["missing_value"] * 4
+
+
+def test_late_bars_clear_outliers_of_many_state_parts(spark, scratch):
+    """Made-up prices: a jump is outlying until many like it arrive, whatever part of the state holds the ticker."""
+    days = [(day, 1.0 if day < 31 else 50.0) for day in range(1, 32)]
+    for name in ("ABC", "DEF", "GHI"):
+        _price_file(f"{scratch}/in/a", name, days)
+    SP.outliers_stream(spark, f"{scratch}/in/*", f"{scratch}/out", f"{scratch}/ckpt", max_files_per_trigger=1)
+    assert {(r.ticker, r.date.day) for r in SP.read_outliers(spark, f"{scratch}/out").collect()} == {(t, 17) for t in ("ABC", "DEF", "GHI")}
+    _price_file(f"{scratch}/in/b", "DEF", [(31, 7.0)])  # disagrees with the jump, so that day no longer counts
+    SP.outliers_stream(spark, f"{scratch}/in/*", f"{scratch}/out", f"{scratch}/ckpt")
+    assert {r.ticker for r in SP.read_outliers(spark, f"{scratch}/out").collect()} == {"ABC", "GHI"}
+    assert len([d for d in os.listdir(f"{scratch}/ckpt/state/0") if d.isdigit()]) <= spark.sparkContext.defaultParallelism
