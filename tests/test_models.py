@@ -270,3 +270,12 @@ def test_security_clusters_use_the_nearest_centre(spark, sf_dir):
     points, middle = rows[["mean", "stddev"]].to_numpy(), centres[["centre_mean", "centre_stddev"]].to_numpy()
     nearest = ((points[:, None] - middle[None]) ** 2).sum(-1).min(1)
     assert np.allclose(rows.sq_distance, nearest)
+
+
+def test_features_of_a_large_partition_are_dealt_out(spark):
+    """No task of a fit reads more rows than asked for, and none is lost; small partitions stay as they are."""
+    rows = spark.range(0, 1000, 1, 1).select((F.col("id") % 24).alias("pickup_hour"), F.lit(1).alias("pickup_month"),
+                                             (F.col("id") / 7).alias("trip_distance"), F.lit(2.5).alias("congestion_surcharge"))
+    sizes = [r["count"] for r in K.feature_rows(rows, rows_per_task=100).groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(sizes) == 1000 and max(sizes) <= 110
+    assert K.feature_rows(rows).rdd.getNumPartitions() == 1
