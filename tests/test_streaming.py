@@ -184,6 +184,19 @@ def test_a_batch_stages_its_bars_in_one_folder(spark, scratch):
     assert [r.reason for r in SP.read_quarantine(spark, f"{scratch}/out").collect()] == ["missing_value"] * 4
 
 
+def test_a_large_trip_file_is_loaded_by_several_tasks(spark, small_dir, scratch):
+    load_table(spark, small_dir, "trips").select(*TRIP_COLUMNS).coalesce(1).write.option("header", "true").csv(f"{scratch}/in")
+    key = "spark.sql.files.maxPartitionBytes"
+    before = spark.conf.get(key)
+    spark.conf.set(key, "50000")
+    try:
+        ST.ingest_trips(spark, f"{scratch}/in", f"{scratch}/out", f"{scratch}/ckpt")
+    finally:
+        spark.conf.set(key, before)
+    written = [sum(f.endswith(".parquet") for f in files) for _, _, files in os.walk(f"{scratch}/out/valid")]
+    assert max(written) > 1
+
+
 def test_late_bars_clear_outliers_of_many_state_parts(spark, scratch):
     """Made-up prices: a jump is outlying until many like it arrive, whatever part of the state holds the ticker."""
     days = [(day, 1.0 if day < 31 else 50.0) for day in range(1, 32)]
