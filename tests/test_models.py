@@ -279,3 +279,12 @@ def test_features_of_a_large_partition_are_dealt_out(spark):
     sizes = [r["count"] for r in K.feature_rows(rows, rows_per_task=100).groupBy(F.spark_partition_id()).count().collect()]
     assert sum(sizes) == 1000 and max(sizes) <= 110
     assert K.feature_rows(rows).rdd.getNumPartitions() == 1
+
+
+def test_quality_is_that_of_all_rows_when_dealt_out(spark):
+    rows = spark.range(0, 1000, 1, 1).select((F.col("id") % 24).alias("pickup_hour"), F.lit(1).alias("pickup_month"),
+                                             (F.col("id") % 7).alias("trip_distance"), F.lit(2.5).alias("congestion_surcharge"))
+    centers = [[3.0, 1.0, 2.0, 2.5], [18.0, 1.0, 4.0, 2.5]]
+    dealt = K.feature_rows(rows, rows_per_task=100)
+    assert dealt.rdd.getNumPartitions() >= 10
+    assert K.quality(K.assign(dealt, centers)) == pytest.approx(K.quality(K.assign(K.feature_rows(rows), centers)))
