@@ -208,3 +208,16 @@ def test_late_bars_clear_outliers_of_many_state_parts(spark, scratch):
     SP.outliers_stream(spark, f"{scratch}/in/*", f"{scratch}/out", f"{scratch}/ckpt")
     assert {r.ticker for r in SP.read_outliers(spark, f"{scratch}/out").collect()} == {"ABC", "GHI"}
     assert len([d for d in os.listdir(f"{scratch}/ckpt/state/0") if d.isdigit()]) <= spark.sparkContext.defaultParallelism
+
+
+def test_a_batch_of_small_files_costs_few_tasks(spark, scratch):
+    """Its files are listed without a task for each, and its few tickers don't open one part of the state per core."""
+    for n in range(40):
+        _price_file(f"{scratch}/in", f"T{n}", [(day, float(day)) for day in range(1, 4)])
+    query = SP.latest_bar_stream(spark, f"{scratch}/in", f"{scratch}/out", f"{scratch}/ckpt", max_files_per_trigger=40)
+    tracker = spark.sparkContext.statusTracker()
+    stages = [tracker.getStageInfo(stage) for job in tracker.getJobIdsForGroup(str(query.runId)) for stage in tracker.getJobInfo(job).stageIds]
+    assert 0 < max(stage.numTasks for stage in stages) < 40
+    assert SP.read_latest_bars(spark, f"{scratch}/out").count() == 40
+    SP.outliers_stream(spark, f"{scratch}/in", f"{scratch}/out", f"{scratch}/few", max_files_per_trigger=20)
+    assert len([d for d in os.listdir(f"{scratch}/few/state/0") if d.isdigit()]) == 2

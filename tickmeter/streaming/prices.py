@@ -23,8 +23,8 @@ from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 from tickmeter.operators.bars import BAR_VALUES, RAW_BAR_COLUMNS, resolve_repeats, tag_bars
 from tickmeter.schemas import PRICE_FILE_SCHEMA
 from tickmeter.sources.tables import read_if_any
-from tickmeter.streaming.common import (MAX_FILE_AGE, identity_once, read_batches, run, small_batches, use_rocksdb_state,
-                                        with_trigger, write_batch)
+from tickmeter.streaming.common import (MAX_FILE_AGE, identity_once, read_batches, run_small_batches, use_rocksdb_state,
+                                        write_batch)
 
 #: Parts of the bar table that are brought up to date on their own.
 BUCKETS = 64
@@ -137,9 +137,7 @@ def ingest_bars(spark: SparkSession, source: str, output: str, checkpoint: str,
 
     writer = (price_source(spark, source, max_files_per_trigger).writeStream.foreachBatch(handle)
               .option("checkpointLocation", checkpoint))
-    with small_batches(spark):
-        query = with_trigger(writer, trigger).start()
-    run(query, trigger)
+    query = run_small_batches(spark, writer, trigger, max_files_per_trigger)
     if once:
         _refresh(spark, output, results)
     return query
@@ -231,9 +229,7 @@ def _keyed_stream(spark: SparkSession, source: str, output: str, checkpoint: str
         write_batch(written, f"{output}/{name}", identity(batch.sparkSession), batch_id)
 
     writer = results.writeStream.outputMode("update").foreachBatch(handle).option("checkpointLocation", checkpoint)
-    with small_batches(spark):
-        query = with_trigger(writer, trigger).start()
-    return run(query, trigger)
+    return run_small_batches(spark, writer, trigger, max_files_per_trigger)
 
 
 def _read_keyed(spark: SparkSession, output: str, name: str) -> DataFrame:
