@@ -281,6 +281,12 @@ def test_features_of_a_large_partition_are_dealt_out(spark):
     assert K.feature_rows(rows).rdd.getNumPartitions() == 1
 
 
+def test_a_task_of_a_fit_gets_a_quarter_of_a_million_rows(spark):
+    rows = spark.range(0, 600_000, 1, 1).select(F.col("id").alias("x"))
+    sizes = [r["count"] for r in K.feature_rows(rows, ["x"]).groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(sizes) == 600_000 and max(sizes) <= 250_000
+
+
 def test_quality_is_that_of_all_rows_when_dealt_out(spark):
     rows = spark.range(0, 1000, 1, 1).select((F.col("id") % 24).alias("pickup_hour"), F.lit(1).alias("pickup_month"),
                                              (F.col("id") % 7).alias("trip_distance"), F.lit(2.5).alias("congestion_surcharge"))
